@@ -79,7 +79,7 @@ def subsidy(height: Column) -> Column:
     """Block subsidy in base units: 50 coins halved every 210,000 blocks, 0 from 64 halvings."""
     halvings = F.floor(height / 210000).cast("int")
     return F.when(halvings >= 64, F.lit(0).cast("bigint")).otherwise(
-        F.shiftright(F.lit(5_000_000_000).cast("bigint"), halvings))
+        F.call_function("shiftright", F.lit(5_000_000_000).cast("bigint"), halvings))
 
 
 def coins(amount: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsieve.functions.columns import base58, coins, hexs, type_label
+from chainsieve.functions.columns import base58, hexs, type_label
 from chainsieve.operators import accounts, graph, reports
 from chainsieve.operators import taint as taint_ops
 from chainsieve.operators.ledger import Ledger, ledger_for
@@ -582,7 +582,3 @@ def validate_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Every structural defect of the stored ledger, one finding per row."""
     from chainsieve.operators.validation import validate
     return validate(ledger_for(spark, folder))
-
-
-def coin_amount(col: str):
-    return coins(F.col(col))

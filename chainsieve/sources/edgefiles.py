@@ -32,9 +32,14 @@ SPLIT_RECORDS = 4 * 1024 * 1024
 EDGE_SCHEMA = "src binary, dst binary"
 
 
-def _fs(path: str):
+def filesystem_for(path: str):
+    """(filesystem, path within it) for a local path, a ``file:`` URI or a remote URI."""
     from pyarrow import fs
-    return fs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    if "://" not in path:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(path)
 
 
 @dataclass
@@ -51,15 +56,17 @@ class _EdgeReader(DataSourceReader):
 
     def partitions(self):
         from pyarrow import fs
-        filesystem, root = _fs(self.path)
+        filesystem, root = filesystem_for(self.path)
         info = filesystem.get_file_info(root)
+        if info.type == fs.FileType.NotFound:
+            raise FileNotFoundError(self.path)
         if info.type == fs.FileType.Directory:
             infos = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
             files = sorted((i for i in infos if i.type == fs.FileType.File
                             and not i.base_name.startswith(("_", "."))), key=lambda i: i.path)
         else:
             files = [info]
-        base = self.path.split("://", 1)[0] + "://" if "://" in self.path else ""
+        base = self.path.split("://", 1)[0] + "://" if "://" in self.path and not self.path.startswith("file:") else ""
         splits = []
         for f in files:
             n = f.size // RECORD
@@ -70,7 +77,7 @@ class _EdgeReader(DataSourceReader):
     def read(self, partition: _Split):
         if partition.count == 0:
             return
-        filesystem, p = _fs(partition.path)
+        filesystem, p = filesystem_for(partition.path)
         with filesystem.open_input_file(p) as fh:
             fh.seek(partition.first * RECORD)
             step = 262_144
@@ -111,7 +118,7 @@ class _EdgeWriter(DataSourceArrowWriter):
         self.path = path.rstrip("/")
 
     def write(self, iterator):
-        filesystem, root = _fs(self.path)
+        filesystem, root = filesystem_for(self.path)
         filesystem.create_dir(root, recursive=True)
         name = f"part-{uuid.uuid4().hex}.bin"
         n = 0
