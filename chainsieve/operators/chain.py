@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.functions.columns import ZERO_HASH
+from chainsieve.session import cut, maybe_broadcast
 
 # Status of a block's pointer: still climbing, reached genesis, or hit a missing parent.
 _PENDING, _GENESIS, _MISSING = 0, 1, 2
@@ -28,7 +29,11 @@ def distinct_blocks(headers: DataFrame) -> DataFrame:
 
 def _cut(df: DataFrame) -> DataFrame:
     # Reliable checkpoint: survives executor loss, and keeps each round's plan short.
-    return df.checkpoint(eager=True)
+    return cut(df)[0]
+
+
+def _pending() -> F.Column:
+    return F.count_if(F.col("status") == _PENDING).alias("pending")
 
 
 def pointer_tables(blocks: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, list[DataFrame]]:
@@ -54,12 +59,15 @@ def pointer_tables(blocks: DataFrame, max_rounds: int = 64) -> tuple[DataFrame,
              .select("node", "anc", "dist",
                      F.when((F.col("status") == _PENDING) & F.col("k").isNull(), F.lit(_MISSING))
                      .otherwise(F.col("status")).alias("status")))
-    state = _cut(state)
+    state, seen = cut(state, _pending(), F.count(F.lit(1)).alias("n"))
+    n_blocks = seen["n"]
     tables = [state.select("node", "anc")]
     for _ in range(max_rounds):
-        if state.where(F.col("status") == _PENDING).limit(1).count() == 0:
+        if seen["pending"] == 0:
             return state, tables
-        s2 = state.select(F.col("node").alias("n2"), F.col("anc").alias("a2"),
+        # The pointer table has one row per block; it is broadcast when its measured size
+        # allows, so a round is a single map stage over the header table.
+        s2 = maybe_broadcast(state, n_blocks).select(F.col("node").alias("n2"), F.col("anc").alias("a2"),
                           F.col("dist").alias("d2"), F.col("status").alias("s2"))
         nxt = state.join(s2, state.anc == s2.n2, "left")
         pending = F.col("status") == _PENDING
@@ -69,7 +77,7 @@ def pointer_tables(blocks: DataFrame, max_rounds: int = 64) -> tuple[DataFrame,
             F.when(pending, F.col("dist") + F.col("d2")).otherwise(F.col("dist")).alias("dist"),
             F.when(pending, F.col("s2")).otherwise(F.col("status")).alias("status"),
         )
-        state = _cut(state)
+        state, seen = cut(state, _pending())
         tables.append(state.select("node", "anc"))
     raise RuntimeError(f"block heights did not resolve within {max_rounds} doubling rounds")
 
@@ -102,6 +110,7 @@ def main_chain(blocks: DataFrame) -> DataFrame:
     reached = tip
     for table in reversed(tables):
         jumps = reached.join(table, "node").select(F.col("anc").alias("node"))
+        # The reached set is at most one row per main-chain height.
         reached = _cut(reached.unionByName(jumps).distinct())
     main = reached.select(F.col("node").alias("block_hash"), F.lit(True).alias("is_main"))
     return (blocks.join(heights, "block_hash")

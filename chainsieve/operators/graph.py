@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.operators.accounts import before
+from chainsieve.session import cut
 
 TELEPORT = 0.15
 TOLERANCE = 1e-5
@@ -105,8 +106,8 @@ def pagerank(edges: DataFrame, rounds: int | None = None, tol: float = TOLERANCE
     verts = verts.withColumn(
         "nsalt", F.when(F.col("n_out_neighbours") > 0,
                         1 + F.floor(F.col("n_out_neighbours") / SALT_CHUNK)).cast("int"))
-    verts = verts.repartition(n_parts, "vertex").checkpoint(eager=True)
-    stats = verts.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("out_degree") == 0).alias("nd")).collect()[0]
+    verts, stats = cut(verts.repartition(n_parts, "vertex"), F.count(F.lit(1)).alias("n"),
+                       F.count_if(F.col("out_degree") == 0).alias("nd"))
     n, n_dangling = int(stats["n"]), int(stats["nd"])
     if n == 0:
         empty = spark.createDataFrame([], "vertex binary, rank double")
@@ -116,7 +117,7 @@ def pagerank(edges: DataFrame, rounds: int | None = None, tol: float = TOLERANCE
                 .join(verts.select(F.col("vertex").alias("src"), "out_degree", "nsalt"), "src")
                 .select("src", "dst", (F.col("m") / F.col("out_degree")).alias("w"),
                         F.pmod(F.xxhash64("dst"), F.col("nsalt")).cast("int").alias("salt")))
-    weighted = weighted.repartition(n_parts, "src", "salt").checkpoint(eager=True)
+    weighted, _ = cut(weighted.repartition(n_parts, "src", "salt"))
 
     state = verts.select("vertex", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"),
                          "nsalt", (F.col("out_degree") == 0).alias("dangling"))
@@ -136,10 +137,9 @@ def pagerank(edges: DataFrame, rounds: int | None = None, tol: float = TOLERANCE
                  .select("vertex",
                          (F.lit(base) + (1 - teleport) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
                          F.col("rank").alias("prev"), "nsalt", "dangling"))
-        state = state.checkpoint(eager=True)
-        row = state.agg(
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("d"),
-            F.count_if(F.abs(F.col("rank") - F.col("prev")) < tol).alias("u")).collect()[0]
+        state, row = cut(state,
+                         F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("d"),
+                         F.count_if(F.abs(F.col("rank") - F.col("prev")) < tol).alias("u"))
         dangling_mass, unchanged = float(row["d"]), int(row["u"])
         history.append((k, unchanged))
         if progress is not None:
@@ -176,9 +176,9 @@ def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     """
     e = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
          .where(F.col("a") != F.col("b")).distinct())
-    e = e.checkpoint(eager=True)
+    e, seen = cut(e, F.count(F.lit(1)).alias("n"))
     for _ in range(max_rounds):
-        prev = e
+        prev, prev_n = e, seen["n"]
         # Large star: each node links its larger neighbours to the minimum of its neighbourhood.
         both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
             e.select(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -190,9 +190,9 @@ def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
         j = e.join(m2, "a")
         e = (j.select(F.col("b").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b"))
              .union(j.select("a", F.col("m").alias("b"))).distinct())
-        e = e.checkpoint(eager=True)
+        e, seen = cut(e, F.count(F.lit(1)).alias("n"))
         # Both sets are distinct, so equal sizes and no new edge mean an unchanged set.
-        if e.count() == prev.count() and e.subtract(prev).limit(1).count() == 0:
+        if seen["n"] == prev_n and e.subtract(prev).limit(1).count() == 0:
             # A converged edge set is a star per component: a -> its minimum b.
             centres = e.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
             return e.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres).distinct()

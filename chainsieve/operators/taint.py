@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.session import work_path
+from chainsieve.session import cut, work_path
 
 TAINT_FLOOR = 1e-20
 
@@ -38,10 +38,10 @@ def taint(spends: DataFrame, sources: DataFrame, max_rounds: int = 1_000_000) ->
     spark = spends.sparkSession
     src = sources.select(F.col("height").alias("s_h"), F.col("tx_index").alias("s_i")).distinct()
     weights = tx_flow_weights(spends).join(src, ["s_h", "s_i"], "left_anti")
-    weights = weights.repartition("f_h", "f_i").checkpoint(eager=True)
+    weights, _ = cut(weights.repartition("f_h", "f_i"))
     path = work_path(spark, "taint-increments")
     frontier = src.select(F.col("s_h").alias("f_h"), F.col("s_i").alias("f_i"), F.lit(1.0).alias("d"))
-    frontier = frontier.checkpoint(eager=True)
+    frontier, _ = cut(frontier)
     frontier.select(F.col("f_h").alias("height"), F.col("f_i").alias("tx_index"), "d") \
         .write.mode("append").parquet(path)
     for _ in range(max_rounds):
@@ -49,8 +49,8 @@ def taint(spends: DataFrame, sources: DataFrame, max_rounds: int = 1_000_000) ->
                .groupBy("s_h", "s_i").agg(F.sum(F.col("d") * F.col("w")).alias("d"))
                .where(F.col("d") != 0)
                .select(F.col("s_h").alias("f_h"), F.col("s_i").alias("f_i"), "d"))
-        frontier = inc.checkpoint(eager=True)
-        if frontier.limit(1).count() == 0:
+        frontier, seen = cut(inc, F.count(F.lit(1)).alias("n"))
+        if seen["n"] == 0:
             total = spark.read.parquet(path)
             return (total.groupBy("height", "tx_index").agg(F.sum("d").alias("taint"))
                     .where(F.col("taint") != 0))

@@ -58,3 +58,21 @@ def materialize(df: DataFrame, name: str, sort_cols: list[str] | None = None) ->
 def maybe_broadcast(df: DataFrame, n_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when its measured row count is within ``max_rows``."""
     return F.broadcast(df) if n_rows <= max_rows else df
+
+
+def cut(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` (cutting lineage) and return it with observed scalar metrics.
+
+    The metrics (named aggregate columns) are computed by the same job that materialises
+    the data, through ``Observation``; the data is persisted first so that writing the
+    checkpoint reads it back from the cache instead of recomputing it.
+    """
+    from pyspark import StorageLevel
+    from pyspark.sql import Observation
+    obs = Observation() if metrics else None
+    src = df.observe(obs, *metrics) if metrics else df
+    src = src.persist(StorageLevel.MEMORY_AND_DISK)
+    out = src.checkpoint(eager=True)
+    values = obs.get if metrics else {}
+    src.unpersist()
+    return out, values
