@@ -83,8 +83,12 @@ def subsidy(height: Column) -> Column:
 
 
 def coins(amount: Column) -> Column:
-    """Base units to an exact coin amount."""
-    return (amount.cast("decimal(38,0)") / F.lit(SATOSHI)).cast("decimal(20,8)")
+    """Base units to an exact coin amount.
+
+    The dividend is kept at decimal(20,0) so that the quotient keeps all 8 decimals (a wider
+    dividend would make Spark round the quotient to 6 decimals).
+    """
+    return (amount.cast("decimal(20,0)") / F.lit(SATOSHI).cast("decimal(10,0)")).cast("decimal(20,8)")
 
 
 def chain_pos(*cols: str) -> Column:

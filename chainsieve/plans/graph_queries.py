@@ -16,7 +16,7 @@ from chainsieve.functions.columns import base58, hexs
 from chainsieve.operators import graph
 from chainsieve.operators.ledger import ledger_for
 from chainsieve.operators.windows import rank_all
-from chainsieve.session import work_path
+from chainsieve.session import cut, work_path
 from chainsieve.sources import edgefiles
 
 log = logging.getLogger("chainsieve.rank")
@@ -120,15 +120,15 @@ def central_addresses(spark: SparkSession, folder: str, before_height: int | Non
                       limit: int = 20, out_dir: str | None = None) -> DataFrame:
     """Flagship: the most central addresses of the ledger's payment graph.
 
-    Ledger -> distinct payment edges -> 40-byte edge export -> PageRank to convergence
-    (progress logged per round) -> full ranking written as text -> top ``limit`` rows.
+    Ledger -> distinct payment edges (checkpointed once) -> 40-byte edge export and PageRank
+    to convergence over the same edge table (progress logged per round) -> full ranking
+    written as text -> top ``limit`` rows.
     """
     led = ledger_for(spark, folder)
     base = out_dir or work_path(spark, "central")
-    edges = graph.payment_edges(led.spends, led.outputs, before_height).select("src", "dst")
+    edges, _ = cut(graph.payment_edges(led.spends, led.outputs, before_height).select("src", "dst"))
     edgefiles.write_edge_records(edges, f"{base}/edges")
-    exported = edgefiles.read_edge_records(spark, f"{base}/edges")
-    r = graph.pagerank(exported, progress=_progress)
+    r = graph.pagerank(edges, progress=_progress)
     labelled = r.ranks.withColumn("base58", base58(F.col("vertex")))
     edgefiles.write_ranking_lines(labelled, f"{base}/ranking", order=graph.rank_order("rank", "vertex"))
     top = ranked(r.ranks, limit)

@@ -114,13 +114,17 @@ class _Written(WriterCommitMessage):
 
 
 class _EdgeWriter(DataSourceArrowWriter):
+    """Each task writes a hidden ``_attempt-*`` file; the job commit renames the files of
+    successful tasks to ``part-*.bin``. Files of failed or retried attempts keep their hidden
+    names, which readers skip, and abort removes them."""
+
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def write(self, iterator):
         filesystem, root = filesystem_for(self.path)
         filesystem.create_dir(root, recursive=True)
-        name = f"part-{uuid.uuid4().hex}.bin"
+        name = f"_attempt-{uuid.uuid4().hex}.bin"
         n = 0
         with filesystem.open_output_stream(f"{root}/{name}") as out:
             for batch in iterator:
@@ -129,7 +133,19 @@ class _EdgeWriter(DataSourceArrowWriter):
                 pair = [_fixed20(batch.column(c)) for c in ("src", "dst")]
                 out.write(np.hstack(pair).tobytes())
                 n += batch.num_rows
-        return _Written(f"{self.path}/{name}", n)
+        return _Written(name, n)
+
+    def commit(self, messages):
+        filesystem, root = filesystem_for(self.path)
+        for m in messages:
+            if m is not None:
+                filesystem.move(f"{root}/{m.path}", f"{root}/part-{m.path[len('_attempt-'):]}")
+
+    def abort(self, messages):
+        filesystem, root = filesystem_for(self.path)
+        for m in messages:
+            if m is not None:
+                filesystem.delete_file(f"{root}/{m.path}")
 
 
 class EdgeRecords(DataSource):
