@@ -48,14 +48,16 @@ def address_balances(movements: DataFrame, before_height: int | None = None) ->
     Partial aggregation runs map-side, so a hot address costs one row per task.
     """
     m = before(movements, before_height)
-    pos = chain_order_struct()
     inflow = F.col("delta") > 0
+    # Every movement of one height carries that block's time, so the latest height decides
+    # the time of the last movement; a fixed-width ordering keeps this a hash aggregation.
+    h = F.col("height")
     return m.groupBy("address").agg(
         F.sum("delta").alias("balance"),
         F.count_if(inflow).alias("n_in"),
         F.count_if(~inflow).alias("n_out"),
-        F.max_by("block_time", F.when(inflow, pos)).alias("last_in_time"),
-        F.max_by("block_time", F.when(~inflow, pos)).alias("last_out_time"),
+        F.max_by("block_time", F.when(inflow, h)).alias("last_in_time"),
+        F.max_by("block_time", F.when(~inflow, h)).alias("last_out_time"),
     )
 
 
@@ -161,12 +163,12 @@ def top_balances(balances: DataFrame, limit: int) -> DataFrame:
 
 
 def activity_span(movements: DataFrame) -> DataFrame:
-    pos = chain_order_struct()
+    # Movements of one height share its block time, so height alone orders first and last.
     return movements.groupBy("address").agg(
-        F.min_by("height", pos).alias("first_height"),
-        F.max_by("height", pos).alias("last_height"),
-        F.min_by("block_time", pos).alias("first_time"),
-        F.max_by("block_time", pos).alias("last_time"),
+        F.min("height").alias("first_height"),
+        F.max("height").alias("last_height"),
+        F.min_by("block_time", "height").alias("first_time"),
+        F.max_by("block_time", "height").alias("last_time"),
         F.countDistinct("height", "tx_index").alias("n_txs"),
         F.sum(F.when(F.col("delta") > 0, F.col("delta")).otherwise(0)).alias("received"),
         (-F.sum(F.when(F.col("delta") < 0, F.col("delta")).otherwise(0))).alias("spent"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chainsieve.functions.columns import expand_pubkey_udf, subsidy, type_label
 from chainsieve.operators.ledger import Ledger, earlier
+from chainsieve.session import cut, maybe_broadcast
 
 DEC = "decimal(38,0)"
 
@@ -172,8 +173,7 @@ def daily_chain_activity(led: Ledger, movements: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_outputs"), _dsum("value").alias("volume"))
     m = movements.select("address", "height", "tx_index", "side", "io_index", _day().alias("day"))
     act = m.groupBy("day").agg(F.countDistinct("address").alias("n_active_addresses"))
-    first = (m.groupBy("address").agg(F.min_by("day", F.struct("height", "tx_index", "side", "io_index"))
-                                       .alias("day"))
+    first = (m.groupBy("address").agg(F.min_by("day", "height").alias("day"))
              .groupBy("day").agg(F.count(F.lit(1)).alias("n_new_addresses")))
     z = F.lit(0).cast("bigint")
     return (nb.join(nt, "day", "left").join(no, "day", "left").join(act, "day", "left")
@@ -330,14 +330,22 @@ def repeated_txids(led: Ledger) -> DataFrame:
 
 
 def stale_block_report(led: Ledger) -> DataFrame:
-    stale = led.blocks.where(F.col("height").isNotNull() & ~F.col("is_main")).select(
-        "block_hash", "height", "block_time")
-    txs = led.raw_txs.select("block_hash", "txid").distinct().join(
-        stale.select("block_hash"), "block_hash", "left_semi")
-    main_ids = led.txs.select(F.col("txid").alias("m_txid")).distinct()
-    per = (txs.join(main_ids, txs.txid == main_ids.m_txid, "left")
+    """Connected off-main blocks: height, time, distinct txids and those the main chain lacks.
+
+    Stale blocks are few, so their hashes and then their txids are measured and broadcast
+    (within the size bound) into scans of the big tables instead of shuffling those tables.
+    """
+    stale, seen = cut(led.blocks.where(F.col("height").isNotNull() & ~F.col("is_main"))
+                      .select("block_hash", "height", "block_time"), F.count(F.lit(1)).alias("n"))
+    stale_txs, seen_tx = cut(
+        led.raw_txs.join(maybe_broadcast(stale.select("block_hash"), seen["n"]), "block_hash", "left_semi")
+        .select("block_hash", "txid").distinct(), F.count(F.lit(1)).alias("n"))
+    carried = (led.txs.select("txid")
+               .join(maybe_broadcast(stale_txs.select("txid").distinct(), seen_tx["n"]), "txid", "left_semi")
+               .distinct().withColumn("_main", F.lit(True)))
+    per = (stale_txs.join(carried, "txid", "left")
            .groupBy("block_hash").agg(F.count(F.lit(1)).alias("n_tx"),
-                                      F.count_if(F.col("m_txid").isNull()).alias("n_orphaned")))
+                                      F.count_if(F.col("_main").isNull()).alias("n_orphaned")))
     main_at = led.blocks.where("is_main").select("height", F.col("block_hash").alias("main_hash"))
     z = F.lit(0).cast("bigint")
     return (stale.join(per, "block_hash", "left").join(main_at, "height", "left")
