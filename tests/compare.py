@@ -1,4 +1,4 @@
-"""Helpers to run a named query and its reference SQL and compare the results."""
+"""Helpers to run a named query and the SQL stating its result, and compare the two."""
 
 from __future__ import annotations
 
