@@ -16,7 +16,11 @@ TABLES = ["block_headers", "ledger_txs", "tx_inputs", "tx_outputs", "address_lis
           "edge_dump", "block_files"]
 
 
+ALIASES = {"write_edge_records": "payment_edge_records"}
+
+
 def query_function(name: str):
+    name = ALIASES.get(name, name)
     for mod in (ledger_queries, graph_queries, blockfile_queries, export_queries):
         fn = getattr(mod, name, None)
         if fn is not None:
