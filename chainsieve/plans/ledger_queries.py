@@ -582,3 +582,30 @@ def validate_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Every structural defect of the stored ledger, one finding per row."""
     from chainsieve.operators.validation import validate
     return validate(ledger_for(spark, folder))
+
+
+def fee_rate_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per main-chain block: how many non-coinbase txs have a known fee, and the 10th, 50th
+    and 90th percentile of their fee per byte (exact percentiles, interpolated)."""
+    f = reports.tx_fees(ledger_for(spark, folder)).where(F.col("fee_per_byte").isNotNull())
+    return f.groupBy("height").agg(
+        F.count(F.lit(1)).alias("n_txs"),
+        F.percentile("fee_per_byte", 0.1).alias("p10"),
+        F.percentile("fee_per_byte", 0.5).alias("p50"),
+        F.percentile("fee_per_byte", 0.9).alias("p90"))
+
+
+def address_first_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """For every address, the first transaction that paid it (chain order), that payment's
+    value, and the smallest solved input address of that transaction (NULL for coinbase or
+    unsolved inputs)."""
+    led = ledger_for(spark, folder)
+    credits = movements_of(led).where(F.col("side") == 1)
+    first = credits.groupBy("address").agg(
+        F.min(F.struct("height", "tx_index", "io_index", "txid", "delta")).alias("f"))
+    payer = (led.spends.where(F.col("address").isNotNull())
+             .groupBy("height", "tx_index").agg(F.min("address").alias("funder")))
+    out = (first.select("address", "f.height", "f.tx_index", "f.txid", F.col("f.delta").alias("value"))
+           .join(payer, ["height", "tx_index"], "left"))
+    return out.select(hexs("address").alias("address"), hexs("txid").alias("txid"), "height", "tx_index",
+                      "value", hexs("funder").alias("funder"))
