@@ -136,7 +136,10 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def script_token_frame(outputs: DataFrame) -> DataFrame:
-    return outputs.select("txid", "vout", "script").mapInArrow(_tokens, TOKEN_SCHEMA)
+    """Tokens of every distinct output (txid, vout). Copies of a txid at two positions carry
+    the same bytes, so each output script is walked once."""
+    distinct = outputs.select("txid", "vout", "script").dropDuplicates(["txid", "vout"])
+    return distinct.mapInArrow(_tokens, TOKEN_SCHEMA)
 
 
 def script_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,8 +80,9 @@ def test_ranking_lines_in_rank_order(spark):
 
 def test_script_tokens_match_walker(spark):
     folder = data_dir("sf0.01")
-    got = {(r.txid, r.vout, r.pos): (r.opcode, r.name, r.data, r.truncated)
-           for r in export_queries.script_tokens(spark, folder).collect()}
+    rows = export_queries.script_tokens(spark, folder).collect()
+    got = {(r.txid, r.vout, r.pos): (r.opcode, r.name, r.data, r.truncated) for r in rows}
+    assert len(got) == len(rows)
     outs = ledger_queries.ledger_for(spark, folder).outputs.select("txid", "vout", "script").collect()
     want = {}
     for o in outs:
