@@ -151,8 +151,10 @@ class Ledger:
     @property
     def outputs(self) -> DataFrame:
         """Main-chain outputs with position, ``script_type`` and binary ``address``."""
-        base = self._on_main(self.raw_outputs, ["tx_index", "vout"])
-        return self._keep("outputs", classify_outputs(base).select(
+        # Classification is row-local, so it runs on the stored rows and the main-chain join
+        # and copy removal happen once, after the union of its two branches.
+        base = self._on_main(classify_outputs(self.raw_outputs), ["tx_index", "vout"])
+        return self._keep("outputs", base.select(
             "txid", "block_hash", "height", "tx_index", "block_time", "vout", "value",
             "script", "script_type", "address"), ["height", "tx_index"])
 
