@@ -1,12 +1,16 @@
 """Taint: the share of each transaction's input value descending from source transactions.
 
 Sources have taint 1. Any other tx has ``sum(value * taint(funder)) / sum(value)`` over its
-resolved inputs. The map is linear, so the job propagates *increments*: a round pushes the
-last round's increments one hop along weights ``value / tx input total`` (never into a
-source), aggregates them per receiving tx, and stops when no increment is left. Work per
-round is proportional to the frontier; rounds equal the longest tainted spend path. Every
-round's increments are appended to a table in the shared folder and summed at the end, so
-no partial answer is ever returned: reaching the round limit raises.
+resolved inputs. The map is linear along links weighted ``value / tx input total`` (never
+into a source), so taint is the sum of values pushed along every path from the sources and
+can be propagated in pieces:
+
+* :func:`taint` solves height windows in parallel tasks and carries value across windows
+  round by round, so deep spend chains cost few rounds;
+* :func:`taint_by_hops` pushes increments one hop per round, all in DataFrame joins.
+
+Both append each round's values to a table in the shared folder and sum them at the end,
+so no partial answer is ever returned: reaching the round limit raises.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.session import cut, work_path
+from chainsieve.session import cut, maybe_broadcast, work_path
 
 TAINT_FLOOR = 1e-20
 
@@ -32,9 +36,9 @@ def tx_flow_weights(spends: DataFrame) -> DataFrame:
             .where(F.col("w") > 0))
 
 
-def taint(spends: DataFrame, sources: DataFrame, max_rounds: int = 1_000_000) -> DataFrame:
+def taint_by_hops(spends: DataFrame, sources: DataFrame, max_rounds: int = 1_000_000) -> DataFrame:
     """(height, tx_index, taint) for every tx reached from ``sources`` (height, tx_index),
-    sources included with taint 1. Rows with taint 0 are absent."""
+    sources included with taint 1; one round per hop. Rows with taint 0 are absent."""
     spark = spends.sparkSession
     src = sources.select(F.col("height").alias("s_h"), F.col("tx_index").alias("s_i")).distinct()
     weights = tx_flow_weights(spends).join(src, ["s_h", "s_i"], "left_anti")
@@ -59,6 +63,79 @@ def taint(spends: DataFrame, sources: DataFrame, max_rounds: int = 1_000_000) ->
     raise RuntimeError(f"taint did not settle within {max_rounds} rounds")
 
 
+# Heights per window of the windowed propagation: a window's internal links are solved in one
+# task, so its size bounds task memory; rounds are bounded by the windows a path crosses.
+WINDOW_HEIGHTS = 1024
+
+_VALUE_SCHEMA = "height bigint, tx_index int, d double"
+
+
+def _propagate(seeds, links):
+    """Push seed values through a window's internal links in chain order.
+
+    Links run from earlier to later positions, so visiting them by receiver position sees
+    every funder's value complete before it is used.
+    """
+    import pandas as pd
+    val: dict[tuple[int, int], float] = {}
+    for h, i, d in zip(seeds["height"], seeds["tx_index"], seeds["d"]):
+        val[(h, i)] = val.get((h, i), 0.0) + d
+    if len(links):
+        links = links.sort_values(["s_h", "s_i", "f_h", "f_i"])
+        for fh, fi, sh, si, w in zip(links["f_h"], links["f_i"], links["s_h"], links["s_i"], links["w"]):
+            v = val.get((fh, fi))
+            if v:
+                val[(sh, si)] = val.get((sh, si), 0.0) + w * v
+    keys = [k for k, v in val.items() if v != 0.0]
+    return pd.DataFrame({"height": [k[0] for k in keys], "tx_index": [k[1] for k in keys],
+                         "d": [val[k] for k in keys]})
+
+
+def taint(spends: DataFrame, sources: DataFrame, window_heights: int = WINDOW_HEIGHTS,
+          max_rounds: int = 1_000_000) -> DataFrame:
+    """(height, tx_index, taint) for every tx reached from ``sources`` (height, tx_index),
+    sources included with taint 1. Rows with taint 0 are absent.
+
+    Links between transactions are split by height window. Each round, every window that
+    received value solves all of its internal links in one task (``cogroup`` +
+    ``applyInPandas``, windows in parallel), and only links leaving a window carry value into
+    the next round. Rounds are therefore bounded by the windows a tainted path crosses, not
+    by its number of hops. Every round's values are written to the shared folder and summed
+    at the end; reaching the round limit raises.
+    """
+    spark = spends.sparkSession
+    win = lambda c: F.floor(F.col(c) / window_heights).cast("bigint")
+    src = sources.select(F.col("height").alias("s_h"), F.col("tx_index").alias("s_i")).distinct()
+    links = (tx_flow_weights(spends).join(src, ["s_h", "s_i"], "left_anti")
+             .withColumn("f_w", win("f_h")).withColumn("s_w", win("s_h")))
+    inner, _ = cut(links.where(F.col("f_w") == F.col("s_w")).select(
+        F.col("s_w").alias("win"), "f_h", "f_i", "s_h", "s_i", "w").repartition("win"))
+    cross, _ = cut(links.where(F.col("f_w") < F.col("s_w")).select("f_h", "f_i", "s_h", "s_i", "w")
+                   .repartition("f_h", "f_i"))
+    path = work_path(spark, "taint-values")
+    arrivals = src.select(F.col("s_h").alias("height"), F.col("s_i").alias("tx_index"), F.lit(1.0).alias("d"))
+    for _ in range(max_rounds):
+        # The span of window numbers bounds how many distinct windows are active.
+        arrivals, seen = cut(arrivals.withColumn("win", win("height")), F.count(F.lit(1)).alias("n"),
+                             (F.max("win") - F.min("win") + 1).alias("w"))
+        if seen["n"] == 0:
+            total = spark.read.parquet(path)
+            return (total.groupBy("height", "tx_index").agg(F.sum("d").alias("taint"))
+                    .where(F.col("taint") != 0))
+        active = maybe_broadcast(arrivals.select("win").distinct(), seen["w"])
+        links_in = inner.join(active, "win", "left_semi")
+        values = (arrivals.groupBy("win").cogroup(links_in.groupBy("win"))
+                  .applyInPandas(lambda a, b: _propagate(a, b), _VALUE_SCHEMA))
+        values, _ = cut(values)
+        values.write.mode("append").parquet(path)
+        arrivals = (values.select(F.col("height").alias("f_h"), F.col("tx_index").alias("f_i"), "d")
+                    .join(cross, ["f_h", "f_i"])
+                    .groupBy(F.col("s_h").alias("height"), F.col("s_i").alias("tx_index"))
+                    .agg(F.sum(F.col("d") * F.col("w")).alias("d"))
+                    .where(F.col("d") != 0))
+    raise RuntimeError(f"taint did not settle within {max_rounds} rounds")
+
+
 def with_txids(taints: DataFrame, txs: DataFrame) -> DataFrame:
     return taints.join(txs.select("height", "tx_index", "txid"), ["height", "tx_index"])
 

@@ -106,7 +106,8 @@ def test_long_path_component(spark):
     assert len(comp) == 201
 
 
-def test_taint_matches_sequential_sweep(spark):
+@pytest.mark.parametrize("window", [None, 1, 7, 1024])
+def test_taint_matches_sequential_sweep(spark, window):
     folder = data_dir("sf0.01")
     spends = ledger_queries.resolve_spends(spark, folder).collect()
     lines = spark.read.parquet(os.path.join(folder, "txid_lists.parquet"))
@@ -126,6 +127,17 @@ def test_taint_matches_sequential_sweep(spark):
         num = sum(v * taint.get(p, 0.0) for p, v in ins[pos])
         taint[pos] = num / tot if tot and num else 0.0
     want = {p: t for p, t in taint.items() if t > 1e-20}
-    got = {(r.height, r.tx_index): r.taint for r in ledger_queries.taint(spark, folder).collect()}
+    if window is None:
+        from chainsieve.operators import taint as taint_ops
+        src = spark.createDataFrame(sorted(sources), "height bigint, tx_index int")
+        led = ledger_queries.ledger_for(spark, folder)
+        got = {(r.height, r.tx_index): r.taint for r in taint_ops.taint_by_hops(led.spends, src).collect()
+               if r.taint > 1e-20}
+    else:
+        from chainsieve.operators import taint as taint_ops
+        src = spark.createDataFrame(sorted(sources), "height bigint, tx_index int")
+        led = ledger_queries.ledger_for(spark, folder)
+        got = {(r.height, r.tx_index): r.taint for r in taint_ops.taint(led.spends, src, window).collect()
+               if r.taint > 1e-20}
     assert set(got) == set(want)
     assert max(abs(got[p] - want[p]) for p in want) < 1e-12
