@@ -91,10 +91,6 @@ def coins(amount: Column) -> Column:
     return (amount.cast("decimal(20,0)") / F.lit(SATOSHI).cast("decimal(10,0)")).cast("decimal(20,8)")
 
 
-def chain_pos(*cols: str) -> Column:
-    return F.struct(*[F.col(c) for c in cols])
-
-
 @pandas_udf(BinaryType())
 def hash160_udf(keys: pd.Series) -> pd.Series:
     return keys.map(lambda k: None if k is None else codec.hash160(bytes(k)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.functions.columns import expand_pubkey_udf, subsidy, type_label
+from chainsieve.functions.columns import expand_pubkey_udf, subsidy
 from chainsieve.operators.ledger import Ledger, earlier
 from chainsieve.session import cut, maybe_broadcast
 
@@ -387,10 +387,6 @@ def tx_flow_edges(led: Ledger) -> DataFrame:
                  F.sum("value").alias("value"), F.count(F.lit(1)).alias("n_inputs")))
 
 
-def script_labels(outputs: DataFrame) -> DataFrame:
-    return outputs.withColumn("type_label", type_label(F.col("script_type")))
-
-
 def embedded_messages(led: Ledger) -> DataFrame:
     cb = coinbase_txs(led)
     text = F.regexp_replace(F.decode(F.col("coinbase_script"), "ISO-8859-1"), r"[^\x20-\x7E]", ".")

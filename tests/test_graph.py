@@ -141,3 +141,16 @@ def test_taint_matches_sequential_sweep(spark, window):
                if r.taint > 1e-20}
     assert set(got) == set(want)
     assert max(abs(got[p] - want[p]) for p in want) < 1e-12
+
+
+def test_toy_graph_from_adjacency_text(spark, tmp_path):
+    # The toy graph as tab-separated adjacency lines; vertex 6 is a lone id without edges.
+    lines = ["1\t2\t3", "2\t1\t4\t5", "3\t1", "4\t2\t5", "5\t2\t4", "6"]
+    path = tmp_path / "graph.txt"
+    path.write_text("\n".join(lines))
+    from chainsieve.sources import edgefiles
+    edges, verts = edgefiles.adjacency_edges(edgefiles.read_adjacency_text(spark, str(path)))
+    r = graph.pagerank(edges, vertices=verts)
+    got = {int(row["vertex"]): row["rank"] for row in r.ranks.collect()}
+    assert r.rounds == 27
+    assert all(abs(got[k] - v) < 1e-7 for k, v in TOY_RANKS.items())
