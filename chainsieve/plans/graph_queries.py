@@ -129,6 +129,9 @@ def central_addresses(spark: SparkSession, folder: str, before_height: int | Non
     edges, _ = cut(graph.payment_edges(led.spends, led.outputs, before_height).select("src", "dst"))
     edgefiles.write_edge_records(edges, f"{base}/edges")
     r = graph.pagerank(edges, progress=_progress)
+    # Per-round progress (round, vertices unchanged) is kept beside the ranking.
+    spark.createDataFrame(r.history, "round int, unchanged bigint").coalesce(1) \
+        .write.mode("overwrite").json(f"{base}/progress")
     labelled = r.ranks.withColumn("base58", base58(F.col("vertex")))
     edgefiles.write_ranking_lines(labelled, f"{base}/ranking", order=graph.rank_order("rank", "vertex"))
     top = ranked(r.ranks, limit)

@@ -578,10 +578,15 @@ def ledger_views(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(q)
 
 
-def validate_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Every structural defect of the stored ledger, one finding per row."""
-    from chainsieve.operators.validation import validate
-    return validate(ledger_for(spark, folder))
+def validate_ledger(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every structural defect of the stored ledger, one finding per row. Unresolved inputs
+    and unconnected blocks are also written apart from the clean tables, under
+    ``quarantine_dir`` (default: a fresh folder in the shared work folder)."""
+    from chainsieve.operators.validation import quarantine, validate
+    from chainsieve.session import work_path
+    led = ledger_for(spark, folder)
+    quarantine(led, quarantine_dir or work_path(spark, "quarantine"))
+    return validate(led)
 
 
 def fee_rate_percentiles(spark: SparkSession, folder: str) -> DataFrame:

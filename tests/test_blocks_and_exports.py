@@ -106,3 +106,14 @@ def test_embedded_message_text(spark):
     for r in ledger_queries.embedded_messages(spark, data_dir("sf0.01")).collect():
         raw = bytes.fromhex(r.script_hex)
         assert r.text == "".join(chr(b) if 0x20 <= b <= 0x7E else "." for b in raw)
+
+
+def test_relational_export_as_tab_separated_text(spark, tmp_path):
+    from chainsieve.operators.ledger import ledger_for
+    folder = data_dir("sf0.01")
+    tables = export_queries.relational_tables(ledger_for(spark, folder))
+    out = str(tmp_path / "tsv")
+    paths = export_queries.write_relational(tables, out, "tsv")
+    txs = spark.read.option("header", True).option("sep", "\t").csv(paths["transactions"]).collect()
+    assert len(txs) == tables["transactions"].count()
+    assert all(len(r.hash) == 64 and r.hash == r.hash.lower() for r in txs)
