@@ -176,6 +176,7 @@ _LEDGERS: dict[tuple[str, str], Ledger] = {}
 def ledger_for(spark: SparkSession, folder: str) -> Ledger:
     """The session's shared :class:`Ledger` for a dataset folder, built on first use."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if key not in _LEDGERS:
-        _LEDGERS[key] = Ledger.from_parquet(spark, folder)
-    return _LEDGERS[key]
+    led = _LEDGERS.get(key)
+    if led is None or led.spark is not spark:
+        led = _LEDGERS[key] = Ledger.from_parquet(spark, folder)
+    return led
