@@ -1,9 +1,9 @@
 """Stored tables kept current by merging new data instead of recomputing everything.
 
 Both stores write each new state as a fresh versioned Parquet folder and then commit it by
-writing a small commit record (version plus progress marker). Readers take the latest
-committed version, so a stop between writing data and committing leaves the old state in
-force, and repeating the interrupted step is safe.
+adding a small immutable commit record (version plus progress marker). Readers take the
+latest committed version, so a stop between writing data and committing leaves the old state
+in force, and repeating the interrupted step is safe.
 
 * :class:`BalanceStore` keeps address balances and the last merged height; merging the
   movements of a later height range is an upsert keyed by address.
@@ -26,36 +26,39 @@ from chainsieve.sources.edgefiles import filesystem_for
 
 
 class _Committed:
-    """Latest committed version of a store, recorded as JSON lines in ``root/_commits``."""
+    """Committed versions of a store: one immutable ``_commits/NNNNNNNN.json`` per version.
+
+    A commit writes its record under a temporary name and moves it to a name that does not
+    exist yet, so no file is ever overwritten; the latest version is the highest number.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _log(self) -> str:
-        return f"{self.root}/_commits.jsonl"
+    def _dir(self) -> str:
+        return f"{self.root}/_commits"
 
     def latest(self) -> dict | None:
-        filesystem, p = filesystem_for(self._log())
         from pyarrow import fs
-        if filesystem.get_file_info(p).type == fs.FileType.NotFound:
+        filesystem, d = filesystem_for(self._dir())
+        if filesystem.get_file_info(d).type == fs.FileType.NotFound:
+            return None
+        names = sorted(i.base_name for i in filesystem.get_file_info(fs.FileSelector(d))
+                       if i.type == fs.FileType.File and i.base_name.endswith(".json"))
+        if not names:
             return None
-        with filesystem.open_input_stream(p) as f:
-            lines = [ln for ln in f.read().decode().splitlines() if ln.strip()]
-        return json.loads(lines[-1]) if lines else None
+        with filesystem.open_input_stream(f"{d}/{names[-1]}") as f:
+            return json.loads(f.read().decode())
 
     def commit(self, record: dict) -> None:
-        filesystem, p = filesystem_for(self._log())
-        filesystem.create_dir(filesystem_for(self.root)[1], recursive=True)
-        from pyarrow import fs
-        old = b""
-        if filesystem.get_file_info(p).type != fs.FileType.NotFound:
-            with filesystem.open_input_stream(p) as f:
-                old = f.read()
-        tmp = p + ".tmp"
+        import uuid
+        filesystem, d = filesystem_for(self._dir())
+        filesystem.create_dir(d, recursive=True)
+        tmp = f"{d}/_tmp-{uuid.uuid4().hex}"
         with filesystem.open_output_stream(tmp) as f:
-            f.write(old + (json.dumps(record) + "\n").encode())
-        filesystem.move(tmp, p)
+            f.write(json.dumps(record).encode())
+        filesystem.move(tmp, f"{d}/{record['version']:08d}.json")
 
 
 def _aggregate(movements: DataFrame) -> DataFrame:
