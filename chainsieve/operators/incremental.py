@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from chainsieve.operators import chain
 from chainsieve.operators.accounts import CHAIN_ORDER
 from chainsieve.sources import blockfiles
+from chainsieve.session import ensure_package
 from chainsieve.sources.edgefiles import filesystem_for
 
 
@@ -139,6 +140,7 @@ class BlockStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        ensure_package(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.commits = _Committed(spark, root)

@@ -24,7 +24,7 @@ from chainsieve.functions.columns import (
     script_type,
 )
 from chainsieve.operators import chain
-from chainsieve.session import materialize, maybe_broadcast
+from chainsieve.session import ensure_package, materialize, maybe_broadcast
 
 
 def classify_outputs(outputs: DataFrame) -> DataFrame:
@@ -81,6 +81,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, headers: DataFrame, txs: DataFrame,
                  inputs: DataFrame, outputs: DataFrame, materialized: bool = True):
+        ensure_package(spark)
         self.spark = spark
         self.raw_headers = headers
         self.raw_txs = txs
@@ -175,6 +176,7 @@ _LEDGERS: dict[tuple[str, str], Ledger] = {}
 
 def ledger_for(spark: SparkSession, folder: str) -> Ledger:
     """The session's shared :class:`Ledger` for a dataset folder, built on first use."""
+    ensure_package(spark)
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     led = _LEDGERS.get(key)
     if led is None or led.spark is not spark:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.session import cut, maybe_broadcast, work_path
+from chainsieve.session import cut, ensure_package, maybe_broadcast, work_path
 
 TAINT_FLOOR = 1e-20
 
@@ -104,6 +104,7 @@ def taint(spends: DataFrame, sources: DataFrame, window_heights: int = WINDOW_HE
     at the end; reaching the round limit raises.
     """
     spark = spends.sparkSession
+    ensure_package(spark)
     win = lambda c: F.floor(F.col(c) / window_heights).cast("bigint")
     src = sources.select(F.col("height").alias("s_h"), F.col("tx_index").alias("s_i")).distinct()
     links = (tx_flow_weights(spends).join(src, ["s_h", "s_i"], "left_anti")

@@ -16,13 +16,14 @@ from chainsieve.functions.columns import base58, hexs
 from chainsieve.operators import graph
 from chainsieve.operators.ledger import ledger_for
 from chainsieve.operators.windows import rank_all
-from chainsieve.session import cut, work_path
+from chainsieve.session import cut, ensure_package, work_path
 from chainsieve.sources import edgefiles
 
 log = logging.getLogger("chainsieve.rank")
 
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/edge_dump.parquet").select("src", "dst")
 
 

@@ -15,10 +15,12 @@ from chainsieve.functions.columns import base58, hexs, type_label
 from chainsieve.operators import accounts, graph, reports
 from chainsieve.operators import taint as taint_ops
 from chainsieve.operators.ledger import Ledger, ledger_for
+from chainsieve.session import ensure_package
 from chainsieve.sources import lists
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ensure_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -166,6 +166,8 @@ class EdgeRecords(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    from chainsieve.session import ensure_package
+    ensure_package(spark)
     spark.dataSource.register(EdgeRecords)
 
 

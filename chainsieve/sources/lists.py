@@ -24,6 +24,8 @@ def read_address_list(lines: DataFrame) -> DataFrame:
     the whole line must be a version-0 Base58Check address with a valid checksum. Lines
     are taken as they are: white space, blanks and comments are not addresses.
     """
+    from chainsieve.session import ensure_package
+    ensure_package(lines.sparkSession)
     line = F.col("line")
     is_hex = line.rlike(_HEX40)
     hex_addr = F.unhex(F.substring(line, 1, 40))

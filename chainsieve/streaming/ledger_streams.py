@@ -23,6 +23,7 @@ from chainsieve.operators import accounts
 from chainsieve.operators.incremental import BlockStore, _Committed
 from chainsieve.operators.ledger import Ledger
 from chainsieve.operators.windows import DEFAULT_BUCKET_HEIGHTS
+from chainsieve.session import ensure_package
 from chainsieve.sources.edgefiles import filesystem_for
 
 LEDGER_TABLES = ("block_headers", "ledger_txs", "tx_inputs", "tx_outputs")
@@ -37,6 +38,7 @@ def block_file_stream(spark: SparkSession, watch_dir: str, store_root: str, chec
     micro-batch took, and the store records processed files, so a restart neither skips
     nor repeats a file.
     """
+    ensure_package(spark)
     root = watch_dir.rstrip("/")
     store = BlockStore(spark, store_root)
 
@@ -95,6 +97,7 @@ def ledger_row_streams(spark: SparkSession, source_dirs: dict[str, str], store:
 
     ``on_batch(table, batch_id)`` runs after each append, e.g. to refresh derived tables.
     """
+    ensure_package(spark)
     queries = []
     for table in LEDGER_TABLES:
         schema = spark.read.parquet(source_dirs[table]).schema
