@@ -82,6 +82,12 @@ def subsidy(height: Column) -> Column:
         F.call_function("shiftright", F.lit(5_000_000_000).cast("bigint"), halvings))
 
 
+def utc_day(seconds: str | Column = "block_time") -> Column:
+    """UTC calendar day of epoch seconds, independent of the session time zone."""
+    c = F.col(seconds) if isinstance(seconds, str) else seconds
+    return F.date_from_unix_date(F.floor(c / 86400).cast("int"))
+
+
 def coins(amount: Column) -> Column:
     """Base units to an exact coin amount.
 

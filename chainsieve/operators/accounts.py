@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chainsieve.functions.columns import base58, coins
+from chainsieve.functions.columns import base58, coins, utc_day
 from chainsieve.operators.windows import rank_all, running_totals
 
 CHAIN_ORDER = ["height", "tx_index", "side", "io_index"]
@@ -135,7 +135,7 @@ def balance_history_daily(movements: DataFrame, members: DataFrame) -> DataFrame
     The balance after a day is the running balance at that day's last movement in chain
     order; times can go backwards, so a day groups its blocks whatever their order.
     """
-    m = restrict(movements, members).withColumn("day", F.to_date(F.timestamp_seconds("block_time")))
+    m = restrict(movements, members).withColumn("day", utc_day("block_time"))
     run = running_totals(m, ["address"], CHAIN_ORDER, {"balance": F.col("delta")})
     return run.groupBy("address", "day").agg(
         F.count(F.lit(1)).alias("n_movements"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.functions.columns import expand_pubkey_udf, subsidy
+from chainsieve.functions.columns import expand_pubkey_udf, subsidy, utc_day
 from chainsieve.operators.ledger import Ledger, earlier
 from chainsieve.session import cut, maybe_broadcast
 
@@ -158,7 +158,7 @@ def fee_reconciliation(led: Ledger) -> DataFrame:
 
 
 def _day(col: str = "block_time"):
-    return F.to_date(F.timestamp_seconds(F.col(col)))
+    return utc_day(col)
 
 
 def _month(col: str = "block_time"):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsieve.functions.columns import base58, hexs, type_label
+from chainsieve.functions.columns import base58, hexs, type_label, utc_day
 from chainsieve.operators import accounts, graph, reports
 from chainsieve.operators import taint as taint_ops
 from chainsieve.operators.ledger import Ledger, ledger_for
@@ -502,7 +502,7 @@ def hub_flows(spark: SparkSession, folder: str) -> DataFrame:
     led = ledger_for(spark, folder)
     m = movements_of(led)
     hub = _busiest(m, 1)
-    hm = m.where(F.col("address") == F.lit(hub)).withColumn("day", F.to_date(F.timestamp_seconds("block_time")))
+    hm = m.where(F.col("address") == F.lit(hub)).withColumn("day", utc_day("block_time"))
     per = hm.groupBy("day").agg(
         F.count_if(F.col("side") == 1).alias("n_in"),
         F.coalesce(F.sum(F.when(F.col("side") == 1, F.col("delta"))), F.lit(0).cast("bigint")).alias("value_in"),
@@ -526,8 +526,8 @@ def hub_flows(spark: SparkSession, folder: str) -> DataFrame:
 def approx_daily_active_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct active addresses per UTC day (HyperLogLog++, 1% target error)."""
     led = ledger_for(spark, folder)
-    m = movements_of(led).withColumn("day", F.to_date(F.timestamp_seconds("block_time")))
-    days = led.blocks.where("is_main").select(F.to_date(F.timestamp_seconds("block_time")).alias("day")).distinct()
+    m = movements_of(led).withColumn("day", utc_day("block_time"))
+    days = led.blocks.where("is_main").select(utc_day("block_time").alias("day")).distinct()
     est = m.groupBy("day").agg(F.approx_count_distinct("address", 0.01).alias("approx_active"))
     return (days.join(est, "day", "left")
             .select("day", F.coalesce("approx_active", F.lit(0).cast("bigint")).alias("approx_active")))

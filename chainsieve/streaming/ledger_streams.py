@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chainsieve.functions.columns import utc_day
 from chainsieve.operators import accounts
 from chainsieve.operators.incremental import BlockStore, _Committed
 from chainsieve.operators.ledger import Ledger
@@ -221,7 +222,7 @@ def combine_balances(parts: DataFrame) -> DataFrame:
 
 def volume_partials(led: Ledger, lo: int, bucket_heights: int) -> DataFrame:
     """Per (day, bucket) from height ``lo`` on: blocks, transactions, outputs and volume."""
-    day = F.to_date(F.timestamp_seconds("block_time")).alias("day")
+    day = utc_day("block_time").alias("day")
     b = _bucket(bucket_heights)
     nb = (led.blocks.where(F.col("is_main") & (F.col("height") >= lo))
           .groupBy(day, b).agg(F.count(F.lit(1)).alias("n_blocks")))
