@@ -117,3 +117,24 @@ def test_relational_export_as_tab_separated_text(spark, tmp_path):
     txs = spark.read.option("header", True).option("sep", "\t").csv(paths["transactions"]).collect()
     assert len(txs) == tables["transactions"].count()
     assert all(len(r.hash) == 64 and r.hash == r.hash.lower() for r in txs)
+
+
+def test_flagship_writes_export_ranking_and_progress(spark, tmp_path):
+    from chainsieve.sources import edgefiles
+    folder = data_dir("sf0.01")
+    out = str(tmp_path / "central")
+    top = graph_queries.central_addresses(spark, folder, out_dir=out).collect()
+    edges = {(r.src, r.dst) for r in ledger_queries.payment_edges(spark, folder).collect()}
+    exported = edgefiles.read_edge_records(spark, f"{out}/edges").collect()
+    assert len(exported) == len(edges)
+    assert {(bytes(r.src).hex(), bytes(r.dst).hex()) for r in exported} == edges
+    assert all(os.path.getsize(os.path.join(out, "edges", f)) % 40 == 0
+               for f in os.listdir(os.path.join(out, "edges")) if f.endswith(".bin"))
+    lines = edgefiles.read_ranking_lines(spark, f"{out}/ranking").collect()
+    vertices = {a for e in edges for a in e}
+    assert len(lines) == len(vertices)
+    assert [r.rank for r in sorted(lines, key=lambda r: r.line_no)][:len(top)] == \
+        [float(f"{r['rank']:.16e}") for r in top]
+    progress = spark.read.json(f"{out}/progress").collect()
+    assert sorted(r["round"] for r in progress) == list(range(1, top[0].rounds + 1))
+    assert max(progress, key=lambda r: r["round"]).unchanged == len(vertices)
