@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.operators.accounts import before
-from chainsieve.session import cut
+from chainsieve.session import cut, partitions_for
 
 TELEPORT = 0.15
 TOLERANCE = 1e-5
@@ -100,18 +100,20 @@ def pagerank(edges: DataFrame, rounds: int | None = None, tol: float = TOLERANCE
     per salt for hubs) and the partially aggregated contributions.
     """
     spark = edges.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select("src", "dst")
     verts = graph_vertices(e, vertices).select("vertex", "out_degree", "n_out_neighbours")
     verts = verts.withColumn(
         "nsalt", F.when(F.col("n_out_neighbours") > 0,
                         1 + F.floor(F.col("n_out_neighbours") / SALT_CHUNK)).cast("int"))
-    verts, stats = cut(verts.repartition(n_parts, "vertex"), F.count(F.lit(1)).alias("n"),
-                       F.count_if(F.col("out_degree") == 0).alias("nd"))
+    verts, stats = cut(verts, F.count(F.lit(1)).alias("n"),
+                       F.count_if(F.col("out_degree") == 0).alias("nd"),
+                       F.coalesce(F.sum("n_out_neighbours"), F.lit(0)).alias("m"))
     n, n_dangling = int(stats["n"]), int(stats["nd"])
     if n == 0:
         empty = spark.createDataFrame([], "vertex binary, rank double")
         return RankResult(empty, 0, 0, [])
+    # Partitions sized from the measured edge and vertex counts, capped by the shuffle setting.
+    n_parts = partitions_for(spark, max(int(stats["m"]), n))
 
     weighted = (e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
                 .join(verts.select(F.col("vertex").alias("src"), "out_degree", "nsalt"), "src")
@@ -119,7 +121,8 @@ def pagerank(edges: DataFrame, rounds: int | None = None, tol: float = TOLERANCE
                         F.pmod(F.xxhash64("dst"), F.col("nsalt")).cast("int").alias("salt")))
     weighted, _ = cut(weighted.repartition(n_parts, "src", "salt"))
 
-    state = verts.select("vertex", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"),
+    state = verts.repartition(n_parts, "vertex").select(
+        "vertex", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"),
                          "nsalt", (F.col("out_degree") == 0).alias("dangling"))
     dangling_mass = n_dangling / n
     history: list[tuple[int, int]] = []

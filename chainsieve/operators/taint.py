@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.session import cut, ensure_package, maybe_broadcast, work_path
+from chainsieve.session import cut, ensure_package, maybe_broadcast, partitions_for, work_path
 
 TAINT_FLOOR = 1e-20
 
@@ -41,8 +41,9 @@ def taint_by_hops(spends: DataFrame, sources: DataFrame, max_rounds: int = 1_000
     sources included with taint 1; one round per hop. Rows with taint 0 are absent."""
     spark = spends.sparkSession
     src = sources.select(F.col("height").alias("s_h"), F.col("tx_index").alias("s_i")).distinct()
-    weights = tx_flow_weights(spends).join(src, ["s_h", "s_i"], "left_anti")
-    weights, _ = cut(weights.repartition("f_h", "f_i"))
+    weights, seen = cut(tx_flow_weights(spends).join(src, ["s_h", "s_i"], "left_anti"),
+                        F.count(F.lit(1)).alias("n"))
+    weights, _ = cut(weights.repartition(partitions_for(spark, seen["n"]), "f_h", "f_i"))
     path = work_path(spark, "taint-increments")
     frontier = src.select(F.col("s_h").alias("f_h"), F.col("s_i").alias("f_i"), F.lit(1.0).alias("d"))
     frontier, _ = cut(frontier)
@@ -107,12 +108,14 @@ def taint(spends: DataFrame, sources: DataFrame, window_heights: int = WINDOW_HE
     ensure_package(spark)
     win = lambda c: F.floor(F.col(c) / window_heights).cast("bigint")
     src = sources.select(F.col("height").alias("s_h"), F.col("tx_index").alias("s_i")).distinct()
-    links = (tx_flow_weights(spends).join(src, ["s_h", "s_i"], "left_anti")
-             .withColumn("f_w", win("f_h")).withColumn("s_w", win("s_h")))
+    links, seen = cut(tx_flow_weights(spends).join(src, ["s_h", "s_i"], "left_anti")
+                      .withColumn("f_w", win("f_h")).withColumn("s_w", win("s_h")),
+                      F.count(F.lit(1)).alias("n"))
+    n_parts = partitions_for(spark, seen["n"])
     inner, _ = cut(links.where(F.col("f_w") == F.col("s_w")).select(
-        F.col("s_w").alias("win"), "f_h", "f_i", "s_h", "s_i", "w").repartition("win"))
+        F.col("s_w").alias("win"), "f_h", "f_i", "s_h", "s_i", "w").repartition(n_parts, "win"))
     cross, _ = cut(links.where(F.col("f_w") < F.col("s_w")).select("f_h", "f_i", "s_h", "s_i", "w")
-                   .repartition("f_h", "f_i"))
+                   .repartition(n_parts, "f_h", "f_i"))
     path = work_path(spark, "taint-values")
     arrivals = src.select(F.col("s_h").alias("height"), F.col("s_i").alias("tx_index"), F.lit(1.0).alias("d"))
     for _ in range(max_rounds):

@@ -116,3 +116,14 @@ def ensure_package(spark: SparkSession) -> None:
         out.write(buf.getvalue())
     sc.addPyFile(path)
     _SHIPPED.add(sc.applicationId)
+
+
+# Rows per partition for tables that loops repartition explicitly (edges, ranks, taint links).
+ROWS_PER_PARTITION = 2_000_000
+
+
+def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partition count for an explicitly repartitioned table of ``rows`` rows: enough for
+    about ``rows_per_partition`` rows each, never more than ``spark.sql.shuffle.partitions``."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-rows // rows_per_partition)))
