@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,35 +88,18 @@ def ensure_package(spark: SparkSession) -> None:
 
     User functions (pandas UDFs, ``mapInArrow`` decoders, the edge-file data source) live in
     this package, so workers must import it. Once per application, the package's Python files
-    are zipped into the shared work folder and added with ``addPyFile``; executors that
-    already have the package installed are unaffected.
+    are zipped on the driver and handed to ``addPyFile``, which serves them to executors; no
+    shared storage takes part, so any kind of checkpoint folder will do.
     """
-    import io
-    import os
-    import zipfile
-
-    import chainsieve
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    pkg = os.path.dirname(os.path.abspath(chainsieve.__file__))
-    base = os.path.dirname(pkg)
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        for root, dirs, files in os.walk(pkg):
-            dirs[:] = [d for d in dirs if d != "__pycache__"]
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    z.write(full, os.path.relpath(full, base))
-    from chainsieve.sources.edgefiles import filesystem_for
-    path = f"{work_path(spark, 'pyfiles')}/chainsieve.zip"
-    filesystem, p = filesystem_for(path)
-    filesystem.create_dir(p.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(p) as out:
-        out.write(buf.getvalue())
-    sc.addPyFile(path)
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="chainsieve-")) / "chainsieve.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for source in sorted(package.rglob("*.py")):
+            z.write(source, source.relative_to(package.parent))
+    sc.addPyFile(str(archive))
     _SHIPPED.add(sc.applicationId)
 
 
