@@ -94,3 +94,25 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, lower
         out[alive] = mix(out[alive] * _BASE + (piece & keep))
         alive, at = alive[left > _CHUNK], at + _CHUNK
     return out
+
+
+def shingle_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> list[np.ndarray]:
+    """Hashes of the distinct runs of ``size`` words of each text, sorted.
+
+    A text with fewer words has one shingle, its whole sequence; one without words has none.
+    """
+    runs = hashes.copy()
+    for k in range(1, size):
+        runs[:-k or None] = mix(runs[:-k or None] * _BASE + hashes[k:])
+    out = []
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        if b - a >= size:
+            out.append(np.unique(runs[a:b - size + 1]))
+        elif b > a:
+            whole = np.array([b - a], np.uint64)
+            for h in hashes[a:b]:
+                whole = mix(whole * _BASE + h)
+            out.append(whole)
+        else:
+            out.append(hashes[:0])
+    return out

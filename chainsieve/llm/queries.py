@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsieve.llm import byte_bpe, chat, exact_dedup, mixture, quality, sharding
+from chainsieve.llm import byte_bpe, chat, exact_dedup, jaccard_join, mixture, quality, sharding
 from chainsieve.session import ensure_package
 
 
@@ -43,6 +43,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(table(spark, folder, "documents"), trusted_ids(spark, folder)).withColumnRenamed("id", "doc_id")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that links of similar word shingles connect."""
+    return jaccard_join.near_duplicate_groups(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
 def encoded_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the decoded bytes."""
     ensure_package(spark)
