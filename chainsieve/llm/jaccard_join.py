@@ -102,12 +102,12 @@ def _postings(docs: DataFrame, common: DataFrame, size: int, percent: int) -> Da
 
 
 def _candidate_groups(postings: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """``(hub, node)``: sets that show a common token belong to the same hub.
+    """``(hub, node, centre)``: two similar sets have a hub in common.
 
-    The hub of a token is the smallest node showing it. A token that a set shows and no
-    other set does is no part of any overlap, which bounds the similarity that the set can
-    reach: with a share ``a`` of such tokens, sizes of partners differ at most by the factor
-    ``room``, and two sets can only be similar when the product of their rooms reaches 1.
+    The hub of a token is the smallest node showing it. A token that one set shows and no
+    other does is in no overlap; what is left of a set bounds its overlaps, and with them the
+    size of the largest partner it can be similar to, its ``reach``. Sets without a possible
+    partner at their hub leave. The centre is the member of a hub with the most reach left.
     """
     shared = materialize(postings.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
                          .where("hub != last").select("token", "hub"), "shared-tokens")
@@ -115,13 +115,23 @@ def _candidate_groups(postings: DataFrame, nodes: DataFrame, percent: int) -> Da
                           "hub-members")
     met = members.groupBy("node").agg(F.sum("n").alias("n_met")).join(nodes, "node")
     shows = F.expr(f"n_shingles - ({percent} * n_shingles + 99) div 100 + 1")
-    part = (F.col("n_shingles") - shows + F.least("n_met", shows)) / F.col("n_shingles")
-    room = part * ((100.0 + percent) / percent) - 1
-    rated = members.select("hub", "node").join(met.select("node", room.alias("room")), "node")
-    best = materialize(rated.groupBy("hub").agg(F.max(F.struct("room", "node")).alias("best")), "best-members")
-    # The small allowance covers rounding; it only lets more candidates through.
-    return rated.join(best, "hub").where(F.col("room") * F.col("best.room") >= 1 - 1e-9).select(
-        "hub", "node", F.col("best.node").alias("centre"))
+    left = F.col("n_shingles") - shows + F.least("n_met", shows)
+    reach = F.floor(left * (100 + percent) / percent) - F.col("n_shingles")
+    rated = materialize(members.select("hub", "node").join(
+        met.select("node", F.col("n_shingles").alias("size"), reach.alias("reach")), "node"), "rated-members")
+    a, b = rated.alias("a"), rated.alias("b")
+    possible = ((F.col("a.hub") == F.col("b.hub")) & (F.col("a.node") != F.col("b.node"))
+                & (F.col("b.size") <= F.col("a.reach")) & (F.col("a.size") <= F.col("b.reach"))
+                & (100 * F.col("b.size") >= percent * F.col("a.size")) & (100 * F.col("a.size") >= percent * F.col("b.size")))
+    paired = materialize(a.join(b, possible, "left_semi"), "paired-members")
+    # Near copies meet at several hubs. Each hub joins the smallest one that its members
+    # know, so that fewer copies of their sets are sent.
+    smallest = paired.groupBy("node").agg(F.min("hub").alias("known"))
+    joined = paired.join(smallest, "node").groupBy("hub").agg(F.min("known").alias("into"))
+    merged = materialize(paired.join(joined, "hub").select(F.col("into").alias("hub"), "node", "reach", "size").distinct(),
+                         "merged-members")
+    centres = merged.groupBy("hub").agg(F.max(F.struct(F.col("reach") - F.col("size"), "node")).alias("most"))
+    return merged.join(centres, "hub").select("hub", "node", F.col("most.node").alias("centre"))
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
