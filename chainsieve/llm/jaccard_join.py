@@ -30,8 +30,12 @@ MIN_PERCENT = 75
 COMMON_TOKENS = 262_144
 COMMON_IN_BATCH = 3
 # Sets compared in one call. Larger candidate groups are split.
-BLOCK = 512
+BLOCK = 1024
 TOKEN_COLUMNS = 4096
+FEW_HOLDERS = 32
+HUB_MERGES = 2
+# Sets of centres that may be broadcast, which large groups only have.
+MAX_CENTRES = 200
 
 
 def prefix_length(n: int, percent: int = MIN_PERCENT) -> int:
@@ -126,28 +130,44 @@ def _candidate_groups(postings: DataFrame, nodes: DataFrame, percent: int) -> Da
     paired = materialize(a.join(b, possible, "left_semi"), "paired-members")
     # Near copies meet at several hubs. Each hub joins the smallest one that its members
     # know, so that fewer copies of their sets are sent.
-    smallest = paired.groupBy("node").agg(F.min("hub").alias("known"))
-    joined = paired.join(smallest, "node").groupBy("hub").agg(F.min("known").alias("into"))
-    merged = materialize(paired.join(joined, "hub").select(F.col("into").alias("hub"), "node", "reach", "size").distinct(),
-                         "merged-members")
+    merged = paired
+    for _ in range(HUB_MERGES):
+        smallest = merged.groupBy("node").agg(F.min("hub").alias("known"))
+        joined = merged.join(smallest, "node").groupBy("hub").agg(F.min("known").alias("into"))
+        merged = materialize(merged.join(joined, "hub").select(
+            F.col("into").alias("hub"), "node", "reach", "size").distinct(), "merged-members")
     centres = merged.groupBy("hub").agg(F.max(F.struct(F.col("reach") - F.col("size"), "node")).alias("most"))
     return merged.join(centres, "hub").select("hub", "node", F.col("most.node").alias("centre"))
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """Number of common tokens of every two sets, by products of 0/1 matrices."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    """Number of common tokens of every two sets.
+
+    Tokens that few of the sets hold are counted pair by pair, all at once; the others by
+    products of 0/1 matrices.
+    """
+    size = len(sets)
+    owner = np.repeat(np.arange(size), [len(s) for s in sets])
     _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    number = np.cumsum(counts > 1) - 1  # tokens of a single set add nothing
-    owner, column = owner[counts[column] > 1], number[column[counts[column] > 1]]
-    total = np.zeros((len(sets), len(sets)), np.float32)
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    for low in range(0, int(number[-1]) + 1 if len(number) else 0, TOKEN_COLUMNS):
-        a, b = np.searchsorted(column, [low, low + TOKEN_COLUMNS])
-        part = np.zeros((len(sets), min(TOKEN_COLUMNS, int(number[-1]) + 1 - low)), np.float32)
-        part[owner[a:b], column[a:b] - low] = 1
-        total += part @ part.T
+    few = (counts[column] > 1) & (counts[column] <= FEW_HOLDERS)
+    a, key = owner[few], column[few]
+    total, at, apart = np.zeros(size * size, np.int64), np.arange(len(a)), 1
+    while len(at):
+        at = at[at + apart < len(a)]
+        at = at[key[at] == key[at + apart]]
+        total += np.bincount(a[at] * size + a[at + apart], minlength=size * size)
+        apart += 1
+    total = total.reshape(size, size)
+    total += total.T
+    many = counts[column] > FEW_HOLDERS
+    owner, column = owner[many], np.cumsum(np.append(0, np.diff(column[many]) != 0))[:many.sum()]
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, TOKEN_COLUMNS):
+        first, last = np.searchsorted(column, [low, low + TOKEN_COLUMNS])
+        part = np.zeros((size, int(column[last - 1]) + 1 - low), np.float32)
+        part[owner[first:last], column[first:last] - low] = 1
+        total += (part @ part.T).astype(np.int64)
     return total
 
 
@@ -165,7 +185,7 @@ def similar_pairs(sets: list[np.ndarray], asks: np.ndarray, percent: int = MIN_P
     left = np.flatnonzero(maybe.any(axis=1))
     if not len(left):
         return left, left
-    common = shared_counts([sets[i] for i in left]).astype(np.int64)
+    common = shared_counts([sets[i] for i in left])
     union = sizes[left][:, None] + sizes[left][None, :] - common
     a, b = np.nonzero(np.triu(maybe[np.ix_(left, left)] & (100 * common >= percent * union), 1))
     return left[a], left[b]
@@ -188,33 +208,33 @@ def _spanning(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
     return kept
 
 
-def _verified_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified_links(groups: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all similar sets of every candidate group.
 
     Groups of up to ``BLOCK`` sets are compared at once. In a larger group all sets are first
     compared with its centre; only those that it does not link are compared with all others,
     block by block.
     """
-    sized = groups.join(groups.groupBy("hub").agg(F.count(F.lit(1)).alias("members")), "hub").where("members > 1")
-    sized = materialize(sized, "candidate-groups")
-    known = sets.select("node", "tokens")
-    centres = sets.select(F.col("node").alias("centre"), F.col("tokens").alias("centre_tokens"))
+    large = groups.where(f"members > {BLOCK}")
+    centres = large.where("node = centre").select("hub", F.col("tokens").alias("centre_tokens")).dropDuplicates(["hub"])
     both = F.size(F.array_intersect("tokens", "centre_tokens"))
     near = 100 * both >= percent * (F.size("tokens") + F.size("centre_tokens") - both)
-    star = materialize(sized.where(f"members > {BLOCK}").join(known, "node").join(centres, "centre")
+    star = materialize(large.join(maybe_broadcast(centres, centres.count(), MAX_CENTRES), "hub")
                        .select("hub", "node", "centre", "members", near.alias("linked")), "centre-links")
     loose = star.groupBy("hub").agg(F.count_if(~F.col("linked")).alias("loose"))
-    large = star.join(loose, "hub").where("loose > 0").select(
+    split = star.join(loose, "hub").where("loose > 0").select(
         "hub", "node", "linked", F.expr(f"(members + {BLOCK} - 1) div {BLOCK}").alias("columns"),
         F.expr(f"(loose + {BLOCK} - 1) div {BLOCK}").alias("rows"))
     spread = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    tasks = (sized.where(f"members <= {BLOCK}").select(
-                "hub", F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j"), "node", F.lit(True).alias("asks"))
-             .unionByName(large.where("not linked").select(
-                 "hub", spread("rows").alias("i"), every("columns").alias("j"), "node", F.lit(True).alias("asks")))
-             .unionByName(large.select(
-                 "hub", every("rows").alias("i"), spread("columns").alias("j"), "node", F.lit(False).alias("asks"))))
+    blocks = (split.where("not linked").select(
+                  "hub", spread("rows").alias("i"), every("columns").alias("j"), "node", F.lit(True).alias("asks"))
+              .unionByName(split.select(
+                  "hub", every("rows").alias("i"), spread("columns").alias("j"), "node", F.lit(False).alias("asks"))))
+    first = F.lit(0).cast("long")
+    tasks = (groups.where(f"members <= {BLOCK}").select(
+                 "hub", first.alias("i"), first.alias("j"), "node", F.lit(True).alias("asks"), "tokens")
+             .unionByName(large.select("hub", "node", "tokens").join(blocks, ["hub", "node"])))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         tokens = [t.astype(np.int64).view(np.uint64) for t in rows.tokens]
@@ -222,7 +242,7 @@ def _verified_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFra
         a, b = similar_pairs(tokens, rows.asks.to_numpy(bool), percent)
         return pd.DataFrame(_spanning(nodes[a], nodes[b]), columns=["a", "b"], dtype=np.int64)
 
-    compared = tasks.join(known, "node").groupBy("hub", "i", "j").applyInPandas(compare, "a long, b long")
+    compared = tasks.groupBy("hub", "i", "j").applyInPandas(compare, "a long, b long")
     return compared.union(star.where("linked and node != centre").select("node", "centre"))
 
 
@@ -245,19 +265,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.max("n_shingles").alias("n_shingles"), F.min(F.struct(F.col("id").isNull(), "id")).alias("first"))
     groups = materialize(_candidate_groups(_postings(rows, common, shingle_words, min_percent), nodes, min_percent),
                          "candidates")
-    wanted = materialize(groups.select("node").distinct().join(nodes, "node").select(
-        "node", F.col("first.id").alias("wanted_id")), "wanted-sets")
+    sizes = groups.groupBy("hub").agg(F.count(F.lit(1)).alias("members"))
+    located = materialize(groups.join(sizes, "hub").where("members > 1").join(nodes, "node").select(
+        "hub", "node", "centre", "members", F.col("first.id").alias("wanted_id")), "located-candidates")
+    n_located = located.count()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets, marks in _sets(batches, shingle_words):
             yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                                              ["node", "tokens"])
 
-    some = rows.join(maybe_broadcast(wanted.select("wanted_id").distinct(), wanted.count()),
-                     F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi")
-    sets = materialize(some.select("id", "text").mapInArrow(build, "node long, tokens array<long>")
-                       .join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "candidate-sets")
-    linked = connected_components(_verified_links(groups, sets, min_percent))
+    # Candidates are few: while their list is short it travels to the texts.
+    wanted = maybe_broadcast(located.select("wanted_id").distinct(), n_located)
+    sets = rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi").select("id", "text").mapInArrow(
+        build, "node long, tokens array<long>")
+    filled = materialize(sets.join(maybe_broadcast(located.drop("wanted_id"), n_located), "node"), "candidate-sets")
+    linked = connected_components(_verified_links(filled, min_percent))
     # Written before the join, so that a hot group can be split over several tasks.
     placed = materialize(known.join(linked, "node", "left").select(
         "id", "n_shingles", F.coalesce("component", "node").alias("root")), "placed-documents")
