@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.llm.arrays import find_words, mix, shingle_hashes, text_slices, word_hashes
+from chainsieve.llm.rows import packed, unpacked
 from chainsieve.operators.graph import connected_components
 from chainsieve.session import ensure_package, materialize, maybe_broadcast
 
@@ -287,3 +288,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     names = materialize(placed.where("n_shingles > 0").groupBy("root").agg(F.min("id").alias("component_id")), "group-names")
     alone = placed.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     return placed.where("n_shingles > 0").join(names, "root").select("id", "n_shingles", "component_id").unionByName(alone)
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` whose id names their group, with all columns.
+
+    Each group keeps its smallest id. Rows that share that id all stay; rows without an id
+    stay only when no other row of their group has one.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col, **options)
+    dropped = materialize(groups.where(~F.col("id").eqNullSafe(F.col("component_id"))).select(
+        F.col("id").alias("dropped_id")).distinct(), "near-duplicates")
+    rows = packed(docs, id=F.col(id_col))
+    gone = F.col("id").eqNullSafe(F.col("dropped_id"))
+    return unpacked(rows.join(maybe_broadcast(dropped, dropped.count()), gone, "left_anti"))

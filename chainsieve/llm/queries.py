@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsieve.llm import byte_bpe, chat, exact_dedup, jaccard_join, mixture, quality, sharding
+from chainsieve.llm import byte_bpe, chat, exact_dedup, jaccard_join, language_model, mixture, personal_data, quality, sharding, substring_dedup
 from chainsieve.session import ensure_package
 
 
@@ -89,3 +89,24 @@ def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixture.mixing_plan(table(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), "source", "size", "source_size", "target", "taken",
         F.get("times", F.lit(0)).alias("first_time"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of personal data found by rule in every document, and all spans."""
+    found = personal_data.personal_data(table(spark, folder, "documents"))
+    sure = F.filter("spans", lambda s: s["by_rule"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(F.col("id").alias("doc_id"), *[count(k) for k in personal_data.KINDS],
+                        F.sha2(listed(sure).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document by word frequencies and by the language model."""
+    return language_model.text_scores(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document earlier documents already hold, and a digest of the rest."""
+    return substring_dedup.without_repeats(table(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
