@@ -12,7 +12,7 @@ which comes from counts over all training documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,10 @@ from chainsieve.session import ensure_package, materialize
 HELD_OUT_PART = 10
 PRIOR = 0.1
 CLASSES = 64
-FREQUENT_SYMBOLS = 192
+FREQUENT_SYMBOLS = 64
 CONTEXT = 3
 WIDTH = 16
-NOISE = 64
+NOISE = 16
 TRAIN_BATCH = 2048
 SCORE_BATCH = 16_384
 RATE = 0.1
@@ -175,7 +175,9 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 def trained_model(texts: DataFrame, symbols: Symbols) -> np.ndarray:
     """Parameters averaged over all tasks, each weighted by the tokens it trained on."""
-    shared = texts.sparkSession.sparkContext.broadcast(symbols)
+    named = symbols.numbers >= CLASSES  # other words go by their class
+    few = replace(symbols, words=symbols.words[named], counts=symbols.counts[named], numbers=symbols.numbers[named])
+    shared = texts.sparkSession.sparkContext.broadcast(few)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -193,6 +195,8 @@ def trained_model(texts: DataFrame, symbols: Symbols) -> np.ndarray:
                 pa.array(np.arange(len(model.flat))), pa.array(model.flat.astype(np.float64)),
                 pa.array(np.full(len(model.flat), tokens))], ["place", "value", "weight"])
 
+    if not named.any():
+        return LogBilinear(symbols.shares).flat
     mean = (texts.mapInArrow(train, "place long, value double, weight long").groupBy("place")
             .agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")).orderBy("place").toPandas())
     return mean.value.to_numpy() if len(mean) else LogBilinear(symbols.shares).flat
