@@ -120,40 +120,38 @@ def _groups(hashes: np.ndarray) -> np.ndarray:
     return out >> np.uint64(1)
 
 
-def _stretches(hashes: np.ndarray, common: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(count, base)))
+
+
+def _stretches(order: np.ndarray, hashes: np.ndarray, powers: np.ndarray, inverses: np.ndarray,
+               window: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: ``(anchor, content hash, first window, windows)``."""
-    order = _groups(hashes)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, order), len(common) - 1)
-        order = order | ((common[at] == order).astype(np.uint64) << np.uint64(63))
     anchors = _sliding_least(order, window - GROUP_WORDS + 1)
     new = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
-    sizes = np.diff(np.append(new, len(anchors)))
-    parts = -(-sizes // STRETCH)
-    starts = np.repeat(new, parts) + STRETCH * ranges(np.zeros(len(new), np.int64), parts)
-    counts = np.diff(np.append(starts, len(anchors)))
-    power = np.cumprod(np.append(np.uint64(1), np.full(len(hashes), _BASE)))
-    back = np.cumprod(np.append(np.uint64(1), np.full(len(hashes), _INVERSE)))
-    total = np.append(np.uint64(0), np.cumsum(hashes * power[:-1]))
-    content = (total[starts + counts + window - 1] - total[starts]) * back[starts]
-    return anchors[starts].view(np.int64), mix(content + counts.astype(np.uint64)).view(np.int64), starts, counts
-
-
-def _texts(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Row number and word hashes of every text of a batch."""
+    counts = np.diff(np.append(new, len(anchors)))
+    if counts.max() > STRETCH:
+        parts = -(-counts // STRETCH)
+        new = np.repeat(new, parts) + STRETCH * ranges(np.zeros(len(new), np.int64), parts)
+        counts = np.diff(np.append(new, len(anchors)))
+    total = np.append(np.uint64(0), np.cumsum(hashes * powers[:len(hashes)]))
+    content = (total[new + counts + window - 1] - total[new]) * inverses[new]
+    return anchors[new], content + counts.astype(np.uint64), new, counts
+
+
+def _texts(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, word hashes and first word of each text, some rows at a time."""
     for row, _, data, offsets in text_slices(batch.column(column)):
         starts, lengths, first = find_words(data, offsets)
-        hashes = word_hashes(data, starts, lengths)
-        for k, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-            yield row + k, hashes[a:b]
+        yield row, word_hashes(data, starts, lengths), first
 
 
-def _common_groups(docs: DataFrame, window: int) -> np.ndarray:
+def _common_groups(docs: DataFrame) -> np.ndarray:
     """Word groups that are frequent somewhere, sorted; at most ``COMMON_GROUPS``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
             for batch in batches:
-                found = [np.unique(_groups(h)) for _, h in _texts(batch, 0) if len(h) >= window]
+                found = [_groups(h) for _, h, _ in _texts(batch, 0) if len(h) >= GROUP_WORDS]
                 values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
                 often = counts >= COMMON_IN_BATCH
                 yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["g", "n"])
@@ -169,24 +167,33 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``docs`` has the columns ``id, print, text``, where ``print`` tells rows of one id apart.
     """
     id_type = docs.schema["id"].dataType.simpleString()
-    common = docs.sparkSession.sparkContext.broadcast(_common_groups(docs, window))
+    common = docs.sparkSession.sparkContext.broadcast(_common_groups(docs))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = common.value
         with np.errstate(over="ignore"):
             for batch in batches:
-                rows, parts = [], []
-                for row, hashes in _texts(batch, 2):
-                    if len(hashes) >= window:
-                        parts.append(_stretches(hashes, common.value, window))
-                        rows.append(np.full(len(parts[-1][0]), row))
-                if rows:
-                    rows = pa.array(np.concatenate(rows))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(rows), batch.column(1).take(rows), *(pa.array(np.concatenate(c)) for c in zip(*parts))],
+                for row, hashes, first in _texts(batch, 2):
+                    sizes = np.diff(first)
+                    if not len(sizes) or sizes.max() < window:
+                        continue
+                    order = _groups(hashes)
+                    if len(frequent):
+                        at = np.minimum(np.searchsorted(frequent, order), len(frequent) - 1)
+                        order |= (frequent[at] == order).astype(np.uint64) << np.uint64(63)
+                    powers, inverses = (_powers(b, int(sizes.max())) for b in (_BASE, _INVERSE))
+                    long = np.flatnonzero(sizes >= window)
+                    parts = [_stretches(order[a:b - GROUP_WORDS + 1], hashes[a:b], powers, inverses, window)
+                             for a, b in zip(first[long].tolist(), first[long + 1].tolist())]
+                    rows = pa.array(np.repeat(row + long, [len(p[0]) for p in parts]))
+                    anchors, contents, starts, counts = (np.concatenate(c) for c in zip(*parts))
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).take(rows), batch.column(1).take(rows), pa.array(anchors.view(np.int64)),
+                        pa.array(mix(contents).view(np.int64)), pa.array(starts), pa.array(counts)],
                         ["id", "print", "anchor", "content", "first", "windows"])
 
-    found = docs.where("id is not null").mapInArrow(
-        find, f"id {id_type}, print long, anchor long, content long, first long, windows long")
+    found = materialize(docs.where("id is not null").mapInArrow(
+        find, f"id {id_type}, print long, anchor long, content long, first long, windows long"), "stretches")
     shared = materialize(found.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b")
                          .select("anchor"), "shared-anchors")
     places = materialize(found.join(shared, "anchor"), "shared-stretches")
@@ -200,13 +207,16 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, hashes in _texts(batch, 1):
-                parts = batch.column(2)[row].as_py()
-                words = [hashes[p["first"]:p["first"] + p["windows"] + window - 1].view(np.int64) for p in parts]
+            for row, hashes, first in _texts(batch, 1):
+                lists = batch.column(2).slice(row, len(first) - 1)
+                anchor, content, start, windows = (c.to_numpy() for c in lists.flatten().flatten())
+                owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                sizes = windows + window - 1
+                words = hashes[ranges(first[owner] + start, sizes)].view(np.int64)
+                ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([p["anchor"] for p in parts], pa.int64()), pa.array([p["content"] for p in parts], pa.int64()),
-                    pa.array([batch.column(0)[row].as_py()] * len(parts), batch.schema.field(0).type),
-                    pa.array(words, pa.list_(pa.int64()))], ["anchor", "content", "owner", "words"])
+                    pa.array(anchor), pa.array(content), batch.column(0).slice(row, len(lists)).take(pa.array(owner)),
+                    pa.ListArray.from_arrays(ends, words)], ["anchor", "content", "owner", "words"])
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["owner", "anchor", "content"])
@@ -223,9 +233,13 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         holders.select("id", "text", "parts").mapInArrow(read, f"anchor long, content long, owner {id_type}, words array<long>")
         .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
         .applyInPandas(match, f"anchor long, content long, owners array<{id_type}>"), "window-owners")
-    late = F.filter(F.transform("owners", lambda o, k: F.when(o < F.col("id"), F.col("first") + k)), lambda x: x.isNotNull())
-    return (places.join(owners, ["anchor", "content"]).select("id", "print", late.alias("late")).where(F.size("late") > 0)
-            .groupBy("id", "print").agg(F.array_sort(F.flatten(F.collect_list("late"))).alias("late")))
+    # Most stretches are late as a whole and make one run.
+    late = F.filter(F.transform("owners", lambda o, k: F.when(o < F.col("id"), F.struct(
+        (F.col("first") + k).alias("first"), F.lit(1).cast("long").alias("windows")))), lambda x: x.isNotNull())
+    return (places.join(owners, ["anchor", "content"]).withColumn("late", late).where(F.size("late") > 0)
+            .select("id", "print", F.when(F.size("late") == F.col("windows"), F.array(F.struct("first", "windows")))
+                    .otherwise(F.col("late")).alias("late"))
+            .groupBy("id", "print").agg(F.flatten(F.collect_list("late")).alias("runs")))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -252,9 +266,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
                 for k, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
                     gone, spans = np.zeros(b - a + 1, np.int64), []
                     if lates[row + k].is_valid:
-                        at = lates[row + k].values.to_numpy()
-                        np.add.at(gone, at, 1)
-                        np.add.at(gone, at + window, -1)
+                        start, count = (c.to_numpy() for c in lates[row + k].values.flatten())
+                        np.add.at(gone, start, 1)
+                        np.add.at(gone, start + count + window - 1, -1)
                         edge = np.diff((np.cumsum(gone) > 0).astype(np.int8), prepend=0)
                         spans = [{"start": s, "end": e} for s, e in zip(np.flatnonzero(edge > 0).tolist(), np.flatnonzero(edge < 0).tolist())]
                     keep = np.cumsum(gone)[:-1] == 0
@@ -266,5 +280,6 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
                                               pa.array(out[3], span)], ["id", "n_words", "n_removed", "kept_text", "removed"])
 
     same = (F.col("id") == F.col("late_id")) & (F.col("print") == F.col("late_print"))
-    return rows.join(maybe_broadcast(late, late.count()), same, "left").select("id", "text", "late").mapInArrow(
+    n_runs = late.agg(F.coalesce(F.sum(F.size("runs")), F.lit(0))).first()[0]
+    return rows.join(maybe_broadcast(late, n_runs), same, "left").select("id", "text", "runs").mapInArrow(
         cut, f"id {id_type}, n_words long, n_removed long, kept_text string, removed array<struct<start:long,end:long>>")
