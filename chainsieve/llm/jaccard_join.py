@@ -34,7 +34,7 @@ COMMON_IN_BATCH = 3
 BLOCK = 1024
 TOKEN_COLUMNS = 4096
 FEW_HOLDERS = 32
-HUB_MERGES = 2
+HUB_MERGES = 1
 # Sets of centres that may be broadcast, which large groups only have.
 MAX_CENTRES = 200
 
