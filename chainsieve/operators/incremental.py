@@ -15,6 +15,7 @@ in force, and repeating the interrupted step is safe.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,23 +155,23 @@ class BlockStore:
     def processed(self) -> DataFrame | None:
         return self._read("files")
 
-    def merge(self, files: DataFrame, batch_name: str | None = None) -> bool:
-        import uuid
+    def merge(self, files: DataFrame, batch_name: str = "batch") -> bool:
+        """Add the files whose paths are not stored yet; False when there are none.
+
+        Only stored paths decide what is new. ``batch_name`` labels the batch's folder, which
+        is a new one each time.
+        """
         c = self.commits.latest() or {"version": -1, "files": [], "frames": [], "txs": []}
         done = self.processed()
         new = files.select("path", "content")
         if done is not None:
             new = new.join(done.select("path"), "path", "left_anti")
-        tag = batch_name or uuid.uuid4().hex[:12]
-        base = f"{self.root}/batch-{tag}"
-        if f"{base}/files" in c["files"]:
-            return False
-        new_files = new.select("path").distinct()
-        new_files.write.mode("overwrite").parquet(f"{base}/files")
-        if self.spark.read.parquet(f"{base}/files").limit(1).count() == 0:
+        base = f"{self.root}/{batch_name}-{uuid.uuid4().hex}"
+        new.select("path").distinct().write.parquet(f"{base}/files")
+        if self.spark.read.parquet(f"{base}/files").isEmpty():
             return False
-        blockfiles.read_blocks(new).write.mode("overwrite").parquet(f"{base}/frames")
-        blockfiles.decode_transactions(new).write.mode("overwrite").parquet(f"{base}/txs")
+        blockfiles.read_blocks(new).write.parquet(f"{base}/frames")
+        blockfiles.decode_transactions(new).write.parquet(f"{base}/txs")
         frames = self.spark.read.parquet(*(c["frames"] + [f"{base}/frames"]))
         blocks = self._blocks(frames)
         version = c["version"] + 1

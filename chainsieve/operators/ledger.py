@@ -165,20 +165,34 @@ class Ledger:
         return self._keep("spends", resolve_candidates(self.inputs, self.outputs),
                           ["height", "tx_index"])
 
+    @property
+    def payments(self) -> DataFrame:
+        """Spends of ordinary transactions. A coinbase may carry real inputs besides its own;
+        they count as spent but pay nobody, so edges, clusters and taint leave them out."""
+        return self.spends.join(self.coinbase_positions, ["height", "tx_index"], "left_anti")
+
     @property
     def coinbase_positions(self) -> DataFrame:
         """(height, tx_index) of every main-chain tx with a zero-prev_txid input."""
         return (self.inputs.where("is_coinbase").select("height", "tx_index").distinct())
 
 
-_LEDGERS: dict[tuple[str, str], Ledger] = {}
+_LEDGERS: dict[tuple[str, str], tuple[list[str], Ledger]] = {}
 
 
 def ledger_for(spark: SparkSession, folder: str) -> Ledger:
-    """The session's shared :class:`Ledger` for a dataset folder, built on first use."""
+    """The session's shared :class:`Ledger` for a dataset folder.
+
+    It is built on first use, and anew once files were added to the folder's tables or taken
+    from them.
+    """
     ensure_package(spark)
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    led = _LEDGERS.get(key)
-    if led is None or led.spark is not spark:
-        led = _LEDGERS[key] = Ledger.from_parquet(spark, folder)
+    fresh = Ledger.from_parquet(spark, folder)
+    files = sorted(f for t in (fresh.raw_headers, fresh.raw_txs, fresh.raw_inputs, fresh.raw_outputs)
+                   for f in t.inputFiles())
+    known, led = _LEDGERS.get(key, ([], None))
+    if led is None or led.spark is not spark or known != files:
+        _LEDGERS[key] = files, fresh
+        return fresh
     return led

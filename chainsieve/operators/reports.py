@@ -382,7 +382,7 @@ def unresolved_inputs(led: Ledger) -> DataFrame:
 
 
 def tx_flow_edges(led: Ledger) -> DataFrame:
-    return (led.spends.groupBy("prev_height", "prev_tx_index", "height", "tx_index")
+    return (led.payments.groupBy("prev_height", "prev_tx_index", "height", "tx_index")
             .agg(F.max("prev_txid").alias("prev_txid"), F.max("txid").alias("txid"),
                  F.sum("value").alias("value"), F.count(F.lit(1)).alias("n_inputs")))
 

@@ -127,7 +127,7 @@ def central_addresses(spark: SparkSession, folder: str, before_height: int | Non
     """
     led = ledger_for(spark, folder)
     base = out_dir or work_path(spark, "central")
-    edges, _ = cut(graph.payment_edges(led.spends, led.outputs, before_height).select("src", "dst"))
+    edges, _ = cut(graph.payment_edges(led.payments, led.outputs, before_height).select("src", "dst"))
     edgefiles.write_edge_records(edges, f"{base}/edges")
     r = graph.pagerank(edges, progress=_progress)
     # Per-round progress (round, vertices unchanged) is kept beside the ranking.
@@ -144,7 +144,7 @@ def payment_edge_records(spark: SparkSession, folder: str, out_dir: str | None =
     """Export the ledger's payment graph as 40-byte records and read the files back."""
     led = ledger_for(spark, folder)
     path = out_dir or work_path(spark, "edge-records")
-    edges = graph.payment_edges(led.spends, led.outputs).select("src", "dst")
+    edges = graph.payment_edges(led.payments, led.outputs).select("src", "dst")
     edgefiles.write_edge_records(edges, path)
     back = edgefiles.read_edge_records(spark, path)
     return back.select(hexs("src").alias("src"), hexs("dst").alias("dst"))

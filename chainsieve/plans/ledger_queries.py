@@ -390,7 +390,7 @@ def read_txid_list(spark: SparkSession, folder: str) -> DataFrame:
 def payment_edges(spark: SparkSession, folder: str, before_height: int | None = None) -> DataFrame:
     """Distinct payer-to-payee pairs with their first position (default: no cut-off)."""
     led = ledger_for(spark, folder)
-    e = graph.payment_edges(led.spends, led.outputs, before_height)
+    e = graph.payment_edges(led.payments, led.outputs, before_height)
     return e.select(hexs("src").alias("src"), hexs("dst").alias("dst"), "first_height", "first_tx_index",
                     "first_vin", "first_vout", "n_txs")
 
@@ -398,8 +398,8 @@ def payment_edges(spark: SparkSession, folder: str, before_height: int | None =
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses seen, sending addresses, edges and vertices of the payment graph."""
     led = ledger_for(spark, folder)
-    e = graph.payment_edges(led.spends, led.outputs)
-    return graph.graph_summary(led.spends, led.outputs, e)
+    e = graph.payment_edges(led.payments, led.outputs)
+    return graph.graph_summary(led.payments, led.outputs, e)
 
 
 def first_edges(spark: SparkSession, folder: str, limit: int = 1000) -> DataFrame:
@@ -407,7 +407,7 @@ def first_edges(spark: SparkSession, folder: str, limit: int = 1000) -> DataFram
     from pyspark.sql.window import Window
     led = ledger_for(spark, folder)
     order = ["first_height", "first_tx_index", "first_vin", "first_vout"]
-    top = graph.payment_edges(led.spends, led.outputs).orderBy(*order).limit(limit)
+    top = graph.payment_edges(led.payments, led.outputs).orderBy(*order).limit(limit)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("bigint").alias("seq"), hexs("src").alias("src"),
                       hexs("dst").alias("dst"), "first_height", "first_tx_index")
@@ -415,12 +415,14 @@ def first_edges(spark: SparkSession, folder: str, limit: int = 1000) -> DataFram
 
 def cospend_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Star links among the input addresses of each tx, centred on the smallest."""
-    c = graph.cospend_edges(ledger_for(spark, folder).spends)
+    c = graph.cospend_edges(ledger_for(spark, folder).payments)
     return c.select(hexs("address").alias("address"), hexs("centre").alias("centre"), "n_txs")
 
 
 def _clusters(led: Ledger) -> DataFrame:
-    return led._keep("clusters", graph.address_clusters(led.spends))
+    if "clusters" not in led._cache:  # computing them runs jobs
+        led._keep("clusters", graph.address_clusters(led.payments))
+    return led._cache["clusters"]
 
 
 def address_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -463,7 +465,7 @@ def _txid_sources(spark: SparkSession, folder: str, led: Ledger, list_id: str |
 def taint(spark: SparkSession, folder: str, list_id: str | None = None) -> DataFrame:
     """Taint of every tx reached from a txid list's txs (default: the smallest list_id)."""
     led = ledger_for(spark, folder)
-    t = taint_ops.taint(led.spends, _txid_sources(spark, folder, led, list_id))
+    t = taint_ops.taint(led.payments, _txid_sources(spark, folder, led, list_id))
     t = t.where(F.col("taint") > taint_ops.TAINT_FLOOR)
     return taint_ops.with_txids(t, led.txs).select(hexs("txid").alias("txid"), "height", "tx_index", "taint")
 
@@ -484,14 +486,14 @@ def cluster_taint(spark: SparkSession, folder: str, src_address: str | None = No
     dst = bytes.fromhex(dst_address) if dst_address else _busiest(m, 1)
     seed = spark.createDataFrame([("s", src)], "list_id string, address binary")
     members = graph.address_closure(_clusters(led), seed).select("address")
-    t = taint_ops.cluster_taint(m, led.spends, led.txs, members, dst)
+    t = taint_ops.cluster_taint(m, led.payments, led.txs, members, dst)
     return t.select("kind", hexs("txid").alias("txid"), "height", "tx_index", "taint")
 
 
 def watchlist_exposure(spark: SparkSession, folder: str, txid_list_id: str | None = None) -> DataFrame:
     """Per address list: value received from txs tainted by a txid list."""
     led = ledger_for(spark, folder)
-    t = taint_ops.taint(led.spends, _txid_sources(spark, folder, led, txid_list_id))
+    t = taint_ops.taint(led.payments, _txid_sources(spark, folder, led, txid_list_id))
     lines = _table(spark, folder, "address_lists")
     members = lists.list_members(lines)
     return taint_ops.watchlist_exposure(movements_of(led), t, members, lines.select("list_id").distinct())
