@@ -37,22 +37,27 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
-def repeated_words(words: Column) -> Column:
+def word_marks(text: Column) -> Column:
+    """A 64-bit hash of every word."""
+    return F.transform(words_of(text), lambda w: F.xxhash64(w))
+
+
+def repeated_words(marks: Column) -> Column:
     """Words inside three-word windows that the text holds at least twice.
 
-    Windows are compared by 64-bit hashes. Sorting them puts equal ones side by side.
+    ``marks`` must be a lambda variable or a column. Sorting the windows puts equal ones side
+    by side; texts whose windows are all distinct need no sorting.
     """
+    windows = F.transform(F.slice(marks, F.lit(1), F.greatest(F.size(marks) - 2, F.lit(0))),
+                          lambda x, i: F.xxhash64(x, F.get(marks, i + 1), F.get(marks, i + 2)))
+
     def count(w: Column) -> Column:
-        hashes = F.transform(w, lambda x: F.xxhash64(x))
-        windows = let(hashes, lambda h: F.transform(
-            F.slice(h, F.lit(1), F.greatest(F.size(h) - 2, F.lit(0))),
-            lambda x, i: F.struct(F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)).alias("h"), i.alias("i"))))
-        twice = let(F.sort_array(windows), lambda s: F.filter(
+        twice = let(F.sort_array(F.transform(w, lambda x, i: F.struct(x.alias("h"), i.alias("i")))), lambda s: F.filter(
             s, lambda x, i: F.coalesce(x["h"] == F.get(s, i - 1)["h"], F.lit(False))
             | F.coalesce(x["h"] == F.get(s, i + 1)["h"], F.lit(False))))
         covered = F.flatten(F.transform(twice, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))
-        return F.size(F.array_distinct(covered))
-    return let(words, count).cast("long")
+        return F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(F.size(F.array_distinct(covered)))
+    return let(windows, count).cast("long")
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -61,13 +66,14 @@ def duplicate_lines(text: Column) -> Column:
     return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
-def hashed_grams(words: Column, buckets: int = BUCKETS) -> Column:
-    """Bucket numbers of all words and all pairs of neighbouring words."""
-    def grams(h: Column) -> Column:
-        pairs = F.transform(F.slice(h, F.lit(1), F.greatest(F.size(h) - 1, F.lit(0))),
-                            lambda x, i: F.xxhash64(x, F.get(h, i + 1)))
-        return F.transform(F.concat(h, pairs), lambda x: F.pmod(x, F.lit(buckets)).cast("int"))
-    return let(F.transform(words, lambda x: F.xxhash64(x)), grams)
+def gram_marks(marks: Column) -> Column:
+    """Hashes of all words and of all pairs of neighbouring words; see :func:`repeated_words`."""
+    return F.concat(marks, F.transform(F.slice(marks, F.lit(1), F.greatest(F.size(marks) - 1, F.lit(0))),
+                                       lambda x, i: F.xxhash64(x, F.get(marks, i + 1))))
+
+
+def bucket_of(mark: Column, buckets: int) -> Column:
+    return F.pmod(mark, F.lit(buckets)).cast("int")
 
 
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -84,8 +90,8 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     # The list is bounded by max_trusted, so it travels to the texts and not the reverse.
     marked = rows.join(F.broadcast(chosen), F.col("id") == F.col("trusted_id"), "left")
     counts = (marked.select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"),
-                            F.explode(hashed_grams(words_of(F.col("text")), buckets)).alias("bucket"))
-              .groupBy("bucket").agg(F.sum("trusted").alias("target"), F.count(F.lit(1)).alias("raw")))
+                            F.explode(let(word_marks(F.col("text")), gram_marks)).alias("mark"))
+              .groupBy(bucket_of(F.col("mark"), buckets).alias("bucket")).agg(F.sum("trusted").alias("target"), F.count(F.lit(1)).alias("raw")))
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
     count = lambda n: F.coalesce(F.col(n), F.lit(0)).alias(n)
     table = every.select("bucket", count("target"), count("raw")).agg(
@@ -113,20 +119,21 @@ def quality_report(docs: DataFrame, trusted_ids: DataFrame, threshold: float = T
     rows = packed(docs, id=F.col(id_col), text=F.col(text_col)) if keep_columns else docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    def measure(w: Column, table: Column) -> Column:
-        total = let(hashed_grams(w, buckets), lambda g: F.aggregate(
-            g, F.lit(0.0), lambda acc, b: acc + F.get(table, b)) / F.greatest(F.size(g), F.lit(1)))
-        return F.struct(F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words"),
+    def measure(marks: Column) -> Column:
+        total = let(gram_marks(marks), lambda g: F.aggregate(
+            g, F.lit(0.0), lambda acc, x: acc + F.get(F.col("table"), bucket_of(x, buckets))) / F.greatest(F.size(g), F.lit(1)))
+        return F.struct(F.size(marks).cast("long").alias("n_words"), repeated_words(marks).alias("n_repeat_words"),
                         total.alias("score"))
 
+    # Exploding the single measure keeps a later filter on it from computing it again.
     measured = rows.withColumn("table", ratios.scalar()).withColumn(
-        "m", let(words_of(F.col("text")), lambda w: measure(w, F.col("table"))))
+        "m", F.explode(F.array(let(word_marks(F.col("text")), measure))))
     failed = (F.col("m.n_words") < MIN_WORDS) | (
         F.col("m.n_repeat_words") * 100 > F.col("m.n_words") * MAX_REPEATED_PERCENT)
-    without = lambda chars: F.char_length(F.translate(text, chars, ""))
+    matches = lambda pattern: F.regexp_count(text, F.lit(pattern))
     return measured.select(
-        *(["row"] if keep_columns else []), "id", "m.n_words", without(" \t\n\x0b\f\r").cast("long").alias("word_chars"),
-        (F.char_length(text) - without("#*$%&|<>")).cast("long").alias("n_symbols"),
+        *(["row"] if keep_columns else []), "id", "m.n_words", (F.char_length(text) - matches(r"[\x20\x09-\x0D]")).cast("long").alias("word_chars"),
+        matches(r"[#*$%&|<>]").cast("long").alias("n_symbols"),
         duplicate_lines(F.col("text")).alias("n_dup_lines"), "m.n_repeat_words", failed.alias("base_failed"),
         "m.score", (~failed & (F.col("m.score") >= threshold)).alias("kept"))
 
