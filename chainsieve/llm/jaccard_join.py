@@ -235,7 +235,8 @@ def _verified_links(groups: DataFrame, percent: int) -> DataFrame:
     first = F.lit(0).cast("long")
     tasks = (groups.where(f"members <= {BLOCK}").select(
                  "hub", first.alias("i"), first.alias("j"), "node", F.lit(True).alias("asks"), "tokens")
-             .unionByName(large.select("hub", "node", "tokens").join(blocks, ["hub", "node"])))
+             .unionByName(large.select("hub", "node", "tokens").join(
+                 maybe_broadcast(blocks, blocks.count()), ["hub", "node"])))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         tokens = [t.astype(np.int64).view(np.uint64) for t in rows.tokens]
