@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.operators.accounts import before
-from chainsieve.session import cut, partitions_for
+from chainsieve.session import BROADCAST_MAX_ROWS, cut, keep_dealt, maybe_broadcast
 
 TELEPORT = 0.15
 TOLERANCE = 1e-5
@@ -45,10 +45,9 @@ def payment_edges(spends: DataFrame, outputs: DataFrame, before_height: int | No
 
 
 def graph_summary(spends: DataFrame, outputs: DataFrame, edges: DataFrame) -> DataFrame:
+    """One row of counts over the resolved inputs and the outputs of non-coinbase txs."""
     tx_in = spends.where(F.col("address").isNotNull()).select("height", "tx_index", "address")
-    spending_tx = spends.select("height", "tx_index").distinct()
-    tx_out = (outputs.where(F.col("address").isNotNull()).select("height", "tx_index", "address")
-              .join(spending_tx, ["height", "tx_index"], "left_semi"))
+    tx_out = outputs.where(F.col("address").isNotNull()).select("height", "tx_index", "address")
     seen = tx_in.select("address").union(tx_out.select("address")).agg(
         F.countDistinct("address").alias("addresses_seen"))
     paying_tx = tx_out.select("height", "tx_index").distinct()
@@ -95,9 +94,9 @@ def pagerank(edges: DataFrame, rounds: int | None = None, tol: float = TOLERANCE
     otherwise it stops after the first round in which every vertex moves by strictly less
     than ``tol``, or at ``max_rounds``. Repeated edge records count each time.
 
-    Plan: edges are reduced to (src, dst, weight), salted for hub sources, partitioned by
-    (src, salt) and checkpointed once. Each round shuffles only the rank table (replicated
-    per salt for hubs) and the partially aggregated contributions.
+    Plan: edges are reduced to (src, dst, weight), salted for hub sources, checkpointed once
+    and cached dealt by (src, salt). Each round moves only the rank table (replicated per
+    salt for hubs) and the partially aggregated contributions; the edges stay in place.
     """
     spark = edges.sparkSession
     e = edges.select("src", "dst")
@@ -112,16 +111,16 @@ def pagerank(edges: DataFrame, rounds: int | None = None, tol: float = TOLERANCE
     if n == 0:
         empty = spark.createDataFrame([], "vertex binary, rank double")
         return RankResult(empty, 0, 0, [])
-    # Partitions sized from the measured edge and vertex counts, capped by the shuffle setting.
-    n_parts = partitions_for(spark, max(int(stats["m"]), n))
-
     weighted = (e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
                 .join(verts.select(F.col("vertex").alias("src"), "out_degree", "nsalt"), "src")
                 .select("src", "dst", (F.col("m") / F.col("out_degree")).alias("w"),
                         F.pmod(F.xxhash64("dst"), F.col("nsalt")).cast("int").alias("salt")))
-    weighted, _ = cut(weighted.repartition(n_parts, "src", "salt"))
+    weighted, _ = cut(weighted)
+    # A rank row exists per vertex and salt slice.
+    n_ranks = n + int(stats["m"]) // SALT_CHUNK
+    weighted = keep_dealt(weighted, int(stats["m"]), n_ranks, "src", "salt")
 
-    state = verts.repartition(n_parts, "vertex").select(
+    state = verts.select(
         "vertex", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev"),
         "nsalt", (F.col("out_degree") == 0).alias("dangling"))
     dangling_mass = n_dangling / n
@@ -133,7 +132,7 @@ def pagerank(edges: DataFrame, rounds: int | None = None, tol: float = TOLERANCE
         rep = (state.where(F.col("nsalt").isNotNull())
                .select(F.col("vertex").alias("src"), F.col("rank").alias("r"),
                        F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt")))
-        contrib = (weighted.join(rep, ["src", "salt"])
+        contrib = (weighted.join(maybe_broadcast(rep, n_ranks), ["src", "salt"])
                    .groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("r") * F.col("w")).alias("c")))
         base = teleport / n + (1 - teleport) * dangling_mass / n
         state = (state.join(contrib, "vertex", "left")
@@ -149,6 +148,7 @@ def pagerank(edges: DataFrame, rounds: int | None = None, tol: float = TOLERANCE
             progress(k, unchanged)
         if rounds is None and unchanged == n:
             break
+    weighted.unpersist()
     return RankResult(state.select("vertex", "rank"), k, unchanged, history)
 
 
@@ -170,6 +170,21 @@ def cospend_edges(spends: DataFrame) -> DataFrame:
     return links.groupBy("address", "centre").agg(F.count(F.lit(1)).alias("n_txs"))
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, n_rows: int) -> DataFrame:
+    """``rows`` joined with the one row of ``table`` for their ``key``.
+
+    ``weight`` counts the rows of each key, ``n_rows`` bounds their sum. A key with very many
+    rows would land in one task, so such keys are broadcast and only the others shuffled: of
+    ``n_rows`` rows, few keys can have that many. ``weight`` is dropped.
+    """
+    if n_rows <= BROADCAST_MAX_ROWS:
+        return rows.join(F.broadcast(table.drop(weight)), key)
+    hot = F.col(weight) > max(SALT_CHUNK, n_rows // BROADCAST_MAX_ROWS)
+    few = F.broadcast(table.where(hot).drop(weight))
+    rest = rows.join(few.select(key), key, "left_anti").join(table.where(~hot).drop(weight), key)
+    return rows.join(few, key).unionByName(rest)
+
+
 def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, component) for an undirected edge list ``(a, b)``; component = smallest node.
 
@@ -185,12 +200,13 @@ def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
         # Large star: each node links its larger neighbours to the minimum of its neighbourhood.
         both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
             e.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        m = both.groupBy("u").agg(F.min("v").alias("mn")).select("u", F.least("u", "mn").alias("m"))
-        e = (both.join(m, "u").where(F.col("v") > F.col("u"))
+        m = both.groupBy("u").agg(F.min("v").alias("mn"), F.count(F.lit(1)).alias("n")).select(
+            "u", F.least("u", "mn").alias("m"), "n")
+        e = (look_up(both, m, "u", "n", 2 * prev_n).where(F.col("v") > F.col("u"))
              .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
         # Small star: each node links itself and its smaller neighbours to their minimum.
-        m2 = e.groupBy("a").agg(F.min("b").alias("m"))
-        j = e.join(m2, "a")
+        m2 = e.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
+        j = look_up(e, m2, "a", "n", 2 * prev_n)
         e = (j.select(F.col("b").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b"))
              .union(j.select("a", F.col("m").alias("b"))).distinct())
         e, seen = cut(e, F.count(F.lit(1)).alias("n"))
@@ -209,8 +225,9 @@ def address_clusters(spends: DataFrame) -> DataFrame:
     spenders = spends.where(F.col("address").isNotNull()).select("address").distinct()
     labelled = (spenders.join(comp.withColumnRenamed("node", "address"), "address", "left")
                 .select("address", F.coalesce("component", "address").alias("cluster_id")))
-    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labelled.join(sizes, "cluster_id").select("address", "cluster_id", "cluster_size")
+    labelled, seen = cut(labelled, F.count(F.lit(1)).alias("n"))
+    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")).withColumn("n", F.col("cluster_size"))
+    return look_up(labelled, sizes, "cluster_id", "n", seen["n"]).select("address", "cluster_id", "cluster_size")
 
 
 def address_closure(clusters: DataFrame, seeds: DataFrame) -> DataFrame:

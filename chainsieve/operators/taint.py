@@ -5,8 +5,8 @@ resolved inputs. The map is linear along links weighted ``value / tx input total
 into a source), so taint is the sum of values pushed along every path from the sources and
 can be propagated in pieces:
 
-* :func:`taint` solves height windows in parallel tasks and carries value across windows
-  round by round, so deep spend chains cost few rounds;
+* :func:`taint` solves windows of neighbouring transactions in parallel tasks and carries
+  value across windows round by round, so deep spend chains cost few rounds;
 * :func:`taint_by_hops` pushes increments one hop per round, all in DataFrame joins.
 
 Both append each round's values to a table in the shared folder and sum them at the end,
@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.session import cut, ensure_package, maybe_broadcast, partitions_for, work_path
+from chainsieve.operators.windows import running_totals
+from chainsieve.session import cut, ensure_package, keep_dealt, maybe_broadcast, partitions_for, work_path
 
 TAINT_FLOOR = 1e-20
 
@@ -64,9 +65,11 @@ def taint_by_hops(spends: DataFrame, sources: DataFrame, max_rounds: int = 1_000
     raise RuntimeError(f"taint did not settle within {max_rounds} rounds")
 
 
-# Heights per window of the windowed propagation: a window's internal links are solved in one
-# task, so its size bounds task memory; rounds are bounded by the windows a path crosses.
-WINDOW_HEIGHTS = 1024
+# Links and transactions per window of the windowed propagation, at most: a window is solved in
+# one task, so its size bounds task memory; rounds are bounded by the windows a path crosses.
+WINDOW_SIZE = 500_000
+# Small ledgers are split as well, into about this many windows.
+LEAST_WINDOWS = 4
 
 _VALUE_SCHEMA = "height bigint, tx_index int, d double"
 
@@ -92,49 +95,65 @@ def _propagate(seeds, links):
                          "d": [val[k] for k in keys]})
 
 
-def taint(spends: DataFrame, sources: DataFrame, window_heights: int = WINDOW_HEIGHTS,
+def position_windows(links: DataFrame, sources: DataFrame, size: int) -> DataFrame:
+    """``(height, tx_index, win)`` of every tx on a link or in ``sources``; windows follow chain order.
+
+    A tx weighs 1 and one more for each link into it, and windows are cut where the running
+    weight passes a multiple of ``size``. The first tx of a window may weigh more, but its
+    links come from earlier windows, so no window holds more than ``size`` txs and links
+    of its own, however busy a single block or tx is.
+    """
+    spot = lambda df, h, i, n: df.select(F.col(h).alias("height"), F.col(i).alias("tx_index"), F.lit(n).alias("n"))
+    weights = (spot(links, "s_h", "s_i", 1).union(spot(links, "f_h", "f_i", 0)).union(spot(sources, "s_h", "s_i", 0))
+               .groupBy("height", "tx_index").agg((F.sum("n") + 1).alias("n")))
+    return running_totals(weights, [], ["height", "tx_index"], {"upto": F.col("n")}).select(
+        "height", "tx_index", F.floor((F.col("upto") - 1) / size).cast("bigint").alias("win"))
+
+
+def taint(spends: DataFrame, sources: DataFrame, window_size: int | None = None,
           max_rounds: int = 1_000_000) -> DataFrame:
     """(height, tx_index, taint) for every tx reached from ``sources`` (height, tx_index),
     sources included with taint 1. Rows with taint 0 are absent.
 
-    Links between transactions are split by height window. Each round, every window that
-    received value solves all of its internal links in one task (``cogroup`` +
-    ``applyInPandas``, windows in parallel), and only links leaving a window carry value into
-    the next round. Rounds are therefore bounded by the windows a tainted path crosses, not
-    by its number of hops. Every round's values are written to the shared folder and summed
-    at the end; reaching the round limit raises.
+    Transactions are split into windows of at most ``window_size`` txs and links (default:
+    ``WINDOW_SIZE``, less for small ledgers). Each round, every window that received value
+    solves all of its internal links in one task (``cogroup`` + ``applyInPandas``, windows in
+    parallel), and only links leaving a window carry value into the next round. Rounds are
+    therefore bounded by the windows a tainted path crosses, not by its number of hops. Every
+    round's values are written to the shared folder and summed at the end; reaching the round
+    limit raises.
     """
     spark = spends.sparkSession
     ensure_package(spark)
-    win = lambda c: F.floor(F.col(c) / window_heights).cast("bigint")
     src = sources.select(F.col("height").alias("s_h"), F.col("tx_index").alias("s_i")).distinct()
-    links, seen = cut(tx_flow_weights(spends).join(src, ["s_h", "s_i"], "left_anti")
-                      .withColumn("f_w", win("f_h")).withColumn("s_w", win("s_h")),
-                      F.count(F.lit(1)).alias("n"))
-    n_parts = partitions_for(spark, seen["n"])
-    inner, _ = cut(links.where(F.col("f_w") == F.col("s_w")).select(
-        F.col("s_w").alias("win"), "f_h", "f_i", "s_h", "s_i", "w").repartition(n_parts, "win"))
-    cross, _ = cut(links.where(F.col("f_w") < F.col("s_w")).select("f_h", "f_i", "s_h", "s_i", "w")
-                   .repartition(n_parts, "f_h", "f_i"))
+    links, seen = cut(tx_flow_weights(spends).join(src, ["s_h", "s_i"], "left_anti"), F.count(F.lit(1)).alias("n"))
+    size = window_size or min(WINDOW_SIZE, max(1, -(-seen["n"] // LEAST_WINDOWS)))
+    windows, _ = cut(position_windows(links, src, size))
+    at = lambda h, i, w: windows.select(F.col("height").alias(h), F.col("tx_index").alias(i), F.col("win").alias(w))
+    links, _ = cut(links.join(at("f_h", "f_i", "f_w"), ["f_h", "f_i"]).join(at("s_h", "s_i", "s_w"), ["s_h", "s_i"]))
+    inner, _ = cut(links.where(F.col("f_w") == F.col("s_w")).select(F.col("s_w").alias("win"), "f_h", "f_i", "s_h", "s_i", "w")
+                   .repartition(partitions_for(spark, seen["n"]), "win"))
+    cross = links.where(F.col("f_w") < F.col("s_w")).select("f_h", "f_i", "s_h", "s_i", "s_w", "w")
+    # A round's values name each linked tx once, and no more txs than links and sources exist.
+    cross = keep_dealt(cross, seen["n"], 2 * seen["n"], "f_h", "f_i")
     path = work_path(spark, "taint-values")
-    arrivals = src.select(F.col("s_h").alias("height"), F.col("s_i").alias("tx_index"), F.lit(1.0).alias("d"))
+    arrivals = src.join(at("s_h", "s_i", "win"), ["s_h", "s_i"]).select(
+        F.col("s_h").alias("height"), F.col("s_i").alias("tx_index"), "win", F.lit(1.0).alias("d"))
     for _ in range(max_rounds):
         # The span of window numbers bounds how many distinct windows are active.
-        arrivals, seen = cut(arrivals.withColumn("win", win("height")), F.count(F.lit(1)).alias("n"),
-                             (F.max("win") - F.min("win") + 1).alias("w"))
-        if seen["n"] == 0:
-            total = spark.read.parquet(path)
+        arrivals, now = cut(arrivals, F.count(F.lit(1)).alias("n"), (F.max("win") - F.min("win") + 1).alias("w"))
+        if now["n"] == 0:
+            cross.unpersist()
+            total = spark.read.schema(_VALUE_SCHEMA).parquet(path)
             return (total.groupBy("height", "tx_index").agg(F.sum("d").alias("taint"))
                     .where(F.col("taint") != 0))
-        active = maybe_broadcast(arrivals.select("win").distinct(), seen["w"])
-        links_in = inner.join(active, "win", "left_semi")
-        values = (arrivals.groupBy("win").cogroup(links_in.groupBy("win"))
+        active = maybe_broadcast(arrivals.select("win").distinct(), now["w"])
+        values = (arrivals.groupBy("win").cogroup(inner.join(active, "win", "left_semi").groupBy("win"))
                   .applyInPandas(lambda a, b: _propagate(a, b), _VALUE_SCHEMA))
-        values, _ = cut(values)
+        values, made = cut(values, F.count(F.lit(1)).alias("n"))
         values.write.mode("append").parquet(path)
-        arrivals = (values.select(F.col("height").alias("f_h"), F.col("tx_index").alias("f_i"), "d")
-                    .join(cross, ["f_h", "f_i"])
-                    .groupBy(F.col("s_h").alias("height"), F.col("s_i").alias("tx_index"))
+        arrivals = (cross.join(maybe_broadcast(values.withColumnsRenamed({"height": "f_h", "tx_index": "f_i"}), made["n"]), ["f_h", "f_i"])
+                    .groupBy(F.col("s_h").alias("height"), F.col("s_i").alias("tx_index"), F.col("s_w").alias("win"))
                     .agg(F.sum(F.col("d") * F.col("w")).alias("d"))
                     .where(F.col("d") != 0))
     raise RuntimeError(f"taint did not settle within {max_rounds} rounds")

@@ -399,7 +399,8 @@ def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses seen, sending addresses, edges and vertices of the payment graph."""
     led = ledger_for(spark, folder)
     e = graph.payment_edges(led.payments, led.outputs)
-    return graph.graph_summary(led.payments, led.outputs, e)
+    paid = led.outputs.join(led.coinbase_positions, ["height", "tx_index"], "left_anti")
+    return graph.graph_summary(led.payments, paid, e)
 
 
 def first_edges(spark: SparkSession, folder: str, limit: int = 1000) -> DataFrame:

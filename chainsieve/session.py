@@ -80,6 +80,20 @@ def cut(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
     return out, values
 
 
+def keep_dealt(df: DataFrame, n_rows: int, n_partners: int, *keys: str) -> DataFrame:
+    """Cache ``df`` dealt by ``keys`` for a loop that joins it on them every round.
+
+    A join finds the cached rows in place when it deals its other side, of ``n_partners``
+    rows, into as many partitions; where that side is broadcast, fewer partitions do. Lost
+    parts are computed again from ``df``, which should be a checkpoint or stored table.
+    """
+    from pyspark import StorageLevel
+    spark = df.sparkSession
+    broadcast = n_partners <= BROADCAST_MAX_ROWS
+    parts = partitions_for(spark, n_rows) if broadcast else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -138,3 +138,20 @@ def test_flagship_writes_export_ranking_and_progress(spark, tmp_path):
     progress = spark.read.json(f"{out}/progress").collect()
     assert sorted(r["round"] for r in progress) == list(range(1, top[0].rounds + 1))
     assert max(progress, key=lambda r: r["round"]).unchanged == len(vertices)
+
+
+def test_cut_count_and_witness_transaction_are_reported(spark):
+    # Made-up file: a whole block, a block whose transaction carries the witness marker, a bare header.
+    files = spark.read.parquet(os.path.join(data_dir("sf0.01"), "block_files.parquet"))
+    one = blockfiles.read_blocks(files).orderBy("path", "offset").first()
+    content = bytes(files.where(files.path == one.path).first().content)
+    good = content[one.offset - 8:one.offset + one["size"]]
+    frame = lambda payload: good[:4] + len(payload).to_bytes(4, "little") + payload
+    witness = frame(good[8:88] + b"\x01" + (2).to_bytes(4, "little") + b"\x00\x01" + bytes(60))
+    made = spark.createDataFrame([("made.dat", bytearray(good + witness + frame(good[8:88])))], "path string, content binary")
+    assert [r.n_tx for r in blockfiles.read_blocks(made).orderBy("offset").collect()] == [one.n_tx, 1]
+    report = blockfiles.file_report(made).first()
+    assert (report.frames, report.stop_reason, report.stop_offset) == (2, "short_frame", len(good) + len(witness))
+    txs = blockfiles.decode_transactions(made).collect()
+    assert [r.error is None for r in txs] == [True] * one.n_tx + [False]
+    assert txs[-1].error.startswith("witness")
