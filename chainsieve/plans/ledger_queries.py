@@ -527,11 +527,11 @@ def hub_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_daily_active_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct active addresses per UTC day (HyperLogLog++, 1% target error)."""
+    """Approximate distinct active addresses per UTC day (HyperLogLog sketch of 2**14 registers)."""
     led = ledger_for(spark, folder)
     m = movements_of(led).withColumn("day", utc_day("block_time"))
     days = led.blocks.where("is_main").select(utc_day("block_time").alias("day")).distinct()
-    est = m.groupBy("day").agg(F.approx_count_distinct("address", 0.01).alias("approx_active"))
+    est = m.groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("address", 14)).alias("approx_active"))
     return (days.join(est, "day", "left")
             .select("day", F.coalesce("approx_active", F.lit(0).cast("bigint")).alias("approx_active")))
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 def write_statement_csv(frame: DataFrame, path: str) -> None:
     """Write a statement as one CSV file with a header line, rows in chain order.
 
-    The rows are sorted in parallel (range partitioning); only the final write runs as one
-    task, because the export is one file by definition.
+    The export is one file by definition, so one task sorts (spilling where needed) and writes
+    it; everything before runs in parallel.
     """
     order = ["height", "tx_index", "side", "io_index"]
     cols = ["Time", "Address", "TXId", "TXAmount", "NewBalance"]
-    (frame.orderBy(*order).select(*cols).coalesce(1)
+    (frame.repartition(1).sortWithinPartitions(*order).select(*cols)
      .write.mode("error").option("header", True).csv(path))
 
 
