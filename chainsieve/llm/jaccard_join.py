@@ -77,58 +77,68 @@ def _common_first(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _postings(docs: DataFrame, common: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(token, node)``: what each set shows when common tokens come last."""
-    top = common.orderBy(F.desc("n"), "token").limit(COMMON_TOKENS).toPandas().sort_values("token")
-    order = np.argsort(top.token.to_numpy(np.int64).view(np.uint64))
-    known = docs.sparkSession.sparkContext.broadcast(
-        (top.token.to_numpy(np.int64).view(np.uint64)[order], top.n.to_numpy(np.int64)[order]))
+    """``(token, node, end)``: what each set shows when common tokens come last.
+
+    ``end`` is the place of the last shown token in the order that all sets share.
+    """
+    top = common.orderBy(F.desc("n"), "token").limit(COMMON_TOKENS).toPandas().token.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(top)
+    known = docs.sparkSession.sparkContext.broadcast((top[order], len(top) - order))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, counts = known.value
+        tokens, places = known.value
         seen: set[int] = set()  # copies in one task show their tokens once
         for _, sets, nodes in _sets(batches, size):
-            shown, owners = [], []
+            shown, owners, ends = [], [], []
             for tokens_of_set, node in zip(sets, nodes.tolist()):
                 if not len(tokens_of_set) or node in seen:
                     continue
                 seen.add(node)
-                weight = np.zeros(len(tokens_of_set), np.int64)
+                place = np.zeros(len(tokens_of_set), np.int64)
                 if len(tokens):
                     at = np.minimum(np.searchsorted(tokens, tokens_of_set), len(tokens) - 1)
-                    weight = np.where(tokens[at] == tokens_of_set, counts[at], 0)
-                keep = np.argsort(weight, kind="stable")[:prefix_length(len(tokens_of_set), percent)]
+                    place = np.where(tokens[at] == tokens_of_set, places[at], 0)
+                keep = np.argsort(place, kind="stable")[:prefix_length(len(tokens_of_set), percent)]
+                # Tokens that are not common come first, by hash.
+                end = int(place[keep[-1]]) or int(tokens_of_set[keep[-1]] >> np.uint64(1)) - 2 ** 63
                 shown.append(tokens_of_set[keep])
                 owners.append(np.full(len(keep), node))
+                ends.append(np.full(len(keep), end))
             if shown:
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(shown).view(np.int64)), pa.array(np.concatenate(owners))], ["token", "node"])
+                    pa.array(np.concatenate(shown).view(np.int64)), pa.array(np.concatenate(owners)),
+                    pa.array(np.concatenate(ends))], ["token", "node", "end"])
 
-    return docs.mapInArrow(scan, "token long, node long")
+    return docs.mapInArrow(scan, "token long, node long, end long")
 
 
 def _candidate_groups(postings: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """``(hub, node, centre)``: two similar sets have a hub in common.
 
-    The hub of a token is the smallest node showing it. A token that one set shows and no
-    other does is in no overlap; what is left of a set bounds its overlaps, and with them the
-    size of the largest partner it can be similar to, its ``reach``. Sets without a possible
-    partner at their hub leave. The centre is the member of a hub with the most reach left.
+    The hub of a token is the smallest node showing it. Of two sets, the one whose shown
+    tokens end first has no shown token that the other holds without showing it. So what it
+    shows alone is not in their overlap, and the rest of it bounds the size of a similar
+    partner: its ``reach``. The reach says nothing about partners that end before it. Sets
+    without a possible partner at their hub leave. The centre is the member of a hub with
+    the most reach left.
     """
     shared = materialize(postings.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
                          .where("hub != last").select("token", "hub"), "shared-tokens")
-    members = materialize(postings.join(shared, "token").groupBy("hub", "node").agg(F.countDistinct("token").alias("n")),
+    members = materialize(postings.join(shared, "token").groupBy("hub", "node").agg(
+        F.countDistinct("token").alias("n"), F.first("end").alias("end")),
                           "hub-members")
-    met = members.groupBy("node").agg(F.sum("n").alias("n_met")).join(nodes, "node")
+    met = members.groupBy("node").agg(F.sum("n").alias("n_met"), F.first("end").alias("end")).join(nodes, "node")
     shows = F.expr(f"n_shingles - ({percent} * n_shingles + 99) div 100 + 1")
     left = F.col("n_shingles") - shows + F.least("n_met", shows)
     reach = F.floor(left * (100 + percent) / percent) - F.col("n_shingles")
     rated = materialize(members.select("hub", "node").join(
-        met.select("node", F.col("n_shingles").alias("size"), reach.alias("reach")), "node"), "rated-members")
+        met.select("node", F.col("n_shingles").alias("size"), reach.alias("reach"), "end"), "node"), "rated-members")
     a, b = rated.alias("a"), rated.alias("b")
     possible = ((F.col("a.hub") == F.col("b.hub")) & (F.col("a.node") != F.col("b.node"))
-                & (F.col("b.size") <= F.col("a.reach")) & (F.col("a.size") <= F.col("b.reach"))
+                & (((F.col("a.end") <= F.col("b.end")) & (F.col("b.size") <= F.col("a.reach")))
+                   | ((F.col("b.end") <= F.col("a.end")) & (F.col("a.size") <= F.col("b.reach"))))
                 & (100 * F.col("b.size") >= percent * F.col("a.size")) & (100 * F.col("a.size") >= percent * F.col("b.size")))
-    paired = materialize(a.join(b, possible, "left_semi"), "paired-members")
+    paired = materialize(a.join(b, possible, "left_semi").drop("end"), "paired-members")
     # Near copies meet at several hubs. Each hub joins the smallest one that its members
     # know, so that fewer copies of their sets are sent.
     merged = paired

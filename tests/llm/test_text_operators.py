@@ -84,6 +84,19 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     assert [(r.n_shingles, r.component_id) for r in got] == brute_groups(texts)
 
 
+def test_near_duplicates_with_added_and_cut_text_equal_all_pairs(spark):
+    draw, texts = random.Random(23), []
+    for group in range(60):
+        words = [f"w{draw.randrange(10 ** 6)}" for _ in range(draw.randrange(40, 160))]
+        texts += [" ".join(words)] * (4 if group % 2 else 1)  # copies make the shared text common
+        for _ in range(draw.randrange(1, 3)):
+            change = round(len(words) * draw.uniform(0.1, 0.3))
+            more = [f"x{draw.randrange(10 ** 6)}" for _ in range(change)]
+            texts.append(" ".join(draw.choice([words + more, more + words, words[change:], words[:-change]])))
+    got = jaccard_join.near_duplicate_groups(table(spark, texts)).orderBy("id").collect()
+    assert [(r.n_shingles, r.component_id) for r in got] == brute_groups(texts)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert jaccard_join.near_duplicate_groups(table(spark, [])).count() == 0
     kept = jaccard_join.drop_near_duplicates(table(spark, ["a b c", "A b c", "d"]))
