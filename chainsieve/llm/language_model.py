@@ -25,12 +25,15 @@ from chainsieve.session import ensure_package, materialize
 HELD_OUT_PART = 10
 PRIOR = 0.1
 CLASSES = 64
-FREQUENT_SYMBOLS = 64
+# Words with symbols of their own: at least so many, and more as the square root of the number
+# of tokens grows, so that a larger corpus trains a larger model.
+FREQUENT_SYMBOLS = 192
+ROOT_PER_SYMBOL = 16
 CONTEXT = 3
 WIDTH = 16
-NOISE = 16
+NOISE = 64
 TRAIN_BATCH = 2048
-SCORE_BATCH = 16_384
+SCORES_AT_ONCE = 4_194_304
 RATE = 0.1
 # Words whose counts travel to every task; the counts of all others are joined.
 KNOWN_WORDS = 262_144
@@ -80,7 +83,8 @@ def symbols_of(counts: DataFrame) -> Symbols:
     top = counts.orderBy(F.desc("n"), "key").limit(KNOWN_WORDS).toPandas()
     totals = counts.groupBy(F.col("key").bitwiseAND(CLASSES - 1).alias("c")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).toPandas()
     keys, n = top.key.to_numpy(np.int64), top.n.to_numpy(np.int64)
-    own = np.flatnonzero(keys != END)[:FREQUENT_SYMBOLS - 1]
+    frequent = max(FREQUENT_SYMBOLS, int(totals.n.sum() ** 0.5) // ROOT_PER_SYMBOL)
+    own = np.flatnonzero(keys != END)[:frequent - 1]
     own = np.append(np.flatnonzero(keys == END), own)
     numbers = keys & (CLASSES - 1)
     total, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
@@ -88,7 +92,7 @@ def symbols_of(counts: DataFrame) -> Symbols:
     np.subtract.at(total, numbers[own], n[own])
     np.subtract.at(distinct, numbers[own], 1)
     numbers[own] = CLASSES + np.arange(len(own))
-    shares = np.concatenate([total, n[own], np.zeros(FREQUENT_SYMBOLS - len(own))]) + 1
+    shares = np.concatenate([total, n[own], np.zeros(frequent - len(own))]) + 1
     order = np.argsort(keys)
     if not len(keys):  # nothing to train on: every word is unknown
         keys, n, numbers, order = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64)
@@ -122,8 +126,9 @@ class LogBilinear:
     def log10_probabilities(self, symbols: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Normalised over all symbols, batch by batch."""
         out = np.empty(len(symbols))
-        for low in range(0, len(symbols), SCORE_BATCH):
-            part = slice(low, low + SCORE_BATCH)
+        rows = max(1, SCORES_AT_ONCE // self.size)
+        for low in range(0, len(symbols), rows):
+            part = slice(low, low + rows)
             scores = self.hidden(before[:, part]) @ self.symbol.T + self.bias
             own = scores[np.arange(len(scores)), symbols[part]]
             out[part] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
@@ -155,7 +160,7 @@ class LogBilinear:
 
 def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add each row of ``values`` to the named row of ``total``."""
-    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    order = np.argsort(rows.astype(np.min_scalar_type(len(total))), kind="stable")
     names = rows[order]
     first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
     total[names[first]] += np.add.reduceat(values[order], first, axis=0)

@@ -157,6 +157,12 @@ def test_tagger_finds_numbers_written_loosely(spark):
     assert [r.spans for r in got[640:]] == [[], []]
 
 
+def test_language_model_grows_with_the_corpus(spark):
+    own = lambda n: (language_model.symbols_of(spark.range(3000).selectExpr("id * 64 as key", f"{n} as n")).numbers
+                     >= language_model.CLASSES).sum()
+    assert 192 - 1 <= own(10) < own(100_000) < own(400_000)
+
+
 def test_language_model_beats_word_frequencies(spark):
     draw, texts = random.Random(6), []
     for i in range(600):
