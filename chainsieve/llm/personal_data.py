@@ -4,8 +4,8 @@ E-mail addresses, IP addresses, card and phone numbers in their usual form are f
 Those spans also train a character model, a bidirectional LSTM with a conditional random
 field over its tags, on copies in which the spans are written in looser forms as well. The
 model reads overlapping windows; every character takes its tag from the window in whose
-middle it lies, and the tags of the whole text are joined to spans. All kinds hold a digit or
-an at sign, so windows far from both need not be read.
+middle it lies, and the tags of the whole text are joined to spans. All kinds hold a digit, an
+at sign or ``(at)``, so reading starts there and goes on for as long as a span does.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from chainsieve.session import ensure_package
 
 KINDS = ("email", "ip", "card", "phone")
 HALF = 32                   # windows are twice as long and start this far apart
-MARGIN = 24                 # characters around a digit or at sign that must be read
+MARGIN = 24                 # characters around a hint that must be read
 # Labelled windows that the model is trained on, those with the smallest hashes.
 TRAINING_WINDOWS = 1500
 EPOCHS, BATCH, RATE = 10, 64, 0.02
@@ -33,7 +33,10 @@ _HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_HINT = re.compile(r"[0-9@]")
+_SIGN = re.compile(r"[0-9@]")
+_WRITTEN_AT = re.compile(r"\(at\)")
+# Every plausible span holds one of these.
+_HINT = re.compile(r"[0-9@]|\(at\)")
 _NAME_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -216,7 +219,7 @@ def labelled_windows(text: str) -> Iterator[tuple[str, str]]:
         # A neighbour inside the window would be labelled as outside.
         if not any(a < end + 2 * HALF and b > start - HALF and (a, b) != (start, end) for a, b, _ in spans):
             yield whole.ljust(2 * HALF), tags[:2 * HALF].ljust(2 * HALF, "0")
-    hint = _HINT.search(text)
+    hint = _SIGN.search(text)
     if hint and not spans:
         start = max(0, hint.start() - HALF)
         yield text[start:start + 2 * HALF].ljust(2 * HALF), "0" * 2 * HALF
@@ -226,7 +229,7 @@ def trained_tagger(docs: DataFrame) -> Tagger | None:
     """A tagger fitted to ``TRAINING_WINDOWS`` windows of the column ``text``, if there are any."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [w for t in batch.column(0).to_pylist() if t and _HINT.search(t) for w in labelled_windows(t)]
+            found = [w for t in batch.column(0).to_pylist() if t and _SIGN.search(t) for w in labelled_windows(t)]
             yield pa.RecordBatch.from_arrays([pa.array([w[k] for w in found], pa.string()) for k in (0, 1)], ["window", "tags"])
 
     rows = (docs.select("text").mapInArrow(collect, "window string, tags string")
@@ -241,25 +244,32 @@ def trained_tagger(docs: DataFrame) -> Tagger | None:
 def model_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, int]]]:
     """``(start, end, kind)`` of what the tagger finds in each text."""
     codes, windows = [codes_of(t) for t in texts], []
-    for k, c in enumerate(codes):
-        hints = np.flatnonzero((c == 48) | (c == 64))
+    for text, c in zip(texts, codes):
+        written = np.array([m.start() for m in _WRITTEN_AT.finditer(text)], np.int64)
+        hints = np.concatenate([np.flatnonzero((c == 48) | (c == 64)), written])
         near = np.unique(np.concatenate([(hints + d) // HALF for d in (-MARGIN, 0, MARGIN)]))
         windows.append(np.unique(np.concatenate([near - 1, near])))
     tags = [np.zeros(len(c) + 1, np.int64) for c in codes]
     owner = np.repeat(np.arange(len(texts)), [len(w) for w in windows])
-    number = np.concatenate([np.zeros(0, np.int64), *windows])
-    for low in range(0, len(owner), READ_AT_ONCE):
-        some = slice(low, low + READ_AT_ONCE)
-        cut = np.full((len(owner[some]), 2 * HALF), 32, np.int64)
-        for row, (k, w) in enumerate(zip(owner[some], number[some])):
+    wanted = list(zip(owner.tolist(), np.concatenate([np.zeros(0, np.int64), *windows]).tolist()))
+    known = set(wanted)
+    while wanted:
+        some, wanted = wanted[:READ_AT_ONCE], wanted[READ_AT_ONCE:]
+        cut = np.full((len(some), 2 * HALF), 32, np.int64)
+        for row, (k, w) in enumerate(some):
             a = max(0, w * HALF)
             part = codes[k][a:max(0, (w + 2) * HALF)]
             cut[row, a - w * HALF:a - w * HALF + len(part)] = part
         middle = tagger.decode(cut)[:, HALF // 2:HALF // 2 + HALF]
-        for found, k, w in zip(middle, owner[some], number[some]):
+        for found, (k, w) in zip(middle, some):
             a = w * HALF + HALF // 2
             part = tags[k][max(a, 0):max(a + HALF, 0)]
             part[:] = found[max(-a, 0):][:len(part)]
+            # A span that reaches the edge goes on in the next window.
+            for tag, beside in ((found[0], w - 1), (found[-1], w + 1)):
+                if tag and -1 <= beside <= len(codes[k]) // HALF and (k, beside) not in known:
+                    known.add((k, beside))
+                    wanted.append((k, beside))
     out = []
     for text, own in zip(texts, tags):
         own[-1] = 0

@@ -157,6 +157,17 @@ def test_tagger_finds_numbers_written_loosely(spark):
     assert [r.spans for r in got[640:]] == [[], []]
 
 
+def test_tagger_finds_addresses_without_digit_or_at_sign(spark):
+    # Names and addresses made up for this test.
+    draw = random.Random(9)
+    name = lambda: "".join(draw.choices("abcdefghijklmnoprstuvw", k=draw.randint(4, 8)))
+    filler = lambda: " ".join(draw.choices(["some", "words", "about", "nothing", "page", "line"], k=draw.randint(12, 20)))
+    texts = [f"{filler()} {name()}.{name()}@{name()}.example.org {filler()}" for _ in range(600)]
+    loose = [f"{name()}.{name()}(at){name()}.example.org" for _ in range(40)]
+    got = personal_data.personal_data(table(spark, texts + [f"{filler()} {a} {filler()}" for a in loose])).orderBy("id").collect()
+    assert sum(any(s.kind == "email" and not s.by_rule for s in r.spans) for r in got[600:]) >= 30
+
+
 def test_language_model_grows_with_the_corpus(spark):
     own = lambda n: (language_model.symbols_of(spark.range(3000).selectExpr("id * 64 as key", f"{n} as n")).numbers
                      >= language_model.CLASSES).sum()
