@@ -1,5 +1,5 @@
 """Operators that prepare text for training language models.
 
-Each module holds one operator over a table of documents or conversations; the modules
-``queries`` and ``reference_sql`` apply them to the tables of a folder.
+Each module holds one operator over a table of documents, conversations or vectors; the
+module ``queries`` applies them to the tables of a folder.
 """

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsieve.llm import byte_bpe, chat, exact_dedup, jaccard_join, language_model, mixture, personal_data, quality, sharding, substring_dedup
+from chainsieve.llm import (byte_bpe, chat, collocations, exact_dedup, jaccard_join, language_model, mixture,
+                            personal_data, quality, sharding, substring_dedup, top_k)
 from chainsieve.session import ensure_package
 
 
@@ -110,3 +111,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document earlier documents already hold, and a digest of the rest."""
     return substring_dedup.without_repeats(table(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best partners by inner product of every vector whose id is divisible by 20."""
+    return top_k.top_products(table(spark, folder, "embeddings"), lambda vec_id: vec_id % 20 == 0)
