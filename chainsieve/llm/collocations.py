@@ -32,7 +32,7 @@ from chainsieve.session import ensure_package, materialize
 MIN_COUNT = 30
 MAX_WORDS = 4
 # Texts counted at once, in bytes; the arrays made on the way take some 60 times as much.
-CHUNK_BYTES = 6_000_000
+CHUNK_BYTES = 4_000_000
 # Counters that a summary starts with. It grows when its partition needs more.
 COUNTERS = 1 << 20
 # Surviving hashes sent to all tasks at once. More of them take more passes over the texts.
@@ -57,19 +57,19 @@ class Runs:
         piece = np.searchsorted(breaks, self.starts, "right")
         words = word_hashes(self.data, self.starts, self.lengths)
         run = mix(words ^ languages[self.text])
-        hashes, begins, sizes = [run], [np.arange(len(words))], [len(words)]
+        hashes, begins, sizes = [run], [np.arange(len(words), dtype=np.int32)], [len(words)]
         for more in range(1, max_words):
             run = mix(run[:-1] * _STEP + words[more:])
             begin = np.flatnonzero(piece[:-more] == piece[more:])
             hashes.append(run[begin])
-            begins.append(begin)
+            begins.append(begin.astype(np.int32))
             sizes.append(len(begin))
         self.hashes, self.begins = np.concatenate(hashes), np.concatenate(begins)
-        self.words = np.repeat(np.arange(1, max_words + 1), sizes)
+        self.words = np.repeat(np.arange(1, max_words + 1, dtype=np.int8), sizes)
 
     def phrases(self, chosen: np.ndarray) -> pa.Array:
         """The words of the chosen runs, joined by single spaces."""
-        sizes = self.words[chosen]
+        sizes = self.words[chosen].astype(np.int64)
         words = ranges(self.begins[chosen], sizes)
         # Each word takes the byte after it along, which becomes the space between words.
         lengths = self.lengths[words] + 1
@@ -138,8 +138,9 @@ class Summary:
 def _surviving_hashes(texts: DataFrame, min_count: int, max_words: int, chunk_bytes: int, counters: int) -> DataFrame:
     """``(key)``: leading bits of the hashes of all runs that may be frequent, and of few others."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Several parts per partition, so that partitions are about even.
-    part_bits = max(8, math.ceil(math.log2(partitions)) + 2)
+    # Several parts per partition, so that partitions are about even, and small enough parts
+    # for the thousands of rows that a task is handed at once.
+    part_bits = max(12, math.ceil(math.log2(partitions)) + 2)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs in _runs(batches, max_words, chunk_bytes):
