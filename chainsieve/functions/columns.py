@@ -119,9 +119,13 @@ def base58(addr: Column, version: int = 0) -> Column:
     return _enc(addr)
 
 
-@pandas_udf(BinaryType())
-def base58_address_udf(lines: pd.Series) -> pd.Series:
-    return lines.map(lambda s: None if s is None else codec.base58_address(s, 0))
+def base58_address(lines: Column, version: int = 0) -> Column:
+    """The 20 address bytes of Base58Check text with the given version byte; else NULL."""
+    @pandas_udf(BinaryType())
+    def _dec(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda s: None if s is None else codec.base58_address(s, version))
+
+    return _dec(lines)
 
 
 @pandas_udf(BinaryType())

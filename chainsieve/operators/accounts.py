@@ -172,3 +172,20 @@ def activity_span(movements: DataFrame) -> DataFrame:
         F.countDistinct("height", "tx_index").alias("n_txs"),
         F.sum(F.when(F.col("delta") > 0, F.col("delta")).otherwise(0)).alias("received"),
         (-F.sum(F.when(F.col("delta") < 0, F.col("delta")).otherwise(0))).alias("spent"))
+
+
+def list_holdings(movements: DataFrame, members: DataFrame, version: int = 0, unit: int = 100_000_000) -> DataFrame:
+    """Balance and activity of every listed address that ever moved value, per list.
+
+    ``members`` holds distinct ``(list_id, address)`` pairs. Addresses are printed with the
+    coin's ``version`` byte and balances in coins of ``unit`` base units. An address whose
+    balance is zero stays; one without movements gives no row.
+    """
+    held = address_balances(restrict(movements, members))
+    printed = held.withColumn("base58", base58(F.col("address"), version))
+    # Eight decimals hold every unit of a coin exactly.
+    coin_balance = (F.col("balance").cast("decimal(20,0)") * F.lit(100_000_000 // unit).cast("decimal(9,0)"))
+    return members.join(printed, "address").select(
+        "list_id", "address", "base58",
+        (coin_balance.cast("decimal(28,0)") * F.lit("0.00000001").cast("decimal(9,8)")).cast("decimal(28,8)").alias("balance"),
+        "n_in", "n_out", "last_in_time", "last_out_time")

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve.functions.columns import base58, hexs, type_label, utc_day
-from chainsieve.operators import accounts, graph, reports
+from chainsieve.operators import accounts, entities, graph, reports, supply
 from chainsieve.operators import taint as taint_ops
+from chainsieve.operators.distance import distances
 from chainsieve.operators.ledger import Ledger, ledger_for
 from chainsieve.session import ensure_package
 from chainsieve.sources import lists
+from chainsieve.sources.blockfiles import coin_profile
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -165,6 +167,17 @@ def statement_totals(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.statement_totals(movements_of(ledger_for(spark, folder)), members, ids)
 
 
+def list_holdings(spark: SparkSession, folder: str, lines: DataFrame | None = None, coin: str = "bitcoin") -> DataFrame:
+    """Holdings of all addresses in users' lists (default: the stored lists), read and printed
+    in the address form and unit of ``coin``."""
+    profile = coin_profile(coin)
+    lines = _table(spark, folder, "address_lists") if lines is None else lines
+    members = lists.list_members(lines, version=profile.address_version)
+    h = accounts.list_holdings(movements_of(ledger_for(spark, folder)), members, profile.address_version, profile.unit)
+    return h.select(F.lit(profile.name).alias("coin"), "list_id", hexs("address").alias("address"), "base58", "balance",
+                    "n_in", "n_out", "last_in_time", "last_out_time")
+
+
 def address_transactions(spark: SparkSession, folder: str, list_id: str | None = None) -> DataFrame:
     """Per tx touching a list's set: received, sent, net, balance after, addresses moved."""
     members, _ = _list_members(spark, folder, list_id)
@@ -274,6 +287,25 @@ def tx_fees(spark: SparkSession, folder: str) -> DataFrame:
                     "size", "fee_per_byte")
 
 
+def transaction_io(spark: SparkSession, folder: str) -> DataFrame:
+    """Every input and output of the txs named by any txid list, with both scripts of each spend."""
+    ids = lists.read_txid_list(_table(spark, folder, "txid_lists"))
+    t = supply.transaction_io(ledger_for(spark, folder), ids)
+    return t.select(*[hexs(c).alias(c) if c in ("txid", "address", "script", "prev_txid", "spent_script") else c
+                      for c in ("txid", "height", "tx_index", "side", "io_index", "value", "script_type", "address",
+                                "script", "prev_txid", "prev_vout", "spent_script")])
+
+
+def supply_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Coin supply after every main-chain block against what the subsidy schedule allows."""
+    return supply.supply_audit(ledger_for(spark, folder))
+
+
+def mining_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Income and share of every rewarded address per month, best earners first."""
+    return supply.mining_income(ledger_for(spark, folder)).withColumn("address", hexs("address"))
+
+
 def fee_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per main-chain block: claimed reward beyond the subsidy against the fees paid."""
     return reports.fee_reconciliation(ledger_for(spark, folder))
@@ -439,6 +471,31 @@ def address_closure(spark: SparkSession, folder: str) -> DataFrame:
     return c.select("list_id", hexs("seed").alias("seed"), hexs("address").alias("address"), "cluster_size")
 
 
+def payment_distance(spark: SparkSession, folder: str, list_id: str | None = None) -> DataFrame:
+    """Fewest payments from an address list to every address that its money can have reached
+    (default: the smallest list_id), and the smallest listed address that near."""
+    led = ledger_for(spark, folder)
+    seeds, _ = _list_members(spark, folder, list_id)
+    d = distances(graph.payment_edges(led.payments, led.outputs), seeds)
+    return d.select(hexs("address").alias("address"), "hops", hexs("seed").alias("seed"))
+
+
+def entity_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Value moved between owners, each co-spending cluster counting as one; change left out."""
+    led = ledger_for(spark, folder)
+    p = entities.entity_payments(entities.payments(led, _clusters(led)))
+    return p.withColumn("payer", hexs("payer")).withColumn("payee", hexs("payee"))
+
+
+def named_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments between the parties that users' address labels name, per month."""
+    led = ledger_for(spark, folder)
+    lines = _table(spark, folder, "address_lists")
+    listed = lists.read_address_list(lines, keep=["label"]).where("ok").select("address", "label")
+    names = entities.entity_names(_clusters(led), listed)
+    return entities.named_flows(entities.payments(led, _clusters(led)), names)
+
+
 def cluster_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Total balance per co-spend cluster, ranked by balance."""
     from chainsieve.operators.windows import rank_all
@@ -547,18 +604,18 @@ def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value_q").cast("bigint").alias("value_q"), "n_outputs")
 
 
-def approx_top_receivers(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """Addresses receiving the most outputs.
+def approx_top_receivers(spark: SparkSession, folder: str, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """Addresses receiving the most outputs, found in one pass with bounded memory.
 
-    Credits are counted with a partially aggregated group-by, which is exact and bounded
-    per task by the number of distinct addresses it sees; the top ``k`` is a top-k plan.
+    Tasks keep a frequent-items sketch of at most ``tracked`` addresses each, and sketches are
+    merged. An estimate is never below the true count, and with 10,000 tracked addresses it is
+    above it by less than a thousandth of all credits.
     """
-    from pyspark.sql.window import Window
-    m = movements_of(ledger_for(spark, folder)).where(F.col("side") == 1)
-    counts = m.groupBy("address").agg(F.count(F.lit(1)).alias("est"))
-    top = counts.orderBy(F.col("est").desc(), F.col("address").asc()).limit(k)
-    w = Window.orderBy(F.col("est").desc(), F.col("address").asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), hexs("address").alias("address"), "est")
+    credits = movements_of(ledger_for(spark, folder)).where("side = 1").select(hexs("address").alias("address"))
+    top = credits.agg(F.expr(f"approx_top_k(address, {int(k)}, {int(tracked)})").alias("found"))
+    order = F.array_sort(F.transform("found", lambda f: F.struct(-f["count"], f["item"].alias("address"))))
+    return top.select(F.posexplode(order)).select(
+        (F.col("pos") + 1).alias("rank"), "col.address", (-F.col("col.col1")).alias("est"))
 
 
 def write_statement_csv(spark: SparkSession, folder: str, out_dir: str | None = None,
