@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,10 @@ FEW_HOLDERS = 32
 HUB_MERGES = 1
 # Sets of centres that may be broadcast, which large groups only have.
 MAX_CENTRES = 200
+# Bits of the table that tells tasks which tokens others show as well: 16 MB for any corpus.
+HINT_BITS = 1 << 27
+# Bytes of each token that sets carry to the task that compares them.
+TOKEN_BYTES = 6
 
 
 def prefix_length(n: int, percent: int = MIN_PERCENT) -> int:
@@ -76,14 +81,20 @@ def _common_first(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
             found.where("not is_doc").groupBy("token").agg(F.sum("n").alias("n")))
 
 
-def _postings(docs: DataFrame, common: DataFrame, size: int, percent: int) -> DataFrame:
+def _common_places(common: DataFrame) -> Broadcast:
+    """The most common tokens in order, and the place of each among all tokens."""
+    top = common.orderBy(F.desc("n"), "token").limit(COMMON_TOKENS).toPandas().token.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(top)
+    return common.sparkSession.sparkContext.broadcast((top[order], len(top) - order))
+
+
+def _postings(docs: DataFrame, known: Broadcast, size: int, percent: int, hint: np.ndarray | None = None) -> DataFrame:
     """``(token, node, end)``: what each set shows when common tokens come last.
 
-    ``end`` is the place of the last shown token in the order that all sets share.
+    ``end`` is the place of the last shown token in the order that all sets share. With a
+    ``hint`` most tokens that no other set shows are left out.
     """
-    top = common.orderBy(F.desc("n"), "token").limit(COMMON_TOKENS).toPandas().token.to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(top)
-    known = docs.sparkSession.sparkContext.broadcast((top[order], len(top) - order))
+    hints = docs.sparkSession.sparkContext.broadcast(hint)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, places = known.value
@@ -101,6 +112,9 @@ def _postings(docs: DataFrame, common: DataFrame, size: int, percent: int) -> Da
                 keep = np.argsort(place, kind="stable")[:prefix_length(len(tokens_of_set), percent)]
                 # Tokens that are not common come first, by hash.
                 end = int(place[keep[-1]]) or int(tokens_of_set[keep[-1]] >> np.uint64(1)) - 2 ** 63
+                if hints.value is not None:
+                    spot = tokens_of_set[keep] & np.uint64(HINT_BITS - 1)
+                    keep = keep[hints.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1 == 1]
                 shown.append(tokens_of_set[keep])
                 owners.append(np.full(len(keep), node))
                 ends.append(np.full(len(keep), end))
@@ -112,7 +126,18 @@ def _postings(docs: DataFrame, common: DataFrame, size: int, percent: int) -> Da
     return docs.mapInArrow(scan, "token long, node long, end long")
 
 
-def _candidate_groups(postings: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _hint(shared: DataFrame) -> np.ndarray:
+    """A bit for each of ``HINT_BITS`` remainders of the shared tokens."""
+    spot = F.col("token").bitwiseAND(F.lit(HINT_BITS - 1)) + 1  # bitmap functions count from 1
+    parts = (shared.groupBy(F.bitmap_bucket_number(spot).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits")).toPandas())
+    table = np.zeros(HINT_BITS // 8, np.uint8)
+    for part, bits in zip(parts.part, parts.bits):
+        table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return table
+
+
+def _candidate_groups(rows: DataFrame, common: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """``(hub, node, centre)``: two similar sets have a hub in common.
 
     The hub of a token is the smallest node showing it. Of two sets, the one whose shown
@@ -122,8 +147,10 @@ def _candidate_groups(postings: DataFrame, nodes: DataFrame, percent: int) -> Da
     without a possible partner at their hub leave. The centre is the member of a hub with
     the most reach left.
     """
-    shared = materialize(postings.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+    known = _common_places(common)
+    shared = materialize(_postings(rows, known, size, percent).groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
                          .where("hub != last").select("token", "hub"), "shared-tokens")
+    postings = _postings(rows, known, size, percent, _hint(shared))
     members = materialize(postings.join(shared, "token").groupBy("hub", "node").agg(
         F.countDistinct("token").alias("n"), F.first("end").alias("end")),
                           "hub-members")
@@ -219,19 +246,46 @@ def _spanning(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
     return kept
 
 
-def _verified_links(groups: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar sets of every candidate group.
+def _packed(tokens: np.ndarray) -> bytes:
+    """The last bytes of each token, in ascending order of what is left."""
+    short = np.sort(tokens & np.uint64(2 ** (8 * TOKEN_BYTES) - 1))
+    return short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    tokens = np.zeros((len(data) // TOKEN_BYTES, 8), np.uint8)
+    tokens[:, :TOKEN_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, TOKEN_BYTES)
+    return tokens.view("<u8").ravel()
 
-    Groups of up to ``BLOCK`` sets are compared at once. In a larger group all sets are first
-    compared with its centre; only those that it does not link are compared with all others,
-    block by block.
+
+def _compared(tasks: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar sets of each task."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes = rows.node.to_numpy()
+        a, b = similar_pairs([_unpacked(t) for t in rows.tokens], rows.asks.to_numpy(bool), percent)
+        return pd.DataFrame(_spanning(nodes[a], nodes[b]), columns=["a", "b"], dtype=np.int64)
+
+    return tasks.groupBy(*keys).applyInPandas(compare, "a long, b long")
+
+
+def _large_group_links(large: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar sets of groups with more than ``BLOCK`` of them.
+
+    All sets are first compared with the centre of their group; only those that it does not
+    link are compared with all others, block by block.
     """
-    large = groups.where(f"members > {BLOCK}")
     centres = large.where("node = centre").select("hub", F.col("tokens").alias("centre_tokens")).dropDuplicates(["hub"])
-    both = F.size(F.array_intersect("tokens", "centre_tokens"))
-    near = 100 * both >= percent * (F.size("tokens") + F.size("centre_tokens") - both)
-    star = materialize(large.join(maybe_broadcast(centres, centres.count(), MAX_CENTRES), "hub")
-                       .select("hub", "node", "centre", "members", near.alias("linked")), "centre-links")
+    centres = maybe_broadcast(centres, centres.count(), MAX_CENTRES)
+
+    @F.pandas_udf("boolean")
+    def near(tokens: pd.Series, others: pd.Series) -> pd.Series:
+        def similar(a: bytes, b: bytes) -> bool:
+            both = len(np.intersect1d(_unpacked(a), _unpacked(b), assume_unique=True))
+            return 100 * both >= percent * ((len(a) + len(b)) // TOKEN_BYTES - both)
+        return pd.Series([similar(a, b) for a, b in zip(tokens, others)], dtype=bool)
+
+    star = materialize(large.join(centres, "hub").select(
+        "hub", "node", "centre", "members", near("tokens", "centre_tokens").alias("linked")), "centre-links")
     loose = star.groupBy("hub").agg(F.count_if(~F.col("linked")).alias("loose"))
     split = star.join(loose, "hub").where("loose > 0").select(
         "hub", "node", "linked", F.expr(f"(members + {BLOCK} - 1) div {BLOCK}").alias("columns"),
@@ -242,20 +296,8 @@ def _verified_links(groups: DataFrame, percent: int) -> DataFrame:
                   "hub", spread("rows").alias("i"), every("columns").alias("j"), "node", F.lit(True).alias("asks"))
               .unionByName(split.select(
                   "hub", every("rows").alias("i"), spread("columns").alias("j"), "node", F.lit(False).alias("asks"))))
-    first = F.lit(0).cast("long")
-    tasks = (groups.where(f"members <= {BLOCK}").select(
-                 "hub", first.alias("i"), first.alias("j"), "node", F.lit(True).alias("asks"), "tokens")
-             .unionByName(large.select("hub", "node", "tokens").join(
-                 maybe_broadcast(blocks, blocks.count()), ["hub", "node"])))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        tokens = [t.astype(np.int64).view(np.uint64) for t in rows.tokens]
-        nodes = rows.node.to_numpy()
-        a, b = similar_pairs(tokens, rows.asks.to_numpy(bool), percent)
-        return pd.DataFrame(_spanning(nodes[a], nodes[b]), columns=["a", "b"], dtype=np.int64)
-
-    compared = tasks.groupBy("hub", "i", "j").applyInPandas(compare, "a long, b long")
-    return compared.union(star.where("linked and node != centre").select("node", "centre"))
+    tasks = large.select("hub", "node", "tokens").join(maybe_broadcast(blocks, blocks.count()), ["hub", "node"])
+    return _compared(tasks, ["hub", "i", "j"], percent).union(star.where("linked and node != centre").select("node", "centre"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -275,24 +317,30 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     known, common = _common_first(rows, shingle_words)
     nodes = known.where("n_shingles > 0").groupBy("node").agg(
         F.max("n_shingles").alias("n_shingles"), F.min(F.struct(F.col("id").isNull(), "id")).alias("first"))
-    groups = materialize(_candidate_groups(_postings(rows, common, shingle_words, min_percent), nodes, min_percent),
-                         "candidates")
+    groups = materialize(_candidate_groups(rows, common, nodes, shingle_words, min_percent), "candidates")
     sizes = groups.groupBy("hub").agg(F.count(F.lit(1)).alias("members"))
     located = materialize(groups.join(sizes, "hub").where("members > 1").join(nodes, "node").select(
         "hub", "node", "centre", "members", F.col("first.id").alias("wanted_id")), "located-candidates")
-    n_located = located.count()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets, marks in _sets(batches, shingle_words):
-            yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+            yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array([_packed(s) for s in sets], pa.binary())],
                                              ["node", "tokens"])
 
-    # Candidates are few: while their list is short it travels to the texts.
-    wanted = maybe_broadcast(located.select("wanted_id").distinct(), n_located)
-    sets = rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi").select("id", "text").mapInArrow(
-        build, "node long, tokens array<long>")
-    filled = materialize(sets.join(maybe_broadcast(located.drop("wanted_id"), n_located), "node"), "candidate-sets")
-    linked = connected_components(_verified_links(filled, min_percent))
+    def with_sets(chosen: DataFrame) -> DataFrame:
+        # Candidates are few: while their list is short it travels to the texts.
+        n = chosen.count()
+        wanted = maybe_broadcast(chosen.select("wanted_id").distinct(), n)
+        texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi").select("id", "text")
+        return texts.mapInArrow(build, "node long, tokens binary").join(maybe_broadcast(chosen.drop("wanted_id"), n), "node")
+
+    # Sets of small groups go straight to the one task that compares them; only those of
+    # large groups are read several times, and written for that.
+    links = _compared(with_sets(located.where(f"members <= {BLOCK}")).withColumn("asks", F.lit(True)), ["hub"], min_percent)
+    large = located.where(f"members > {BLOCK}")
+    if not large.isEmpty():
+        links = links.union(_large_group_links(materialize(with_sets(large), "large-group-sets"), min_percent))
+    linked = connected_components(links)
     # Written before the join, so that a hot group can be split over several tasks.
     placed = materialize(known.join(linked, "node", "left").select(
         "id", "n_shingles", F.coalesce("component", "node").alias("root")), "placed-documents")

@@ -60,7 +60,9 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
         free = max(free, at + 1)
         at = text.find("@", free)
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        # Leading zeros go first: Python refuses to read numbers of thousands of digits.
+        parts = [p.lstrip("0") for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
             found.append((m.start(), m.end(), 1))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
