@@ -17,9 +17,10 @@ from chainsieve.llm.rows import packed, unpacked
 from chainsieve.session import materialize
 
 BUCKETS = 65_536
-# Count added to every bucket on both sides, after the corpus is scaled to the size of the
-# trusted text: a bucket too rare to be expected there says nothing either way.
-SMOOTHING = 30.0
+# Added to every bucket on both sides, after the corpus is scaled to the size of the trusted
+# text: so many times what a bucket in use holds on average. A bucket too rare to be expected
+# there says little, and repeating all rows of a table changes no verdict.
+SMOOTHING = 1.5
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 THRESHOLD = -0.1
@@ -96,9 +97,11 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     count = lambda n: F.coalesce(F.col(n), F.lit(0)).alias(n)
     table = every.select("bucket", count("target"), count("raw")).agg(
         F.sort_array(F.collect_list(F.struct("bucket", "target", "raw"))).alias("table"),
-        (F.sum("target") / F.greatest(F.sum("raw"), F.lit(1))).alias("part"))
+        (F.sum("target") / F.greatest(F.sum("raw"), F.lit(1))).alias("part"),
+        (F.greatest(F.sum("target"), F.lit(1)) * SMOOTHING
+         / F.greatest(F.count_if(F.col("raw") > 0), F.lit(1))).alias("extra"))
     return table.select(F.transform("table", lambda x: F.ln(
-        (x["target"] + SMOOTHING) / (x["raw"] * F.col("part") + SMOOTHING))).alias("ratios"))
+        (x["target"] + F.col("extra")) / (x["raw"] * F.col("part") + F.col("extra")))).alias("ratios"))
 
 
 def quality_report(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id",
@@ -107,7 +110,7 @@ def quality_report(docs: DataFrame, trusted_ids: DataFrame, threshold: float = T
     """Counts, score and verdict of every row of ``docs``.
 
     Columns: ``id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    score, kept``. A document fails the base rules with fewer than ``MIN_WORDS`` words or
+    kept, score``. A document fails the base rules with fewer than ``MIN_WORDS`` words or
     when more than ``MAX_REPEATED_PERCENT`` of its words repeat; other documents are kept
     when their score reaches ``threshold``. Null and empty texts have no words, score 0 and
     fail. Repeated rows are judged one by one. With ``keep_columns`` the row itself comes
@@ -135,7 +138,7 @@ def quality_report(docs: DataFrame, trusted_ids: DataFrame, threshold: float = T
         *(["row"] if keep_columns else []), "id", "m.n_words", (F.char_length(text) - matches(r"[\x20\x09-\x0D]")).cast("long").alias("word_chars"),
         matches(r"[#*$%&|<>]").cast("long").alias("n_symbols"),
         duplicate_lines(F.col("text")).alias("n_dup_lines"), "m.n_repeat_words", failed.alias("base_failed"),
-        "m.score", (~failed & (F.col("m.score") >= threshold)).alias("kept"))
+        (~failed & (F.col("m.score") >= threshold)).alias("kept"), "m.score")
 
 
 def keep_good_documents(docs: DataFrame, trusted_ids: DataFrame, **options) -> DataFrame:

@@ -15,7 +15,7 @@ from chainsieve.llm import byte_bpe, jaccard_join, language_model, personal_data
 from chainsieve.llm.arrays import text_slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_multi_50k.tiktoken")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -25,6 +25,8 @@ def table(spark, texts, first=0):
 
 @pytest.fixture(scope="module")
 def vocabulary():
+    if not os.path.exists(RANKS):
+        pytest.skip("needs a tokenizer folder")
     with open(RANKS) as f:
         return byte_bpe.Vocabulary.from_text(f.read())
 
@@ -125,6 +127,11 @@ def test_passages_of_earlier_documents_go(spark):
     assert substring_dedup.without_repeats(table(spark, [])).count() == 0
 
 
+def test_numbers_of_any_length_are_read():
+    text = "0" * 5000 + ".1.1.1 and " + "9" * 6000 + ".1.1.1 and 0.00.1.255"
+    assert [(s, e) for s, e, kind in personal_data.rule_spans(text) if kind == 1] == [(0, 5006), (11022, 11032)]
+
+
 def test_rule_spans_equal_plain_patterns():
     def plain(text):
         out = [(m.start(), m.end(), 0) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
