@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps, w
 columns of ``documents``; the last one returns token ids. Between stages the documents are
 written as Parquet and read again, so a lost executor never costs more than one stage.
 ``folder`` holds the ``labels`` table that names trusted documents.
+
+No stage fails on odd rows. Null, empty and short texts leave with the quality rules. Of rows
+with one text the smallest id stays, once. A null source is a source of its own, and equal
+places in the training order go by id.
 """
 
 from __future__ import annotations
@@ -37,8 +41,17 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``(doc_id, ids)``: the token ids of each document, in training order."""
-    return byte_bpe.encode_texts(docs, rank_path()).select(F.col("id").alias("doc_id"), "ids")
+    """``(doc_id, position, ids, text_sha256)``: token ids with a digest of what they decode to.
+
+    ``position`` ascends in training order, with gaps. ``docs`` must be read from the files
+    that the stage before wrote, since those hold the order: files are numbered, and rows
+    keep their places in them. Null and empty texts have no ids.
+    """
+    file_number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    place = F.shiftleft(file_number, 40) + F.col("_metadata.row_index")
+    rows = docs.select(F.struct("doc_id", place.alias("position")).alias("doc_id"), "text")
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(rows, rank_path()), rank_path())
+    return decoded.select("id.doc_id", "id.position", "ids", F.sha2("bytes", 256).alias("text_sha256"))
 
 
 STAGES = [
