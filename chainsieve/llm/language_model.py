@@ -33,7 +33,7 @@ CONTEXT = 3
 WIDTH = 16
 NOISE = 64
 TRAIN_BATCH = 2048
-SCORES_AT_ONCE = 4_194_304
+SCORES_AT_ONCE = 65_536
 RATE = 0.1
 # Words whose counts travel to every task; the counts of all others are joined.
 KNOWN_WORDS = 262_144
@@ -124,27 +124,32 @@ class LogBilinear:
         return sum(self.context[b] * w for b, w in zip(before, self.place))
 
     def log10_probabilities(self, symbols: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Normalised over all symbols, batch by batch."""
-        out = np.empty(len(symbols))
-        rows = max(1, SCORES_AT_ONCE // self.size)
-        for low in range(0, len(symbols), rows):
-            part = slice(low, low + rows)
-            scores = self.hidden(before[:, part]) @ self.symbol.T + self.bias
-            own = scores[np.arange(len(scores)), symbols[part]]
-            out[part] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
-        return out / np.log(10)
+        """Normalised over all symbols, once for each different context."""
+        context = np.zeros(len(symbols), np.int64)
+        for b in before:
+            context = context * (self.size + 1) + b
+        _, first, which = np.unique(context, return_index=True, return_inverse=True)
+        hidden = self.hidden(before[:, first])
+        norms, rows = np.empty(len(first), np.float32), max(1, SCORES_AT_ONCE // self.size)
+        for low in range(0, len(first), rows):
+            scores = hidden[low:low + rows] @ self.symbol.T + self.bias
+            norms[low:low + rows] = np.log(np.exp(scores, out=scores).sum(axis=1))
+        own = np.einsum("ij,ij->i", hidden[which], self.symbol[symbols]) + self.bias[symbols]
+        return (own - norms[which]).astype(np.float64) / np.log(10)
 
     def train(self, symbols: np.ndarray, before: np.ndarray, squares: np.ndarray, draw: np.random.Generator) -> None:
         """One pass of noise-contrastive steps; ``squares`` adapts the rate of each parameter."""
         shares = np.exp(self.log_shares.astype(np.float64))
+        shares /= shares.sum()
         floor = self.log_shares + np.log(NOISE).astype(np.float32)
+        grad = LogBilinear(shares, np.zeros_like(self.flat))
         for low in range(0, len(symbols), TRAIN_BATCH):
             own, ctx = symbols[low:low + TRAIN_BATCH], before[:, low:low + TRAIN_BATCH]
-            noise = draw.choice(self.size, NOISE, p=shares / shares.sum())
+            noise = draw.choice(self.size, NOISE, p=shares)
             h, q, z = self.hidden(ctx), self.symbol[own], self.symbol[noise]
             true = 1 / (1 + np.exp(np.einsum("ij,ij->i", h, q) + self.bias[own] - floor[own]))
             false = -1 / (1 + np.exp(-(h @ z.T + self.bias[noise] - floor[noise])))
-            grad = LogBilinear(shares, np.zeros_like(self.flat))
+            grad.flat[:] = 0
             dh = true[:, None] * q + false @ z
             _add_rows(grad.symbol, own, true[:, None] * h)
             np.add.at(grad.symbol, noise, false.T @ h)

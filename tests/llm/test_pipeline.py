@@ -29,7 +29,7 @@ def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("corpus"))
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(3) \
         .write.parquet(f"{path}/documents.parquet")
-    spark.createDataFrame([(i, 1, 0) for i in range(120)], "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(3000)], "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
     return path
 
 
