@@ -36,8 +36,6 @@ BLOCK = 1024
 TOKEN_COLUMNS = 4096
 FEW_HOLDERS = 32
 HUB_MERGES = 1
-# Sets of centres that may be broadcast, which large groups only have.
-MAX_CENTRES = 200
 # Bits of the table that tells tasks which tokens others show as well: 16 MB for any corpus.
 HINT_BITS = 1 << 27
 # Bytes of each token that sets carry to the task that compares them.
@@ -274,18 +272,24 @@ def _large_group_links(large: DataFrame, percent: int) -> DataFrame:
     All sets are first compared with the centre of their group; only those that it does not
     link are compared with all others, block by block.
     """
-    centres = large.where("node = centre").select("hub", F.col("tokens").alias("centre_tokens")).dropDuplicates(["hub"])
-    centres = maybe_broadcast(centres, centres.count(), MAX_CENTRES)
-
-    @F.pandas_udf("boolean")
-    def near(tokens: pd.Series, others: pd.Series) -> pd.Series:
-        def similar(a: bytes, b: bytes) -> bool:
-            both = len(np.intersect1d(_unpacked(a), _unpacked(b), assume_unique=True))
-            return 100 * both >= percent * ((len(a) + len(b)) // TOKEN_BYTES - both)
-        return pd.Series([similar(a, b) for a, b in zip(tokens, others)], dtype=bool)
-
-    star = materialize(large.join(centres, "hub").select(
-        "hub", "node", "centre", "members", near("tokens", "centre_tokens").alias("linked")), "centre-links")
+    slices = F.expr(f"(members + {BLOCK} - 1) div {BLOCK}")
+    members = large.select("hub", "centre", "members", "node", "tokens",
+                           F.pmod(F.xxhash64("node"), slices).alias("slice"), F.lit(False).alias("leads"))
+    leaders = large.where("node = centre").dropDuplicates(["hub"]).select(
+        "hub", "centre", "members", "node", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice"),
+        F.lit(True).alias("leads"))
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        """Which sets of one slice are similar to the centre."""
+        leader, others = _unpacked(rows.tokens[rows.leads].iloc[0]), rows[~rows.leads]
+        linked = []
+        for tokens in map(_unpacked, others.tokens):
+            both = len(np.intersect1d(tokens, leader, assume_unique=True))
+            linked.append(100 * both >= percent * (len(tokens) + len(leader) - both))
+        return others[["hub", "node", "centre", "members"]].assign(linked=np.array(linked, bool))
+
+    star = materialize(members.unionByName(leaders).groupBy("hub", "slice").applyInPandas(
+        meet, "hub long, node long, centre long, members long, linked boolean"), "centre-links")
     loose = star.groupBy("hub").agg(F.count_if(~F.col("linked")).alias("loose"))
     split = star.join(loose, "hub").where("loose > 0").select(
         "hub", "node", "linked", F.expr(f"(members + {BLOCK} - 1) div {BLOCK}").alias("columns"),
