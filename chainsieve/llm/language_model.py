@@ -165,10 +165,9 @@ class LogBilinear:
 
 def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add each row of ``values`` to the named row of ``total``."""
-    order = np.argsort(rows.astype(np.min_scalar_type(len(total))), kind="stable")
-    names = rows[order]
-    first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
-    total[names[first]] += np.add.reduceat(values[order], first, axis=0)
+    width = total.shape[1]
+    places = (rows[:, None] * width + np.arange(width)).ravel()
+    total += np.bincount(places, values.ravel(), total.size).reshape(total.shape).astype(total.dtype)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
