@@ -30,15 +30,13 @@ from chainsieve.session import ensure_package, materialize, maybe_broadcast
 def classify_outputs(outputs: DataFrame) -> DataFrame:
     """Add ``script_type`` and ``address`` (binary, NULL when unsolved) to an outputs table.
 
-    Pattern tests are built-in expressions. Only pay-to-key rows (types 1 and 2) go through
-    the Arrow hash160 UDF; the union keeps every other row on the JVM.
+    Pattern tests are built-in expressions. Only keys of pay-to-key rows (types 1 and 2) are
+    hashed by the Arrow UDF; it is handed NULL for all other rows, so outputs are read once.
     """
     typed = outputs.withColumn("script_type", script_type(F.col("script")))
-    keyed = (typed.where(F.col("script_type").isin(1, 2))
-             .withColumn("address", hash160_udf(pubkey_bytes(F.col("script"), F.col("script_type")))))
-    plain = (typed.where(~F.col("script_type").isin(1, 2))
-             .withColumn("address", embedded_hash(F.col("script"), F.col("script_type"))))
-    return keyed.unionByName(plain)
+    code = F.col("script_type")
+    return typed.withColumn("address", F.coalesce(
+        embedded_hash(F.col("script"), code), hash160_udf(pubkey_bytes(F.col("script"), code))))
 
 
 def earlier(a_h: str, a_i: str, b_h: str, b_i: str):
@@ -152,24 +150,30 @@ class Ledger:
     @property
     def outputs(self) -> DataFrame:
         """Main-chain outputs with position, ``script_type`` and binary ``address``."""
-        # Classification is row-local, so it runs on the stored rows and the main-chain join
-        # and copy removal happen once, after the union of its two branches.
-        base = self._on_main(classify_outputs(self.raw_outputs), ["tx_index", "vout"])
+        base = classify_outputs(self._on_main(self.raw_outputs, ["tx_index", "vout"]))
         return self._keep("outputs", base.select(
             "txid", "block_hash", "height", "tx_index", "block_time", "vout", "value",
             "script", "script_type", "address"), ["height", "tx_index"])
 
     @property
     def spends(self) -> DataFrame:
-        """Resolved inputs with the spent output's position, value, script type and address."""
-        return self._keep("spends", resolve_candidates(self.inputs, self.outputs),
-                          ["height", "tx_index"])
+        """Resolved inputs with the spent output's position, value, script type and address.
+
+        ``of_coinbase`` marks real inputs that a coinbase carries besides its own.
+        """
+        if "spends" not in self._cache:
+            # A block has one coinbase as a rule, so their list is about as long as the chain.
+            rewards = self.coinbase_positions.withColumn("of_coinbase", F.lit(True))
+            found = resolve_candidates(self.inputs, self.outputs).join(
+                maybe_broadcast(rewards, rewards.count()), ["height", "tx_index"], "left")
+            self._keep("spends", found.withColumn("of_coinbase", F.coalesce("of_coinbase", F.lit(False))), ["height", "tx_index"])
+        return self._cache["spends"]
 
     @property
     def payments(self) -> DataFrame:
         """Spends of ordinary transactions. A coinbase may carry real inputs besides its own;
         they count as spent but pay nobody, so edges, clusters and taint leave them out."""
-        return self.spends.join(self.coinbase_positions, ["height", "tx_index"], "left_anti")
+        return self.spends.where("not of_coinbase")
 
     @property
     def coinbase_positions(self) -> DataFrame:

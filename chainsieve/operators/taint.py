@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from chainsieve.operators.windows import running_totals
 from chainsieve.session import cut, ensure_package, keep_dealt, maybe_broadcast, partitions_for, work_path
@@ -27,13 +28,14 @@ TAINT_FLOOR = 1e-20
 def tx_flow_weights(spends: DataFrame) -> DataFrame:
     """(f_h, f_i, s_h, s_i, w): share of the spending tx's resolved input value drawn from
     each funding tx. Txs whose resolved inputs sum to 0 pass no taint."""
-    flows = spends.groupBy(F.col("prev_height").alias("f_h"), F.col("prev_tx_index").alias("f_i"),
-                           F.col("height").alias("s_h"), F.col("tx_index").alias("s_i")).agg(
-        F.sum(F.col("value").cast("double")).alias("v"))
-    totals = spends.groupBy(F.col("height").alias("s_h"), F.col("tx_index").alias("s_i")).agg(
-        F.sum(F.col("value").cast("double")).alias("tot"))
-    return (flows.join(totals, ["s_h", "s_i"]).where(F.col("tot") > 0)
-            .select("f_h", "f_i", "s_h", "s_i", (F.col("v") / F.col("tot")).alias("w"))
+    # A tx's funders are gathered by one shuffle: its distinct funding txs are at most its inputs.
+    v = F.sum(F.col("value").cast("double"))
+    flows = (spends.repartition("height", "tx_index")
+             .groupBy("height", "tx_index", "prev_height", "prev_tx_index").agg(v.alias("v")))
+    total = F.sum("v").over(Window.partitionBy("height", "tx_index"))
+    return (flows.withColumn("tot", total).where(F.col("tot") > 0)
+            .select(F.col("prev_height").alias("f_h"), F.col("prev_tx_index").alias("f_i"), F.col("height").alias("s_h"),
+                    F.col("tx_index").alias("s_i"), (F.col("v") / F.col("tot")).alias("w"))
             .where(F.col("w") > 0))
 
 
@@ -68,8 +70,6 @@ def taint_by_hops(spends: DataFrame, sources: DataFrame, max_rounds: int = 1_000
 # Links and transactions per window of the windowed propagation, at most: a window is solved in
 # one task, so its size bounds task memory; rounds are bounded by the windows a path crosses.
 WINDOW_SIZE = 500_000
-# Small ledgers are split as well, into about this many windows.
-LEAST_WINDOWS = 4
 
 _VALUE_SCHEMA = "height bigint, tx_index int, d double"
 
@@ -116,7 +116,7 @@ def taint(spends: DataFrame, sources: DataFrame, window_size: int | None = None,
     sources included with taint 1. Rows with taint 0 are absent.
 
     Transactions are split into windows of at most ``window_size`` txs and links (default:
-    ``WINDOW_SIZE``, less for small ledgers). Each round, every window that received value
+    ``WINDOW_SIZE``). Each round, every window that received value
     solves all of its internal links in one task (``cogroup`` + ``applyInPandas``, windows in
     parallel), and only links leaving a window carry value into the next round. Rounds are
     therefore bounded by the windows a tainted path crosses, not by its number of hops. Every
@@ -127,7 +127,7 @@ def taint(spends: DataFrame, sources: DataFrame, window_size: int | None = None,
     ensure_package(spark)
     src = sources.select(F.col("height").alias("s_h"), F.col("tx_index").alias("s_i")).distinct()
     links, seen = cut(tx_flow_weights(spends).join(src, ["s_h", "s_i"], "left_anti"), F.count(F.lit(1)).alias("n"))
-    size = window_size or min(WINDOW_SIZE, max(1, -(-seen["n"] // LEAST_WINDOWS)))
+    size = window_size or WINDOW_SIZE
     windows, _ = cut(position_windows(links, src, size))
     at = lambda h, i, w: windows.select(F.col("height").alias(h), F.col("tx_index").alias(i), F.col("win").alias(w))
     links, _ = cut(links.join(at("f_h", "f_i", "f_w"), ["f_h", "f_i"]).join(at("s_h", "s_i", "s_w"), ["s_h", "s_i"]))
