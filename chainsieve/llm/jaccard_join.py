@@ -32,7 +32,7 @@ MIN_PERCENT = 75
 COMMON_TOKENS = 262_144
 COMMON_IN_BATCH = 3
 # Sets compared in one call. Larger candidate groups are split.
-BLOCK = 1024
+BLOCK = 2048
 TOKEN_COLUMNS = 4096
 FEW_HOLDERS = 32
 HUB_MERGES = 1
