@@ -32,6 +32,12 @@ SPLIT_RECORDS = 4 * 1024 * 1024
 EDGE_SCHEMA = "src binary, dst binary"
 
 
+def arrow_uri(path: str) -> str:
+    """A path as ``pyarrow.fs`` names it: Spark's ``s3a://`` and ``s3n://`` are its ``s3://``."""
+    scheme, mark, rest = path.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else path
+
+
 def filesystem_for(path: str):
     """(filesystem, path within it) for a local path, a ``file:`` URI or a remote URI."""
     from pyarrow import fs
@@ -39,7 +45,7 @@ def filesystem_for(path: str):
         path = "/" + path[len("file:"):].lstrip("/")
     if "://" not in path:
         return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 @dataclass

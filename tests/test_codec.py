@@ -1,6 +1,7 @@
 """Address and key codecs."""
 
 from chainsieve.functions import codec
+from chainsieve.sources.edgefiles import arrow_uri
 
 
 def test_base58check_of_zero_hash():
@@ -32,3 +33,8 @@ def test_expand_pubkey_off_curve():
     assert codec.expand_pubkey(bytes.fromhex("02" + "ff" * 32)) is None
     # x = 5: 125 + 7 = 132 has no square root modulo p.
     assert codec.expand_pubkey(bytes.fromhex("02" + (5).to_bytes(32, "big").hex())) is None
+
+
+def test_object_store_paths_are_given_the_name_arrow_knows():
+    assert arrow_uri("s3a://bucket/edges/part.bin") == "s3://bucket/edges/part.bin"
+    assert [arrow_uri(p) for p in ("hdfs://host/a", "/s3a/x", "s3://b/c")] == ["hdfs://host/a", "/s3a/x", "s3://b/c"]
