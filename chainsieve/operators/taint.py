@@ -71,7 +71,7 @@ def taint_by_hops(spends: DataFrame, sources: DataFrame, max_rounds: int = 1_000
 # one task, so its size bounds task memory; rounds are bounded by the windows a path crosses.
 WINDOW_SIZE = 500_000
 
-_VALUE_SCHEMA = "height bigint, tx_index int, d double"
+_VALUE_SCHEMA = "case string, height bigint, tx_index int, d double"
 
 
 def _propagate(seeds, links):
@@ -113,20 +113,37 @@ def position_windows(links: DataFrame, sources: DataFrame, size: int) -> DataFra
 def taint(spends: DataFrame, sources: DataFrame, window_size: int | None = None,
           max_rounds: int = 1_000_000) -> DataFrame:
     """(height, tx_index, taint) for every tx reached from ``sources`` (height, tx_index),
-    sources included with taint 1. Rows with taint 0 are absent.
+    sources included with taint 1. Rows with taint 0 are absent."""
+    one = sources.select(F.lit("").alias("case"), "height", "tx_index")
+    return taint_of_cases(spends, one, window_size, max_rounds).drop("case")
+
+
+def taint_of_cases(spends: DataFrame, sources: DataFrame, window_size: int | None = None,
+                   max_rounds: int = 1_000_000) -> DataFrame:
+    """(case, height, tx_index, taint): the taint of each case by its own sources alone.
+
+    ``sources`` holds (case, height, tx_index), ``case`` a string that is never null. All
+    cases share the links and the rounds, but not their values: a source of one case is an
+    ordinary tx to the others.
 
     Transactions are split into windows of at most ``window_size`` txs and links (default:
     ``WINDOW_SIZE``). Each round, every window that received value
-    solves all of its internal links in one task (``cogroup`` + ``applyInPandas``, windows in
-    parallel), and only links leaving a window carry value into the next round. Rounds are
+    solves all of its internal links in one task per case (``cogroup`` + ``applyInPandas``, windows
+    in parallel), and only links leaving a window carry value into the next round. Rounds are
     therefore bounded by the windows a tainted path crosses, not by its number of hops. Every
     round's values are written to the shared folder and summed at the end; reaching the round
     limit raises.
     """
     spark = spends.sparkSession
     ensure_package(spark)
-    src = sources.select(F.col("height").alias("s_h"), F.col("tx_index").alias("s_i")).distinct()
-    links, seen = cut(tx_flow_weights(spends).join(src, ["s_h", "s_i"], "left_anti"), F.count(F.lit(1)).alias("n"))
+    src, listed = cut(sources.select("case", F.col("height").alias("s_h"), F.col("tx_index").alias("s_i")).distinct(),
+                      F.count(F.lit(1)).alias("n"))
+    n_cases = src.select("case").distinct().count()
+    # No value enters a source of the same case.
+    sealed = maybe_broadcast(src, listed["n"])
+    # Where all cases have a source in common, links into it carry nothing for any of them.
+    common = src.groupBy("s_h", "s_i").count().where(F.col("count") == n_cases)
+    links, seen = cut(tx_flow_weights(spends).join(common, ["s_h", "s_i"], "left_anti"), F.count(F.lit(1)).alias("n"))
     size = window_size or WINDOW_SIZE
     windows, _ = cut(position_windows(links, src, size))
     at = lambda h, i, w: windows.select(F.col("height").alias(h), F.col("tx_index").alias(i), F.col("win").alias(w))
@@ -134,31 +151,46 @@ def taint(spends: DataFrame, sources: DataFrame, window_size: int | None = None,
     inner, _ = cut(links.where(F.col("f_w") == F.col("s_w")).select(F.col("s_w").alias("win"), "f_h", "f_i", "s_h", "s_i", "w")
                    .repartition(partitions_for(spark, seen["n"]), "win"))
     cross = links.where(F.col("f_w") < F.col("s_w")).select("f_h", "f_i", "s_h", "s_i", "s_w", "w")
-    # A round's values name each linked tx once, and no more txs than links and sources exist.
-    cross = keep_dealt(cross, seen["n"], 2 * seen["n"], "f_h", "f_i")
+    # A round's values name each linked tx once a case, and no more txs than links and sources exist.
+    cross = keep_dealt(cross, seen["n"], 2 * seen["n"] * n_cases, "f_h", "f_i")
     path = work_path(spark, "taint-values")
     arrivals = src.join(at("s_h", "s_i", "win"), ["s_h", "s_i"]).select(
-        F.col("s_h").alias("height"), F.col("s_i").alias("tx_index"), "win", F.lit(1.0).alias("d"))
+        "case", F.col("s_h").alias("height"), F.col("s_i").alias("tx_index"), "win", F.lit(1.0).alias("d"))
     for _ in range(max_rounds):
         # The span of window numbers bounds how many distinct windows are active.
         arrivals, now = cut(arrivals, F.count(F.lit(1)).alias("n"), (F.max("win") - F.min("win") + 1).alias("w"))
         if now["n"] == 0:
             cross.unpersist()
             total = spark.read.schema(_VALUE_SCHEMA).parquet(path)
-            return (total.groupBy("height", "tx_index").agg(F.sum("d").alias("taint"))
+            return (total.groupBy("case", "height", "tx_index").agg(F.sum("d").alias("taint"))
                     .where(F.col("taint") != 0))
-        active = maybe_broadcast(arrivals.select("win").distinct(), now["w"])
-        values = (arrivals.groupBy("win").cogroup(inner.join(active, "win", "left_semi").groupBy("win"))
-                  .applyInPandas(lambda a, b: _propagate(a, b), _VALUE_SCHEMA))
+        # The alias makes it a column apart from that of the arrivals, which meet it again below.
+        active = maybe_broadcast(arrivals.select(F.col("case").alias("case"), "win").distinct(), now["w"] * n_cases)
+        carried = inner.join(active, "win").join(sealed, ["case", "s_h", "s_i"], "left_anti")
+        values = (arrivals.groupBy("case", "win").cogroup(carried.groupBy("case", "win"))
+                  .applyInPandas(lambda key, a, b: _propagate(a, b).assign(case=key[0]), _VALUE_SCHEMA))
         values, made = cut(values, F.count(F.lit(1)).alias("n"))
         values.write.mode("append").parquet(path)
         arrivals = (cross.join(maybe_broadcast(values.withColumnsRenamed({"height": "f_h", "tx_index": "f_i"}), made["n"]), ["f_h", "f_i"])
-                    .groupBy(F.col("s_h").alias("height"), F.col("s_i").alias("tx_index"), F.col("s_w").alias("win"))
+                    .groupBy("case", "s_h", "s_i", F.col("s_w").alias("win"))
                     .agg(F.sum(F.col("d") * F.col("w")).alias("d"))
-                    .where(F.col("d") != 0))
+                    .where(F.col("d") != 0).join(sealed, ["case", "s_h", "s_i"], "left_anti")
+                    .select("case", F.col("s_h").alias("height"), F.col("s_i").alias("tx_index"), "win", "d"))
     raise RuntimeError(f"taint did not settle within {max_rounds} rounds")
 
 
+def tainted_holdings(unspent: DataFrame, taints: DataFrame) -> DataFrame:
+    """Who holds unspent outputs of tainted txs: one row per case and address.
+
+    Outputs without an address count together as ``X``. ``tainted_value`` weighs each output
+    with the taint of its tx; an output that several cases reach counts in full in each.
+    """
+    held = unspent.join(taints.where(F.col("taint") > TAINT_FLOOR), ["height", "tx_index"])
+    return held.groupBy("case", F.coalesce(F.lower(F.hex("address")), F.lit("X")).alias("address")).agg(
+        F.count(F.lit(1)).alias("n_outputs"), F.sum(F.col("value").cast("decimal(38,0)")).cast("decimal(38,0)").alias("value"),
+        F.sum(F.col("value") * F.col("taint")).alias("tainted_value"))
+
+
 def with_txids(taints: DataFrame, txs: DataFrame) -> DataFrame:
     return taints.join(txs.select("height", "tx_index", "txid"), ["height", "tx_index"])
 
