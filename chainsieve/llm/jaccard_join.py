@@ -11,7 +11,8 @@ links to connect each group are kept, never all pairs of a group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,9 @@ BLOCK = 2048
 TOKEN_COLUMNS = 4096
 FEW_HOLDERS = 32
 HUB_MERGES = 1
+# Sets of a large group that all others are compared with first.
+CENTRES = 64
+CENTRE_ROUNDS = 3
 # Bits of the table that tells tasks which tokens others show as well: 16 MB for any corpus.
 HINT_BITS = 1 << 27
 # Bytes of each token that sets carry to the task that compares them.
@@ -136,14 +140,14 @@ def _hint(shared: DataFrame) -> np.ndarray:
 
 
 def _candidate_groups(rows: DataFrame, common: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(hub, node, centre)``: two similar sets have a hub in common.
+    """``(hub, node, leads)``: two similar sets have a hub in common.
 
     The hub of a token is the smallest node showing it. Of two sets, the one whose shown
     tokens end first has no shown token that the other holds without showing it. So what it
     shows alone is not in their overlap, and the rest of it bounds the size of a similar
     partner: its ``reach``. The reach says nothing about partners that end before it. Sets
-    without a possible partner at their hub leave. The centre is the member of a hub with
-    the most reach left.
+    without a possible partner at their hub leave. The centres of a hub, which ``leads``
+    marks, are members with the most reach left, each from another share of them.
     """
     known = _common_places(common)
     shared = materialize(_postings(rows, known, size, percent).groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
@@ -172,8 +176,9 @@ def _candidate_groups(rows: DataFrame, common: DataFrame, nodes: DataFrame, size
         joined = merged.join(smallest, "node").groupBy("hub").agg(F.min("known").alias("into"))
         merged = materialize(merged.join(joined, "hub").select(
             F.col("into").alias("hub"), "node", "reach", "size").distinct(), "merged-members")
-    centres = merged.groupBy("hub").agg(F.max(F.struct(F.col("reach") - F.col("size"), "node")).alias("most"))
-    return merged.join(centres, "hub").select("hub", "node", F.col("most.node").alias("centre"))
+    merged = merged.withColumn("share", F.pmod(F.xxhash64("node"), F.lit(CENTRES)))
+    centres = merged.groupBy("hub", "share").agg(F.max(F.struct(F.col("reach") - F.col("size"), "node")).alias("most"))
+    return merged.join(centres, ["hub", "share"]).select("hub", "node", (F.col("node") == F.col("most.node")).alias("leads"))
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -266,42 +271,86 @@ def _compared(tasks: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return tasks.groupBy(*keys).applyInPandas(compare, "a long, b long")
 
 
-def _large_group_links(large: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all similar sets of groups with more than ``BLOCK`` of them.
+def _families(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the place of the first one that similarity connects it with."""
+    similar = np.eye(len(sets), dtype=bool)
+    for i, j in zip(*similar_pairs(sets, np.ones(len(sets), bool), percent)):
+        similar[i, j] = similar[j, i] = True
+    for _ in range(len(sets).bit_length()):
+        similar = similar @ similar
+    return similar.argmax(axis=1)
+
+
+def _beside_centres(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """How each set of one slice stands to the centres of its group.
 
-    All sets are first compared with the centre of their group; only those that it does not
-    link are compared with all others, block by block.
+    ``near`` lists the similar centres, ``family`` is that of the first one, and ``asks`` lists
+    the other families with which the set may have something in common.
     """
-    slices = F.expr(f"(members + {BLOCK} - 1) div {BLOCK}")
-    members = large.select("hub", "centre", "members", "node", "tokens",
-                           F.pmod(F.xxhash64("node"), slices).alias("slice"), F.lit(False).alias("leads"))
-    leaders = large.where("node = centre").dropDuplicates(["hub"]).select(
-        "hub", "centre", "members", "node", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice"),
-        F.lit(True).alias("leads"))
-
-    def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        """Which sets of one slice are similar to the centre."""
-        leader, others = _unpacked(rows.tokens[rows.leads].iloc[0]), rows[~rows.leads]
-        linked = []
-        for tokens in map(_unpacked, others.tokens):
-            both = len(np.intersect1d(tokens, leader, assume_unique=True))
-            linked.append(100 * both >= percent * (len(tokens) + len(leader) - both))
-        return others[["hub", "node", "centre", "members"]].assign(linked=np.array(linked, bool))
-
-    star = materialize(members.unionByName(leaders).groupBy("hub", "slice").applyInPandas(
-        meet, "hub long, node long, centre long, members long, linked boolean"), "centre-links")
-    loose = star.groupBy("hub").agg(F.count_if(~F.col("linked")).alias("loose"))
-    split = star.join(loose, "hub").where("loose > 0").select(
-        "hub", "node", "linked", F.expr(f"(members + {BLOCK} - 1) div {BLOCK}").alias("columns"),
-        F.expr(f"(loose + {BLOCK} - 1) div {BLOCK}").alias("rows"))
+    leaders = rows[rows.leads].drop_duplicates("node").sort_values("node")
+    others = rows[~rows.leads].drop_duplicates("node")
+    sets, nodes = [_unpacked(t) for t in leaders.tokens], leaders.node.to_numpy()
+    sizes, family = np.array([len(s) for s in sets]), nodes[_families(sets, percent)]
+    known, column = np.unique(np.concatenate(sets), return_inverse=True)
+    holds = np.zeros((len(known), len(sets)), np.int32)
+    holds[column, np.repeat(np.arange(len(sets)), sizes)] = 1
+    found = []
+    for tokens in map(_unpacked, others.tokens):
+        at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+        both = holds[at[known[at] == tokens]].sum(axis=0)
+        union = len(tokens) + sizes - both
+        near, close = 100 * both >= percent * union, 100 * both >= (2 * percent - 100) * union
+        found.append((nodes[near].tolist(), int(family[near][0]) if near.any() else None,
+                      np.setdiff1d(family[close], family[near]).tolist()))
+    near, own, asks = zip(*found) if found else ((), (), ())
+    return others[["hub", "node"]].assign(near=near, family=pd.array(own, "Int64"), asks=asks)
+
+
+def _in_blocks(tasks: DataFrame) -> DataFrame:
+    """Spread ``(hub, family, node, asks)`` so that all that ask meet all others of their family."""
+    sizes = tasks.groupBy("hub", "family").agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("n_asks")).where("n_asks > 0")
+    split = tasks.join(sizes, ["hub", "family"]).select(
+        "hub", "family", "node", "asks", F.expr(f"(n + {BLOCK} - 1) div {BLOCK}").alias("columns"),
+        F.expr(f"(n_asks + {BLOCK} - 1) div {BLOCK}").alias("rows"))
     spread = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    blocks = (split.where("not linked").select(
-                  "hub", spread("rows").alias("i"), every("columns").alias("j"), "node", F.lit(True).alias("asks"))
-              .unionByName(split.select(
-                  "hub", every("rows").alias("i"), spread("columns").alias("j"), "node", F.lit(False).alias("asks"))))
-    tasks = large.select("hub", "node", "tokens").join(maybe_broadcast(blocks, blocks.count()), ["hub", "node"])
-    return _compared(tasks, ["hub", "i", "j"], percent).union(star.where("linked and node != centre").select("node", "centre"))
+    return (split.where("asks").select("hub", "family", spread("rows").alias("i"), every("columns").alias("j"), "node", "asks")
+            .unionByName(split.where("not asks or columns > 1").select(
+                "hub", "family", every("rows").alias("i"), spread("columns").alias("j"), "node", F.lit(False).alias("asks"))))
+
+
+def _large_group_links(large: DataFrame, with_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links that connect all similar sets of groups with more than ``BLOCK`` of them.
+
+    Sets are first compared with some centres of their group. Similar centres and all sets
+    similar to them are one family, connected already. Jaccard distance is a metric: a set
+    further from a centre than twice the allowed distance can't be similar to one that the
+    centre is similar to. So a set is compared with the members of another family only where it
+    is closer than that. Sets without a family get new centres, and what is left after a few
+    rounds is compared in full, block by block. Sets are built where they are sent from.
+    """
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    slices = F.expr(f"(members + {BLOCK} - 1) div {BLOCK}")
+    ids, rest, links, tasks = large.select("hub", "node", "wanted_id"), large, [], []
+    for turn in range(CENTRE_ROUNDS):
+        members = rest.select("hub", "node", "wanted_id", F.pmod(F.xxhash64("node"), slices).alias("slice"), F.lit(False).alias("leads"))
+        centres = rest.where("leads").select("hub", "node", "wanted_id", every(slices).alias("slice"), "leads")
+        star = materialize(with_sets(members.unionByName(centres)).groupBy("hub", "slice").applyInPandas(
+            lambda rows: _beside_centres(rows, percent), "hub long, node long, near array<long>, family long, asks array<long>"), "beside-centres")
+        links.append(star.select(F.col("node").alias("a"), F.explode("near").alias("b")))
+        tasks += [star.where("family is not null").select("hub", "family", "node", F.lit(False).alias("asks")),
+                  star.select("hub", F.explode("asks").alias("family"), "node", F.lit(True).alias("asks"))]
+        alone = star.where("family is null").select("hub", "node")
+        share = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(CENTRES))
+        first = alone.groupBy("hub", share.alias("share")).agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n"))
+        total = first.groupBy("hub").agg(F.sum("n").alias("members"))
+        rest = materialize(alone.withColumn("share", share).join(first.drop("n"), ["hub", "share"]).join(total, "hub").join(ids, ["hub", "node"])
+                           .select("hub", "node", "wanted_id", "members", (F.col("node") == F.col("first")).alias("leads")), "without-family")
+        if rest.where(f"members > {BLOCK}").isEmpty():
+            break
+    tasks.append(rest.select("hub", F.lit(0).cast("long").alias("family"), "node", F.lit(True).alias("asks")))
+    blocks = materialize(_in_blocks(reduce(DataFrame.unionByName, tasks)).join(ids, ["hub", "node"]), "large-group-blocks")
+    return reduce(DataFrame.union, links, _compared(with_sets(blocks), ["hub", "family", "i", "j"], percent))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -324,7 +373,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = materialize(_candidate_groups(rows, common, nodes, shingle_words, min_percent), "candidates")
     sizes = groups.groupBy("hub").agg(F.count(F.lit(1)).alias("members"))
     located = materialize(groups.join(sizes, "hub").where("members > 1").join(nodes, "node").select(
-        "hub", "node", "centre", "members", F.col("first.id").alias("wanted_id")), "located-candidates")
+        "hub", "node", "leads", "members", F.col("first.id").alias("wanted_id")), "located-candidates")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets, marks in _sets(batches, shingle_words):
@@ -338,12 +387,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi").select("id", "text")
         return texts.mapInArrow(build, "node long, tokens binary").join(maybe_broadcast(chosen.drop("wanted_id"), n), "node")
 
-    # Sets of small groups go straight to the one task that compares them; only those of
-    # large groups are read several times, and written for that.
     links = _compared(with_sets(located.where(f"members <= {BLOCK}")).withColumn("asks", F.lit(True)), ["hub"], min_percent)
     large = located.where(f"members > {BLOCK}")
     if not large.isEmpty():
-        links = links.union(_large_group_links(materialize(with_sets(large), "large-group-sets"), min_percent))
+        links = links.union(_large_group_links(large, with_sets, min_percent))
     linked = connected_components(links)
     # Written before the join, so that a hot group can be split over several tasks.
     placed = materialize(known.join(linked, "node", "left").select(
