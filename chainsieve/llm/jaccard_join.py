@@ -2,8 +2,11 @@
 
 Two sets with a Jaccard similarity of at least t share a token among the first few of each,
 whatever global order sorts them: a set of n tokens need show only ``n - ceil(t * n) + 1``.
-One order, common tokens last, finds the candidates with few collisions. Two more orders,
-by ascending and by descending hash, must agree before a pair is verified on whole sets.
+One order, common tokens last, finds the candidates with few collisions. Texts that share
+only a passage meet there too, so candidates first compare sketches: one bit for each token,
+which tells how far two sets must at least differ. Whole sets travel only within groups that
+sketches leave connected. There two more orders, by ascending and by descending hash, must
+agree before a pair is verified.
 
 Documents with equal sets are one node throughout, so copies cost nothing, and only enough
 links to connect each group are kept, never all pairs of a group.
@@ -12,7 +15,6 @@ links to connect each group are kept, never all pairs of a group.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,14 +34,13 @@ MIN_PERCENT = 75
 # groups, a good one fewer candidates.
 COMMON_TOKENS = 262_144
 COMMON_IN_BATCH = 3
-# Sets compared in one call. Larger candidate groups are split.
+# Sets and sketches compared in one call. Larger groups are split.
 BLOCK = 2048
+SKETCH_BLOCK = 4096
+SKETCH_BYTES_AT_ONCE = 512
 TOKEN_COLUMNS = 4096
 FEW_HOLDERS = 32
 HUB_MERGES = 1
-# Sets of a large group that all others are compared with first.
-CENTRES = 64
-CENTRE_ROUNDS = 3
 # Bits of the table that tells tasks which tokens others show as well: 16 MB for any corpus.
 HINT_BITS = 1 << 27
 # Bytes of each token that sets carry to the task that compares them.
@@ -62,8 +63,14 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Arr
                 yield batch.column(0).slice(row, stop - row), sets, nodes.view(np.int64)
 
 
+def _sketch(tokens: np.ndarray) -> bytes:
+    """Parities of how many tokens fall into each of 1 to 2 bins for every token, at least 64."""
+    bins = 1 << max(6, (len(tokens) - 1).bit_length())
+    return np.packbits(np.bincount((tokens & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1).tobytes()
+
+
 def _common_first(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """One scan: ``(id, n_shingles, node)`` of all documents, and counts of common tokens."""
+    """One scan: ``(id, n_shingles, node, sketch)`` of all documents, and counts of common tokens."""
     id_type = docs.schema["id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,12 +81,13 @@ def _common_first(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
             pad = lambda a, before, after: pa.concat_arrays([pa.nulls(before, a.type), a, pa.nulls(after, a.type)])
             yield pa.RecordBatch.from_arrays([
                 pa.array([True] * n + [False] * m), pad(ids, 0, m), pad(pa.array([len(s) for s in sets], pa.int64()), 0, m),
-                pad(pa.array(nodes), 0, m), pad(pa.array(tokens.view(np.int64)), n, 0), pad(pa.array(counts, pa.int64()), n, 0),
-            ], ["is_doc", "id", "n_shingles", "node", "token", "n"])
+                pad(pa.array(nodes), 0, m), pad(pa.array([_sketch(s) if len(s) else None for s in sets], pa.binary()), 0, m),
+                pad(pa.array(tokens.view(np.int64)), n, 0), pad(pa.array(counts, pa.int64()), n, 0),
+            ], ["is_doc", "id", "n_shingles", "node", "sketch", "token", "n"])
 
     found = materialize(docs.mapInArrow(
-        scan, f"is_doc boolean, id {id_type}, n_shingles long, node long, token long, n long"), "shingle-scan")
-    return (found.where("is_doc").select("id", "n_shingles", "node"),
+        scan, f"is_doc boolean, id {id_type}, n_shingles long, node long, sketch binary, token long, n long"), "shingle-scan")
+    return (found.where("is_doc").select("id", "n_shingles", "node", "sketch"),
             found.where("not is_doc").groupBy("token").agg(F.sum("n").alias("n")))
 
 
@@ -140,14 +148,13 @@ def _hint(shared: DataFrame) -> np.ndarray:
 
 
 def _candidate_groups(rows: DataFrame, common: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(hub, node, leads)``: two similar sets have a hub in common.
+    """``(hub, node)``: two similar sets have a hub in common.
 
     The hub of a token is the smallest node showing it. Of two sets, the one whose shown
     tokens end first has no shown token that the other holds without showing it. So what it
     shows alone is not in their overlap, and the rest of it bounds the size of a similar
     partner: its ``reach``. The reach says nothing about partners that end before it. Sets
-    without a possible partner at their hub leave. The centres of a hub, which ``leads``
-    marks, are members with the most reach left, each from another share of them.
+    without a possible partner at their hub leave.
     """
     known = _common_places(common)
     shared = materialize(_postings(rows, known, size, percent).groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
@@ -175,10 +182,43 @@ def _candidate_groups(rows: DataFrame, common: DataFrame, nodes: DataFrame, size
         smallest = merged.groupBy("node").agg(F.min("hub").alias("known"))
         joined = merged.join(smallest, "node").groupBy("hub").agg(F.min("known").alias("into"))
         merged = materialize(merged.join(joined, "hub").select(
-            F.col("into").alias("hub"), "node", "reach", "size").distinct(), "merged-members")
-    merged = merged.withColumn("share", F.pmod(F.xxhash64("node"), F.lit(CENTRES)))
-    centres = merged.groupBy("hub", "share").agg(F.max(F.struct(F.col("reach") - F.col("size"), "node")).alias("most"))
-    return merged.join(centres, ["hub", "share"]).select("hub", "node", (F.col("node") == F.col("most.node")).alias("leads"))
+            F.col("into").alias("hub"), "node").distinct(), "merged-members")
+    return merged.select("hub", "node")
+
+
+def _folded(sketches: np.ndarray, width: int) -> np.ndarray:
+    """Sketches of sets as if made with only ``width`` bytes."""
+    return np.bitwise_xor.reduce(sketches.reshape(len(sketches), -1, width), axis=1)
+
+
+def _least_difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits every sketch of ``a`` differs from every one of ``b``."""
+    total = np.zeros((len(a), len(b)), np.int32)
+    for low in range(0, a.shape[1], SKETCH_BYTES_AT_ONCE):
+        x, y = (1 - 2 * np.unpackbits(part[:, low:low + SKETCH_BYTES_AT_ONCE], axis=1).astype(np.float32) for part in (a, b))
+        total += ((x.shape[1] - x @ y.T) / 2).astype(np.int32)
+    return total
+
+
+def maybe_similar(sketches: list[bytes], sizes: np.ndarray, percent: int = MIN_PERCENT) -> np.ndarray:
+    """A matrix that is true for all similar sets and few others.
+
+    Each token that only one of two sets holds changes one bit, so similar sets differ in few.
+    """
+    found = np.zeros((len(sizes), len(sizes)), bool)
+    widths = np.array([len(s) for s in sketches])
+    groups = {int(w): np.flatnonzero(widths == w) for w in np.unique(widths)}
+    bits = {w: np.frombuffer(b"".join(sketches[i] for i in at), np.uint8).reshape(-1, w) for w, at in groups.items()}
+    for narrow, a in groups.items():
+        for wide, b in groups.items():
+            if wide < narrow or 100 * sizes[a].max() < percent * sizes[b].min():
+                continue
+            n, m = sizes[a][:, None], sizes[b][None, :]
+            close = (100 + percent) * _least_difference(bits[narrow], _folded(bits[wide], narrow)).astype(np.int64) <= (100 - percent) * (n + m)
+            close &= (100 * n >= percent * m) & (100 * m >= percent * n)
+            found[np.ix_(a, b)] = close
+            found[np.ix_(b, a)] = close.T
+    return found
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -212,8 +252,8 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def similar_pairs(sets: list[np.ndarray], asks: np.ndarray, percent: int = MIN_PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of similar sets of which at least one ``asks``. Sets are sorted.
+def similar_sets(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> np.ndarray:
+    """A matrix that is true for similar sets, which must be sorted.
 
     A pair must first share shown tokens in ascending and in descending order.
     """
@@ -221,32 +261,31 @@ def similar_pairs(sets: list[np.ndarray], asks: np.ndarray, percent: int = MIN_P
     show = [prefix_length(n, percent) for n in sizes]
     rising = shared_counts([s[:k] for s, k in zip(sets, show)]) > 0
     falling = shared_counts([s[len(s) - k:] for s, k in zip(sets, show)]) > 0
-    maybe = rising & falling & (asks[:, None] | asks[None, :])
+    maybe = rising & falling
     np.fill_diagonal(maybe, False)
     left = np.flatnonzero(maybe.any(axis=1))
     if not len(left):
-        return left, left
+        return maybe
     common = shared_counts([sets[i] for i in left])
     union = sizes[left][:, None] + sizes[left][None, :] - common
-    a, b = np.nonzero(np.triu(maybe[np.ix_(left, left)] & (100 * common >= percent * union), 1))
-    return left[a], left[b]
-
-
-def _spanning(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect the same nodes as all pairs ``(a, b)``, without closing a ring."""
-    root: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        while root.setdefault(x, x) != x:
-            root[x] = x = root[root[x]]
-        return x
-    kept = []
-    for x, y in zip(a.tolist(), b.tolist()):
-        p, q = find(x), find(y)
-        if p != q:
-            root[p] = q
-            kept.append((x, y))
-    return kept
+    maybe[np.ix_(left, left)] &= 100 * common >= percent * union
+    return maybe
+
+
+def _spanning(near: np.ndarray) -> tuple[list[int], list[int]]:
+    """Links that connect the same places as all true cells of a symmetric matrix."""
+    new, a, b = np.ones(len(near), bool), [], []
+    for start in range(len(near)):
+        reached = [start] if new[start] else []
+        new[start] = False
+        while reached:
+            at = reached.pop()
+            found = np.flatnonzero(near[at] & new)
+            new[found] = False
+            reached += found.tolist()
+            a += [at] * len(found)
+            b += found.tolist()
+    return a, b
 
 
 def _packed(tokens: np.ndarray) -> bytes:
@@ -261,96 +300,25 @@ def _unpacked(data: bytes) -> np.ndarray:
     return tokens.view("<u8").ravel()
 
 
-def _compared(tasks: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar sets of each task."""
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        nodes = rows.node.to_numpy()
-        a, b = similar_pairs([_unpacked(t) for t in rows.tokens], rows.asks.to_numpy(bool), percent)
-        return pd.DataFrame(_spanning(nodes[a], nodes[b]), columns=["a", "b"], dtype=np.int64)
-
-    return tasks.groupBy(*keys).applyInPandas(compare, "a long, b long")
-
+def _in_blocks(groups: DataFrame, key: str, block: int) -> DataFrame:
+    """Tasks ``(key, i, j)`` of at most about ``block`` rows in which every two of a group meet."""
+    sizes = groups.groupBy(key).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shares = F.expr(f"if(members <= {block}, 1, (2 * members + {block} - 1) div {block})")
+    own = F.pmod(F.xxhash64("node"), F.col("shares"))
+    return (groups.join(sizes, key).withColumn("shares", shares).withColumn("own", own)
+            .withColumn("other", F.explode(F.expr("sequence(0L, shares - 1)")))
+            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+            .where("i < j or shares = 1").drop("members", "shares", "own", "other"))
 
-def _families(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the place of the first one that similarity connects it with."""
-    similar = np.eye(len(sets), dtype=bool)
-    for i, j in zip(*similar_pairs(sets, np.ones(len(sets), bool), percent)):
-        similar[i, j] = similar[j, i] = True
-    for _ in range(len(sets).bit_length()):
-        similar = similar @ similar
-    return similar.argmax(axis=1)
 
+def _links(tasks: DataFrame, key: str, near: Callable[[pd.DataFrame], np.ndarray]) -> DataFrame:
+    """Links ``(a, b)`` that connect all nodes of each task that are ``near`` each other."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes = rows.node.to_numpy()
+        a, b = _spanning(near(rows))
+        return pd.DataFrame({"a": nodes[a], "b": nodes[b]}, dtype=np.int64)
 
-def _beside_centres(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """How each set of one slice stands to the centres of its group.
-
-    ``near`` lists the similar centres, ``family`` is that of the first one, and ``asks`` lists
-    the other families with which the set may have something in common.
-    """
-    leaders = rows[rows.leads].drop_duplicates("node").sort_values("node")
-    others = rows[~rows.leads].drop_duplicates("node")
-    sets, nodes = [_unpacked(t) for t in leaders.tokens], leaders.node.to_numpy()
-    sizes, family = np.array([len(s) for s in sets]), nodes[_families(sets, percent)]
-    known, column = np.unique(np.concatenate(sets), return_inverse=True)
-    holds = np.zeros((len(known), len(sets)), np.int32)
-    holds[column, np.repeat(np.arange(len(sets)), sizes)] = 1
-    found = []
-    for tokens in map(_unpacked, others.tokens):
-        at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-        both = holds[at[known[at] == tokens]].sum(axis=0)
-        union = len(tokens) + sizes - both
-        near, close = 100 * both >= percent * union, 100 * both >= (2 * percent - 100) * union
-        found.append((nodes[near].tolist(), int(family[near][0]) if near.any() else None,
-                      np.setdiff1d(family[close], family[near]).tolist()))
-    near, own, asks = zip(*found) if found else ((), (), ())
-    return others[["hub", "node"]].assign(near=near, family=pd.array(own, "Int64"), asks=asks)
-
-
-def _in_blocks(tasks: DataFrame) -> DataFrame:
-    """Spread ``(hub, family, node, asks)`` so that all that ask meet all others of their family."""
-    sizes = tasks.groupBy("hub", "family").agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("n_asks")).where("n_asks > 0")
-    split = tasks.join(sizes, ["hub", "family"]).select(
-        "hub", "family", "node", "asks", F.expr(f"(n + {BLOCK} - 1) div {BLOCK}").alias("columns"),
-        F.expr(f"(n_asks + {BLOCK} - 1) div {BLOCK}").alias("rows"))
-    spread = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    return (split.where("asks").select("hub", "family", spread("rows").alias("i"), every("columns").alias("j"), "node", "asks")
-            .unionByName(split.where("not asks or columns > 1").select(
-                "hub", "family", every("rows").alias("i"), spread("columns").alias("j"), "node", F.lit(False).alias("asks"))))
-
-
-def _large_group_links(large: DataFrame, with_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Links that connect all similar sets of groups with more than ``BLOCK`` of them.
-
-    Sets are first compared with some centres of their group. Similar centres and all sets
-    similar to them are one family, connected already. Jaccard distance is a metric: a set
-    further from a centre than twice the allowed distance can't be similar to one that the
-    centre is similar to. So a set is compared with the members of another family only where it
-    is closer than that. Sets without a family get new centres, and what is left after a few
-    rounds is compared in full, block by block. Sets are built where they are sent from.
-    """
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
-    slices = F.expr(f"(members + {BLOCK} - 1) div {BLOCK}")
-    ids, rest, links, tasks = large.select("hub", "node", "wanted_id"), large, [], []
-    for turn in range(CENTRE_ROUNDS):
-        members = rest.select("hub", "node", "wanted_id", F.pmod(F.xxhash64("node"), slices).alias("slice"), F.lit(False).alias("leads"))
-        centres = rest.where("leads").select("hub", "node", "wanted_id", every(slices).alias("slice"), "leads")
-        star = materialize(with_sets(members.unionByName(centres)).groupBy("hub", "slice").applyInPandas(
-            lambda rows: _beside_centres(rows, percent), "hub long, node long, near array<long>, family long, asks array<long>"), "beside-centres")
-        links.append(star.select(F.col("node").alias("a"), F.explode("near").alias("b")))
-        tasks += [star.where("family is not null").select("hub", "family", "node", F.lit(False).alias("asks")),
-                  star.select("hub", F.explode("asks").alias("family"), "node", F.lit(True).alias("asks"))]
-        alone = star.where("family is null").select("hub", "node")
-        share = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(CENTRES))
-        first = alone.groupBy("hub", share.alias("share")).agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n"))
-        total = first.groupBy("hub").agg(F.sum("n").alias("members"))
-        rest = materialize(alone.withColumn("share", share).join(first.drop("n"), ["hub", "share"]).join(total, "hub").join(ids, ["hub", "node"])
-                           .select("hub", "node", "wanted_id", "members", (F.col("node") == F.col("first")).alias("leads")), "without-family")
-        if rest.where(f"members > {BLOCK}").isEmpty():
-            break
-    tasks.append(rest.select("hub", F.lit(0).cast("long").alias("family"), "node", F.lit(True).alias("asks")))
-    blocks = materialize(_in_blocks(reduce(DataFrame.unionByName, tasks)).join(ids, ["hub", "node"]), "large-group-blocks")
-    return reduce(DataFrame.union, links, _compared(with_sets(blocks), ["hub", "family", "i", "j"], percent))
+    return tasks.groupBy(key, "i", "j").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -371,26 +339,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = known.where("n_shingles > 0").groupBy("node").agg(
         F.max("n_shingles").alias("n_shingles"), F.min(F.struct(F.col("id").isNull(), "id")).alias("first"))
     groups = materialize(_candidate_groups(rows, common, nodes, shingle_words, min_percent), "candidates")
-    sizes = groups.groupBy("hub").agg(F.count(F.lit(1)).alias("members"))
-    located = materialize(groups.join(sizes, "hub").where("members > 1").join(nodes, "node").select(
-        "hub", "node", "leads", "members", F.col("first.id").alias("wanted_id")), "located-candidates")
+    sketches = known.join(groups.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles"))
+    maybe = connected_components(_links(
+        _in_blocks(groups, "hub", SKETCH_BLOCK).join(sketches, "node"), "hub",
+        lambda tasks: maybe_similar(tasks.sketch.tolist(), tasks.n_shingles.to_numpy(), min_percent)))
+    chosen = materialize(_in_blocks(maybe, "component", BLOCK).join(nodes, "node").select(
+        "component", "i", "j", "node", F.col("first.id").alias("wanted_id")), "connected-candidates")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # rows that repeat an id send equal sets once
         for _, sets, marks in _sets(batches, shingle_words):
-            yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array([_packed(s) for s in sets], pa.binary())],
+            new = {mark: tokens for mark, tokens in zip(marks.tolist(), sets) if mark not in seen}
+            seen.update(new)
+            yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), pa.array(map(_packed, new.values()), pa.binary())],
                                              ["node", "tokens"])
 
-    def with_sets(chosen: DataFrame) -> DataFrame:
-        # Candidates are few: while their list is short it travels to the texts.
-        n = chosen.count()
-        wanted = maybe_broadcast(chosen.select("wanted_id").distinct(), n)
-        texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi").select("id", "text")
-        return texts.mapInArrow(build, "node long, tokens binary").join(maybe_broadcast(chosen.drop("wanted_id"), n), "node")
-
-    links = _compared(with_sets(located.where(f"members <= {BLOCK}")).withColumn("asks", F.lit(True)), ["hub"], min_percent)
-    large = located.where(f"members > {BLOCK}")
-    if not large.isEmpty():
-        links = links.union(_large_group_links(large, with_sets, min_percent))
+    # Candidates are few: while their list is short it travels to the texts.
+    n = chosen.count()
+    wanted = maybe_broadcast(chosen.select("wanted_id").distinct(), n)
+    texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi").select("id", "text")
+    sets = texts.mapInArrow(build, "node long, tokens binary").join(maybe_broadcast(chosen.drop("wanted_id"), n), "node")
+    links = _links(sets, "component", lambda tasks: similar_sets([_unpacked(t) for t in tasks.tokens], min_percent))
     linked = connected_components(links)
     # Written before the join, so that a hot group can be split over several tasks.
     placed = materialize(known.join(linked, "node", "left").select(

@@ -81,6 +81,7 @@ def brute_groups(texts):
 @pytest.mark.parametrize("block", [1024, 6])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    monkeypatch.setattr(jaccard_join, "SKETCH_BLOCK", block)
     texts = [None, "", " ", "One two", "one TWO", "a b c d e"] + variants(1, 12, 9)
     got = jaccard_join.near_duplicate_groups(table(spark, texts)).orderBy("id").collect()
     assert [(r.n_shingles, r.component_id) for r in got] == brute_groups(texts)
@@ -99,6 +100,22 @@ def test_near_duplicates_with_added_and_cut_text_equal_all_pairs(spark):
     assert [(r.n_shingles, r.component_id) for r in got] == brute_groups(texts)
 
 
+def test_sketches_keep_similar_sets_and_drop_most_others():
+    draw = np.random.default_rng(5)
+    sets = []
+    for size in (3, 7, 60, 64, 65, 900, 1030, 40_000):
+        base = draw.integers(0, 2 ** 64, size, np.uint64)
+        grown = np.concatenate([base, draw.integers(0, 2 ** 64, size // 3, np.uint64)])
+        sets += [np.unique(x) for x in (base, grown, base[size // 4:], draw.integers(0, 2 ** 64, size, np.uint64))]
+    sizes = np.array([len(s) for s in sets])
+    maybe = jaccard_join.maybe_similar([jaccard_join._sketch(s) for s in sets], sizes)
+    common = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+    similar = 100 * common >= 75 * (sizes[:, None] + sizes - common)
+    assert (maybe | ~similar).all() and (maybe == maybe.T).all()
+    large = sizes > 500
+    assert not (maybe & (common == 0))[np.ix_(large, large)].any()
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert jaccard_join.near_duplicate_groups(table(spark, [])).count() == 0
     kept = jaccard_join.drop_near_duplicates(table(spark, ["a b c", "A b c", "d"]))
