@@ -305,3 +305,30 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     rows = encoded.select("id", "ids")
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, bytes binary")
+
+
+def round_trip(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, ids, bytes)``: the token ids of every text and the bytes they decode to.
+
+    The same task encodes and decodes, so it needs one Python worker and one vocabulary.
+    Null and empty texts have no tokens and no bytes.
+    """
+    ensure_package(docs.sparkSession)
+    ranks = docs.sparkSession.sparkContext.broadcast(rank_file(docs, ranks_path))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = vocabulary_of(ranks.value)
+        encoder = Encoder(vocabulary)
+        for batch in batches:
+            for row, stop, data, offsets in text_slices(batch.column(1)):
+                ids, counts = encoder.encode(data, offsets)
+                ends = np.append(0, np.cumsum(counts)).astype(np.int32)
+                byte_ends = np.append(0, np.cumsum(vocabulary.lengths[ids]))[ends].astype(np.int32)
+                texts = pa.Array.from_buffers(pa.binary(), stop - row, [
+                    None, pa.py_buffer(byte_ends.tobytes()), pa.py_buffer(vocabulary.decode(ids).tobytes())])
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(row, stop - row), pa.ListArray.from_arrays(ends, ids.astype(np.int32)), texts],
+                    ["id", "ids", "bytes"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, bytes binary")

@@ -48,6 +48,8 @@ def test_encoded_rows_decode_to_their_texts(spark):
     encoded = byte_bpe.encode_texts(table(spark, texts), RANKS)
     assert [len(r.ids) == len(r.starts) for r in encoded.collect()] == [True] * 5
     assert [bytes(r.bytes).decode() for r in byte_bpe.decode_ids(encoded, RANKS).orderBy("id").collect()] == [t or "" for t in texts]
+    whole = byte_bpe.round_trip(table(spark, texts), RANKS).orderBy("id").collect()
+    assert [(r.ids, bytes(r.bytes).decode()) for r in whole] == [(r.ids, t or "") for r, t in zip(encoded.orderBy("id").collect(), texts)]
     assert byte_bpe.encode_texts(table(spark, []), RANKS).count() == 0
 
 
