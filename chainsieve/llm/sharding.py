@@ -1,9 +1,10 @@
 """Deal documents into shards that all hold the same mixture of sources.
 
 The rows of each source are shuffled by a seeded hash and ranked; a row's fractional rank
-says how far through its source it lies. Sorting all rows by fractional rank interleaves the
-sources in proportion, and cutting that order into equal runs gives every shard the mixture
-of the whole table.
+says how far through its source it lies. It holds a draw of its own, so that many sources of
+one row each spread evenly too. Sorting all rows by fractional rank interleaves the sources
+in proportion, and cutting that order into equal runs gives every shard the mixture of the
+whole table.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def interleaved_shards(docs: DataFrame, shards: int = 16, seed: int = 17, id_col
     rows = rows.withColumn("draw", seeded_fraction(seed, "id", "text_crc32"))
     ties = ["id", "text_crc32", "size"]
     ranked = with_running_totals(rows, ["source"], "draw", ties, "size", "own")
-    ranked = ranked.withColumn("depth", (F.col("own_rank") + 0.5) / F.col("own_rows"))
+    ranked = ranked.withColumn("depth", (F.col("own_rank") + F.col("draw")) / F.col("own_rows"))
     placed = with_running_totals(ranked, [], "depth", ["draw", *ties], "size", "all")
     placed = placed.withColumn("shard", F.expr(f"cast((all_rank * {shards}) div all_rows as int)"))
     first = F.expr(f"(shard * all_rows + {shards} - 1) div {shards}")
