@@ -50,7 +50,7 @@ def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     file_number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
     place = F.shiftleft(file_number, 40) + F.col("_metadata.row_index")
     rows = docs.select(F.struct("doc_id", place.alias("position")).alias("doc_id"), "text")
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(rows, rank_path()), rank_path())
+    decoded = byte_bpe.round_trip(rows, rank_path())
     return decoded.select("id.doc_id", "id.position", "ids", F.sha2("bytes", 256).alias("text_sha256"))
 
 
