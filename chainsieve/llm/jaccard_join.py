@@ -40,7 +40,6 @@ SKETCH_BLOCK = 4096
 SKETCH_BYTES_AT_ONCE = 512
 TOKEN_COLUMNS = 4096
 FEW_HOLDERS = 32
-HUB_MERGES = 1
 # Bits of the table that tells tasks which tokens others show as well: 16 MB for any corpus.
 HINT_BITS = 1 << 27
 # Bytes of each token that sets carry to the task that compares them.
@@ -174,16 +173,8 @@ def _candidate_groups(rows: DataFrame, common: DataFrame, nodes: DataFrame, size
                 & (((F.col("a.end") <= F.col("b.end")) & (F.col("b.size") <= F.col("a.reach")))
                    | ((F.col("b.end") <= F.col("a.end")) & (F.col("a.size") <= F.col("b.reach"))))
                 & (100 * F.col("b.size") >= percent * F.col("a.size")) & (100 * F.col("a.size") >= percent * F.col("b.size")))
-    paired = materialize(a.join(b, possible, "left_semi").drop("end"), "paired-members")
-    # Near copies meet at several hubs. Each hub joins the smallest one that its members
-    # know, so that fewer copies of their sets are sent.
-    merged = paired
-    for _ in range(HUB_MERGES):
-        smallest = merged.groupBy("node").agg(F.min("hub").alias("known"))
-        joined = merged.join(smallest, "node").groupBy("hub").agg(F.min("known").alias("into"))
-        merged = materialize(merged.join(joined, "hub").select(
-            F.col("into").alias("hub"), "node").distinct(), "merged-members")
-    return merged.select("hub", "node")
+    # Hubs stay apart: joining those with a member in common would soon join all of a large corpus.
+    return a.join(b, possible, "left_semi").select("hub", "node")
 
 
 def _folded(sketches: np.ndarray, width: int) -> np.ndarray:

@@ -102,6 +102,18 @@ def test_near_duplicates_with_added_and_cut_text_equal_all_pairs(spark):
     assert [(r.n_shingles, r.component_id) for r in got] == brute_groups(texts)
 
 
+def test_candidate_groups_do_not_grow_along_chains_of_texts(spark):
+    # Each text overlaps the next ones, so that neighbouring groups always have members in common.
+    words = [f"w{i}" for i in range(700)]
+    starts = range(0, 640, 3)
+    docs = table(spark, [" ".join(words[i:i + 60]) for i in starts]).selectExpr("doc_id as id", "text")
+    known, common = jaccard_join._common_first(docs, 5)
+    place = {r.node: 3 * r.id for r in known.collect()}
+    groups = jaccard_join._candidate_groups(docs, common, known.select("node", "n_shingles"), 5, 75).collect()
+    assert {r.node for r in groups} == set(place)
+    assert all(abs(place[r.hub] - place[r.node]) < 60 for r in groups)
+
+
 def test_sketches_keep_similar_sets_and_drop_most_others():
     draw = np.random.default_rng(5)
     sets = []
