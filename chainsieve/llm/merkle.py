@@ -1,9 +1,9 @@
 """Hash trees over a dataset, and checks of changed rows against them.
 
 Every source has a tree over its rows, and the roots of all sources have one above them.
-A check never changes a tree: each changed leaf makes a new version of it, which copies the
-ancestors of that leaf and shares all other nodes, so many changed rows are judged at once,
-each on its own.
+A check never changes a tree: each leaf that is read again makes a new version of it, which
+has its own ancestors of that leaf and shares all other nodes, so many rows are judged at
+once, each on its own.
 
 Trees are cut into aligned blocks of a few levels. A task holds the nodes of one block; the
 roots of all blocks are the leaves of the next layer, which is cut the same way. On the way
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.operators.windows import rank_all
-from chainsieve.session import ensure_package, materialize, maybe_broadcast
+from chainsieve.session import BROADCAST_ONCE_MAX_ROWS, ensure_package, materialize, maybe_broadcast
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FAN = 3
@@ -68,6 +68,13 @@ def _siblings(levels: list[list[str]], place: int) -> list[tuple[str, str]]:
     return path
 
 
+def folded_root(leaf: str, path: list[tuple[str, str]]) -> str:
+    """The root that a leaf leads to with the siblings on its way up."""
+    for left, right in path:
+        leaf = digest([left, leaf, right])
+    return leaf
+
+
 def _block(height: int) -> Column:
     return F.floor(F.col("pos") / FAN ** height).alias("block")
 
@@ -154,7 +161,7 @@ def verify_rows(docs: DataFrame, changed: dict[str, Column] | None = None, field
     ranked = rank_all(hashed, ["source", "id", "node"])
     # The place of its first leaf names a tree, which keeps trees in the order of sources.
     trees = materialize(ranked.groupBy("source").agg(F.min("rank").alias("tree"), F.count(F.lit(1)).alias("size")), "trees")
-    named = maybe_broadcast(trees.withColumnRenamed("source", "of"), trees.count())
+    named = maybe_broadcast(trees.withColumnRenamed("source", "of"), trees.count(), BROADCAST_ONCE_MAX_ROWS)
     leaves = materialize(ranked.join(named, F.col("source").eqNullSafe(F.col("of"))).select(
         "id", "node", "seen", "tree", "size", (F.col("rank") - F.col("tree")).alias("pos")), "placed-leaves")
     if trees.isEmpty():
@@ -169,16 +176,10 @@ def verify_rows(docs: DataFrame, changed: dict[str, Column] | None = None, field
         rest = [(step["left"], step["right"]) for step in top["path"]]
         shared = "".join(left + right for left, right in rest)
         proofs, folded = [], []
-        for place, (node, seen) in enumerate(zip(rows["node"], rows["seen"])):
+        for place, seen in enumerate(rows["seen"]):
             path = _siblings(levels, place)
             proofs.append(digest([left + right for left, right in path] + [shared]))
-            # A row read as before has the tree as it is; any other one makes a version.
-            if seen != node:
-                for left, right in path + rest:
-                    seen = digest([left, seen, right])
-            else:
-                seen = top["root"]
-            folded.append(seen)
+            folded.append(folded_root(seen, path + rest))
         return pd.DataFrame({"id": rows["id"], "leaf": rows["node"], "subroot": top["subroot"], "root": top["root"],
                              "proof_sha256": proofs, "folded_root": folded,
                              "verified": [f == top["root"] for f in folded]})

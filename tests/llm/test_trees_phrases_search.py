@@ -75,6 +75,13 @@ def test_changed_rows_fail_against_the_hash_trees(spark, levels):
     assert sorted(map(tuple, got.collect()), key=key) == sorted(plain_check(rows, without_breaks), key=key)
 
 
+def test_every_leaf_folds_to_its_root():
+    leaves = [digest(str(i)) for i in range(11)]
+    root, paths = climb(leaves, list(range(11)))
+    assert [merkle.folded_root(leaf, path) for leaf, path in zip(leaves, paths)] == [root] * 11
+    assert merkle.folded_root(leaves[1], paths[0]) != root
+
+
 def test_hash_trees_of_an_empty_table(spark):
     assert merkle.verify_rows(spark.createDataFrame([], DOCS)).count() == 0
 
