@@ -15,6 +15,8 @@ from pyspark.sql.window import Window
 
 from chainsieve.llm.ranking import seeded_fraction, with_running_totals
 from chainsieve.llm.rows import packed, unpacked
+from chainsieve.operators.windows import rank_all
+from chainsieve.session import materialize
 
 # Relative weights, dealt to the sources in code-point order and repeated.
 WEIGHTS = (5, 2, 1)
@@ -62,9 +64,9 @@ def due_time(done: Column, slope: Column) -> Column:
     return 2 * done / (start + F.sqrt(start * start + 4 * slope * done))
 
 
-def mixing_plan(docs: DataFrame, budget: float = 1.5, max_repeats: int = 2, seed: int = 29,
-                weights: tuple = WEIGHTS, slopes: tuple = SLOPES, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source") -> DataFrame:
+def reading_times(docs: DataFrame, budget: float = 1.5, max_repeats: int = 2, seed: int = 29,
+                  weights: tuple = WEIGHTS, slopes: tuple = SLOPES, id_col: str = "doc_id",
+                  text_col: str = "text", source_col: str = "source") -> DataFrame:
     """How often and when training reads each document; one row per row of ``docs``.
 
     Columns: ``id, source, size`` (words), ``source_size, target, taken`` (words, repeats
@@ -91,6 +93,20 @@ def mixing_plan(docs: DataFrame, budget: float = 1.5, max_repeats: int = 2, seed
                     (F.size("times") * F.col("size")).alias("taken"), "times"))
 
 
+def mixing_plan(docs: DataFrame, **options) -> DataFrame:
+    """:func:`reading_times` with ``places``: where each reading stands in training, from 0.
+
+    All sources are sorted together by time, equal times by id. ``options`` are those of
+    :func:`reading_times`.
+    """
+    plan = materialize(reading_times(docs, **options).withColumn("row", F.monotonically_increasing_id()), "reading-times")
+    reads = plan.select("row", "id", "source", "size", F.explode("times").alias("time"))
+    places = (rank_all(reads, ["time", "id", "source", "size", "row"], "place").groupBy("row")
+              .agg(F.array_sort(F.collect_list(F.col("place") - 1)).alias("places")))
+    return (plan.join(places, "row", "left").drop("row")
+            .withColumn("places", F.coalesce("places", F.array().cast("array<bigint>"))))
+
+
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     source_col: str = "source", **options) -> DataFrame:
     """The rows of ``docs`` in training order, repeated as the mix asks, with their columns.
@@ -98,7 +114,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents of which the mix takes nothing are left out. Rows that share an id and a size
     share one plan. The order is that of the partitions and of the rows in them.
     """
-    plan = mixing_plan(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options)
+    plan = reading_times(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options)
     reads = (plan.groupBy(F.col("id").alias("read_id"), F.col("source").alias("read_source"),
                           F.col("size").alias("read_size"))
              .agg(F.max("times").alias("times")).where(F.size("times") > 0))

@@ -86,10 +86,10 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the training mix takes, and when it first reads it."""
+    """How many words of each document the training mix takes, and when and at which place it first reads it."""
     return mixture.mixing_plan(table(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source",
-        F.get("times", F.lit(0)).alias("first_time"))
+        F.get("times", F.lit(0)).alias("first_time"), F.get("places", F.lit(0)).alias("first_place"))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,6 +127,15 @@ def test_mixture_meets_targets_in_order(spark):
     assert mixture.mixed_documents(docs).count() == sum(len(r.times) for r in plan)
 
 
+def test_mixing_plan_sorts_all_sources_together(spark):
+    docs = table(spark, [(i, "w " * (i % 17), f"s{i % 4}") for i in range(300)] + [(None, "a b", None), (7, "w " * 7, "s3")])
+    plan = mixture.mixing_plan(docs).collect()
+    reads = sorted((place, time, r.id) for r in plan for place, time in zip(r.places, r.times, strict=True))
+    assert [place for place, _, _ in reads] == list(range(len(reads)))
+    assert [time for _, time, _ in reads] == sorted(time for _, time, _ in reads)
+    assert [i for _, _, i in reads] == [r.doc_id for r in mixture.mixed_documents(docs).collect()]
+
+
 def test_due_time_inverts_the_schedule(spark):
     t, slope = 0.3, -0.5
     done = (1 - slope) * t + slope * t * t
