@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from chainsieve.llm.arrays import find_words, mix, shingle_hashes, text_slices, word_hashes
 from chainsieve.llm.rows import packed, unpacked
 from chainsieve.operators.graph import connected_components
-from chainsieve.session import ensure_package, materialize, maybe_broadcast
+from chainsieve.session import BROADCAST_ONCE_MAX_ROWS, ensure_package, materialize, maybe_broadcast
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -348,9 +348,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # Candidates are few: while their list is short it travels to the texts.
     n = chosen.count()
-    wanted = maybe_broadcast(chosen.select("wanted_id").distinct(), n)
+    wanted = maybe_broadcast(chosen.select("wanted_id").distinct(), n, BROADCAST_ONCE_MAX_ROWS)
     texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi").select("id", "text")
-    sets = texts.mapInArrow(build, "node long, tokens binary").join(maybe_broadcast(chosen.drop("wanted_id"), n), "node")
+    sets = texts.mapInArrow(build, "node long, tokens binary").join(maybe_broadcast(chosen.drop("wanted_id"), n, BROADCAST_ONCE_MAX_ROWS), "node")
     links = _links(sets, "component", lambda tasks: similar_sets([_unpacked(t) for t in tasks.tokens], min_percent))
     linked = connected_components(links)
     # Written before the join, so that a hot group can be split over several tasks.
@@ -372,4 +372,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").alias("dropped_id")).distinct(), "near-duplicates")
     rows = packed(docs, id=F.col(id_col))
     gone = F.col("id").eqNullSafe(F.col("dropped_id"))
-    return unpacked(rows.join(maybe_broadcast(dropped, dropped.count()), gone, "left_anti"))
+    return unpacked(rows.join(maybe_broadcast(dropped, dropped.count(), BROADCAST_ONCE_MAX_ROWS), gone, "left_anti"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.llm.arrays import find_words, mix, ranges, text_slices, word_hashes
-from chainsieve.session import ensure_package, materialize, maybe_broadcast
+from chainsieve.session import BROADCAST_ONCE_MAX_ROWS, ensure_package, materialize, maybe_broadcast
 
 WINDOW = 50
 GROUP_WORDS = 8
@@ -203,7 +203,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     wanted = distinct.groupBy("at.id", "at.print").agg(
         F.collect_list(F.struct("anchor", "content", "at.first", "at.windows")).alias("parts")).withColumnsRenamed(
         {"id": "own_id", "print": "own_print"})
-    holders = docs.join(maybe_broadcast(wanted, count), (F.col("id") == F.col("own_id")) & (F.col("print") == F.col("own_print")))
+    holders = docs.join(maybe_broadcast(wanted, count, BROADCAST_ONCE_MAX_ROWS), (F.col("id") == F.col("own_id")) & (F.col("print") == F.col("own_print")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -281,5 +281,5 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
 
     same = (F.col("id") == F.col("late_id")) & (F.col("print") == F.col("late_print"))
     n_runs = late.agg(F.coalesce(F.sum(F.size("runs")), F.lit(0))).first()[0]
-    return rows.join(maybe_broadcast(late, n_runs), same, "left").select("id", "text", "runs").mapInArrow(
+    return rows.join(maybe_broadcast(late, n_runs, BROADCAST_ONCE_MAX_ROWS), same, "left").select("id", "text", "runs").mapInArrow(
         cut, f"id {id_type}, n_words long, n_removed long, kept_text string, removed array<struct<start:long,end:long>>")

@@ -65,12 +65,12 @@ def pointer_tables(blocks: DataFrame, max_rounds: int = 64) -> tuple[DataFrame,
     for _ in range(max_rounds):
         if seen["pending"] == 0:
             return state, tables
-        # The pointer table has one row per block; it is broadcast when its measured size
-        # allows, so a round is a single map stage over the header table.
+        # The pointer table has one row per block; while it is short it is broadcast, so a round
+        # is a single map stage. Settled blocks look up themselves, as they share few roots.
         s2 = maybe_broadcast(state, n_blocks).select(F.col("node").alias("n2"), F.col("anc").alias("a2"),
                           F.col("dist").alias("d2"), F.col("status").alias("s2"))
-        nxt = state.join(s2, state.anc == s2.n2, "left")
         pending = F.col("status") == _PENDING
+        nxt = state.join(s2, F.when(pending, F.col("anc")).otherwise(F.col("node")) == F.col("n2"), "left")
         state = nxt.select(
             "node",
             F.when(pending, F.col("a2")).otherwise(F.col("anc")).alias("anc"),

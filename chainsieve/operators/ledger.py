@@ -24,7 +24,7 @@ from chainsieve.functions.columns import (
     script_type,
 )
 from chainsieve.operators import chain
-from chainsieve.session import ensure_package, materialize, maybe_broadcast
+from chainsieve.session import BROADCAST_ONCE_MAX_ROWS, ensure_package, materialize, maybe_broadcast
 
 
 def classify_outputs(outputs: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ class Ledger:
             mb = self.blocks.where("is_main").select("block_hash", "height", "block_time")
             self._counts["main_blocks"] = mb.count()
             self._cache["main_blocks"] = mb
-        return maybe_broadcast(self._cache["main_blocks"], self._counts["main_blocks"])
+        return maybe_broadcast(self._cache["main_blocks"], self._counts["main_blocks"], BROADCAST_ONCE_MAX_ROWS)
 
     @property
     def tip_height(self) -> int:
@@ -165,7 +165,7 @@ class Ledger:
             # A block has one coinbase as a rule, so their list is about as long as the chain.
             rewards = self.coinbase_positions.withColumn("of_coinbase", F.lit(True))
             found = resolve_candidates(self.inputs, self.outputs).join(
-                maybe_broadcast(rewards, rewards.count()), ["height", "tx_index"], "left")
+                maybe_broadcast(rewards, rewards.count(), BROADCAST_ONCE_MAX_ROWS), ["height", "tx_index"], "left")
             self._keep("spends", found.withColumn("of_coinbase", F.coalesce("of_coinbase", F.lit(False))), ["height", "tx_index"])
         return self._cache["spends"]
 

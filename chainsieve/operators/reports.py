@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chainsieve.functions.columns import expand_pubkey_udf, subsidy, utc_day
 from chainsieve.operators.ledger import Ledger, earlier
-from chainsieve.session import cut, maybe_broadcast
+from chainsieve.session import BROADCAST_ONCE_MAX_ROWS, cut, maybe_broadcast
 
 DEC = "decimal(38,0)"
 
@@ -338,10 +338,10 @@ def stale_block_report(led: Ledger) -> DataFrame:
     stale, seen = cut(led.blocks.where(F.col("height").isNotNull() & ~F.col("is_main"))
                       .select("block_hash", "height", "block_time"), F.count(F.lit(1)).alias("n"))
     stale_txs, seen_tx = cut(
-        led.raw_txs.join(maybe_broadcast(stale.select("block_hash"), seen["n"]), "block_hash", "left_semi")
+        led.raw_txs.join(maybe_broadcast(stale.select("block_hash"), seen["n"], BROADCAST_ONCE_MAX_ROWS), "block_hash", "left_semi")
         .select("block_hash", "txid").distinct(), F.count(F.lit(1)).alias("n"))
     carried = (led.txs.select("txid")
-               .join(maybe_broadcast(stale_txs.select("txid").distinct(), seen_tx["n"]), "txid", "left_semi")
+               .join(maybe_broadcast(stale_txs.select("txid").distinct(), seen_tx["n"], BROADCAST_ONCE_MAX_ROWS), "txid", "left_semi")
                .distinct().withColumn("_main", F.lit(True)))
     per = (stale_txs.join(carried, "txid", "left")
            .groupBy("block_hash").agg(F.count(F.lit(1)).alias("n_tx"),

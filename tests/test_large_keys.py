@@ -25,6 +25,11 @@ def test_look_up_takes_each_row_once(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_long_tables_do_not_pass_through_the_driver_in_each_round(spark):
+    hinted = lambda rows: "broadcast" in session.maybe_broadcast(spark.range(3), rows)._jdf.queryExecution().logical().toString()
+    assert hinted(1000) and not hinted(500_000)
+
+
 def test_cached_side_of_a_loop_is_not_shuffled_again(spark, monkeypatch):
     monkeypatch.setattr(session, "BROADCAST_MAX_ROWS", 0)
     edges = spark.range(1000).select((F.col("id") % 50).alias("src"), F.col("id").alias("dst"))
