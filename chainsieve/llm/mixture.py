@@ -75,8 +75,9 @@ def reading_times(docs: DataFrame, budget: float = 1.5, max_repeats: int = 2, se
     source misses its target by less than its longest document. Null sources form a source;
     empty texts have size 0. Rows equal in id and size are interchangeable.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                       word_count(text_col).alias("size"))
+    # Written once, so that words are counted in a single pass.
+    rows = materialize(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                                   word_count(text_col).alias("size")), "document-sizes")
     rows = rows.withColumn("draw", seeded_fraction(seed, "id", "size"))
     queue = with_running_totals(rows, ["source"], "draw", ["id", "size"], "size", "own")
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
