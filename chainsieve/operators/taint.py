@@ -71,28 +71,45 @@ def taint_by_hops(spends: DataFrame, sources: DataFrame, max_rounds: int = 1_000
 # one task, so its size bounds task memory; rounds are bounded by the windows a path crosses.
 WINDOW_SIZE = 500_000
 
+# Cases whose values one task carries through a window together. Links travel once for all of them.
+CASES_AT_ONCE = 32
+
 _VALUE_SCHEMA = "case string, height bigint, tx_index int, d double"
 
 
 def _propagate(seeds, links):
-    """Push seed values through a window's internal links in chain order.
+    """Push the seed values of some cases through a window's internal links in chain order.
 
     Links run from earlier to later positions, so visiting them by receiver position sees
-    every funder's value complete before it is used.
+    every funder's value complete before it is used. A seed row without a value names a
+    source of its case, which takes nothing in.
     """
+    import numpy as np
     import pandas as pd
-    val: dict[tuple[int, int], float] = {}
-    for h, i, d in zip(seeds["height"], seeds["tx_index"], seeds["d"]):
-        val[(h, i)] = val.get((h, i), 0.0) + d
-    if len(links):
-        links = links.sort_values(["s_h", "s_i", "f_h", "f_i"])
-        for fh, fi, sh, si, w in zip(links["f_h"], links["f_i"], links["s_h"], links["s_i"], links["w"]):
-            v = val.get((fh, fi))
-            if v:
-                val[(sh, si)] = val.get((sh, si), 0.0) + w * v
-    keys = [k for k, v in val.items() if v != 0.0]
-    return pd.DataFrame({"height": [k[0] for k in keys], "tx_index": [k[1] for k in keys],
-                         "d": [val[k] for k in keys]})
+    place = lambda h, i: (h.to_numpy(np.int64) << 32) + i.to_numpy(np.int64)
+    case, names = pd.factorize(seeds["case"])
+    ends = [place(seeds["height"], seeds["tx_index"]), place(links["f_h"], links["f_i"]), place(links["s_h"], links["s_i"])]
+    spots, index = np.unique(np.concatenate(ends), return_inverse=True)
+    at, funder, spender = np.split(index, np.cumsum([len(ends[0]), len(ends[1])]))
+    value = np.zeros((len(spots), len(names)))
+    d = seeds["d"].to_numpy(float)
+    given = ~np.isnan(d)
+    np.add.at(value, (at[given], case[given]), d[given])
+    closed: dict[int, list[int]] = {}
+    for s, c in zip(at[~given].tolist(), case[~given].tolist()):
+        closed.setdefault(s, []).append(c)
+    live = value.any(axis=1).tolist()
+    order = np.lexsort((funder, spender))
+    for f, s, w in zip(funder[order].tolist(), spender[order].tolist(), links["w"].to_numpy()[order].tolist()):
+        if live[f]:
+            part = value[f] * w
+            if s in closed:
+                part[closed[s]] = 0.0
+            value[s] += part
+            live[s] = True
+    spot, column = np.nonzero(value)
+    return pd.DataFrame({"case": names.to_numpy()[column] if len(column) else [], "height": spots[spot] >> 32,
+                         "tx_index": spots[spot] & 0xFFFFFFFF, "d": value[spot, column]})
 
 
 def position_windows(links: DataFrame, sources: DataFrame, size: int) -> DataFrame:
@@ -128,8 +145,8 @@ def taint_of_cases(spends: DataFrame, sources: DataFrame, window_size: int | Non
 
     Transactions are split into windows of at most ``window_size`` txs and links (default:
     ``WINDOW_SIZE``). Each round, every window that received value
-    solves all of its internal links in one task per case (``cogroup`` + ``applyInPandas``, windows
-    in parallel), and only links leaving a window carry value into the next round. Rounds are
+    solves all of its internal links in one task for up to about ``CASES_AT_ONCE`` cases (``cogroup`` +
+    ``applyInPandas``, windows in parallel), and only links leaving a window carry value into the next round. Rounds are
     therefore bounded by the windows a tainted path crosses, not by its number of hops. Every
     round's values are written to the shared folder and summed at the end; reaching the round
     limit raises.
@@ -156,22 +173,28 @@ def taint_of_cases(spends: DataFrame, sources: DataFrame, window_size: int | Non
     path = work_path(spark, "taint-values")
     arrivals = src.join(at("s_h", "s_i", "win"), ["s_h", "s_i"]).select(
         "case", F.col("s_h").alias("height"), F.col("s_i").alias("tx_index"), "win", F.lit(1.0).alias("d"))
+    closed, _ = cut(arrivals.withColumn("d", F.lit(None).cast("double")))
+    n_groups = -(-n_cases // CASES_AT_ONCE)
+    grouped = lambda df: df.withColumn("cases", F.pmod(F.xxhash64("case"), F.lit(n_groups)))
+    parts: list[str] = []
     for _ in range(max_rounds):
         # The span of window numbers bounds how many distinct windows are active.
         arrivals, now = cut(arrivals, F.count(F.lit(1)).alias("n"), (F.max("win") - F.min("win") + 1).alias("w"))
         if now["n"] == 0:
             cross.unpersist()
-            total = spark.read.schema(_VALUE_SCHEMA).parquet(path)
+            total = spark.read.schema(_VALUE_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], _VALUE_SCHEMA)
             return (total.groupBy("case", "height", "tx_index").agg(F.sum("d").alias("taint"))
                     .where(F.col("taint") != 0))
-        # The alias makes it a column apart from that of the arrivals, which meet it again below.
-        active = maybe_broadcast(arrivals.select(F.col("case").alias("case"), "win").distinct(), now["w"] * n_cases)
-        carried = inner.join(active, "win").join(sealed, ["case", "s_h", "s_i"], "left_anti")
-        values = (arrivals.groupBy("case", "win").cogroup(carried.groupBy("case", "win"))
-                  .applyInPandas(lambda key, a, b: _propagate(a, b).assign(case=key[0]), _VALUE_SCHEMA))
-        values, made = cut(values, F.count(F.lit(1)).alias("n"))
-        values.write.mode("append").parquet(path)
-        arrivals = (cross.join(maybe_broadcast(values.withColumnsRenamed({"height": "f_h", "tx_index": "f_i"}), made["n"]), ["f_h", "f_i"])
+        # The aliases make them columns apart from those of the arrivals, which meet them again below.
+        active = maybe_broadcast(grouped(arrivals).select(F.col("cases").alias("cases"), F.col("win").alias("win")).distinct(),
+                                 now["w"] * n_groups)
+        seeds = grouped(arrivals).unionByName(grouped(closed).join(active, ["cases", "win"], "left_semi"))
+        values = (seeds.groupBy("cases", "win").cogroup(inner.join(active, "win").groupBy("cases", "win"))
+                  .applyInPandas(lambda a, b: _propagate(a, b), _VALUE_SCHEMA))
+        parts.append(f"{path}/{len(parts)}")
+        values.write.parquet(parts[-1])
+        values = spark.read.schema(_VALUE_SCHEMA).parquet(parts[-1])
+        arrivals = (cross.join(maybe_broadcast(values.withColumnsRenamed({"height": "f_h", "tx_index": "f_i"}), values.count()), ["f_h", "f_i"])
                     .groupBy("case", "s_h", "s_i", F.col("s_w").alias("win"))
                     .agg(F.sum(F.col("d") * F.col("w")).alias("d"))
                     .where(F.col("d") != 0).join(sealed, ["case", "s_h", "s_i"], "left_anti")

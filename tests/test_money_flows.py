@@ -3,6 +3,7 @@
 import collections
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from chainsieve.operators import circulation, peeling, taint
@@ -162,3 +163,12 @@ def test_sources_of_one_case_are_ordinary_to_others(spark, window):
         spark.createDataFrame([(c, *p) for c, at in sources.items() for p in at], "case string, height long, tx_index int"), window)
     want = {(c, *p): v for c, at in sources.items() for p, v in plain_taint(spends, at).items()}
     assert {tuple(r)[:3]: r.taint for r in got.collect()} == pytest.approx(want)
+
+
+def test_cases_share_the_links_of_a_window():
+    links = pd.DataFrame([(0, 0, 0, 1, 0.5), (0, 1, 1, 0, 1.0), (1, 0, 1, 2, 0.25)], columns=["f_h", "f_i", "s_h", "s_i", "w"])
+    # The second case has a source of its own at (1, 0), which takes nothing in.
+    seeds = pd.DataFrame([("a", 0, 0, 1.0), ("b", 0, 0, 1.0), ("b", 1, 0, 1.0), ("b", 1, 0, None)], columns=["case", "height", "tx_index", "d"])
+    got = {(r.case, r.height, r.tx_index): r.d for r in taint._propagate(seeds, links).itertuples()}
+    assert got == {("a", 0, 0): 1.0, ("a", 0, 1): 0.5, ("a", 1, 0): 0.5, ("a", 1, 2): 0.125,
+                   ("b", 0, 0): 1.0, ("b", 0, 1): 0.5, ("b", 1, 0): 1.0, ("b", 1, 2): 0.25}
