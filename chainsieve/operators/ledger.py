@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from chainsieve.functions.columns import (
     ZERO_HASH,
@@ -24,7 +25,7 @@ from chainsieve.functions.columns import (
     script_type,
 )
 from chainsieve.operators import chain
-from chainsieve.session import BROADCAST_ONCE_MAX_ROWS, ensure_package, materialize, maybe_broadcast
+from chainsieve.session import ensure_package, materialize, maybe_broadcast
 
 
 def classify_outputs(outputs: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def resolve_candidates(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     on (txid, vout); grouping on keys that include them reuses that partitioning.
     """
     i = inputs.where(~F.col("is_coinbase")).select(
-        "txid", "vin", "height", "tx_index", "block_time", "prev_txid", "prev_vout")
+        "txid", "vin", "height", "tx_index", "block_time", "prev_txid", "prev_vout", "of_coinbase")
     o = outputs.select(
         F.col("txid").alias("o_txid"), F.col("vout").alias("o_vout"),
         F.col("height").alias("prev_height"), F.col("tx_index").alias("prev_tx_index"),
@@ -63,11 +64,11 @@ def resolve_candidates(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     best = F.max_by(F.struct("prev_height", "prev_tx_index", "prev_block_time", "value",
                              "script_type", "address"),
                     F.struct("prev_height", "prev_tx_index"))
-    return (cand.groupBy("prev_txid", "prev_vout", "txid", "vin", "height", "tx_index", "block_time")
+    return (cand.groupBy("prev_txid", "prev_vout", "txid", "vin", "height", "tx_index", "block_time", "of_coinbase")
             .agg(best.alias("s"))
             .select("txid", "vin", "height", "tx_index", "block_time", "prev_txid", "prev_vout",
                     "s.prev_height", "s.prev_tx_index", "s.prev_block_time", "s.value",
-                    "s.script_type", "s.address"))
+                    "s.script_type", "s.address", "of_coinbase"))
 
 
 class Ledger:
@@ -116,7 +117,7 @@ class Ledger:
             mb = self.blocks.where("is_main").select("block_hash", "height", "block_time")
             self._counts["main_blocks"] = mb.count()
             self._cache["main_blocks"] = mb
-        return maybe_broadcast(self._cache["main_blocks"], self._counts["main_blocks"], BROADCAST_ONCE_MAX_ROWS)
+        return maybe_broadcast(self._cache["main_blocks"], self._counts["main_blocks"])
 
     @property
     def tip_height(self) -> int:
@@ -126,8 +127,9 @@ class Ledger:
         return self._counts["tip"]
 
     def _on_main(self, df: DataFrame, key: list[str]) -> DataFrame:
-        # Whole-row copies share their key within a block; keep one of each.
-        return df.join(self.main_blocks, "block_hash").dropDuplicates(["block_hash", *key])
+        # Whole-row copies share their key within a block; keep one of each. One shuffle by block
+        # serves the join and the grouping, and rows of a block share most of their bytes.
+        return df.repartition("block_hash").join(self.main_blocks, "block_hash").dropDuplicates(["block_hash", *key])
 
     # -- transactions, inputs, outputs ----------------------------------------------------
     @property
@@ -139,14 +141,21 @@ class Ledger:
             ["height", "tx_index"])
 
     @property
-    def inputs(self) -> DataFrame:
-        """Main-chain inputs with position and ``is_coinbase`` (upstream txid all zero)."""
+    def _marked_inputs(self) -> DataFrame:
+        # Whether a coinbase is among a transaction's inputs is asked while its block is in one task.
+        own = F.col("prev_txid") == F.lit(ZERO_HASH)
+        whole_tx = Window.partitionBy("block_hash", "tx_index")
         return self._keep("inputs", self._on_main(self.raw_inputs, ["tx_index", "vin"]).select(
             "txid", "block_hash", "height", "tx_index", "block_time", "vin", "prev_txid",
-            "prev_vout", "script", "sequence",
-            (F.col("prev_txid") == F.lit(ZERO_HASH)).alias("is_coinbase")),
+            "prev_vout", "script", "sequence", own.alias("is_coinbase"),
+            F.coalesce(F.bool_or(own).over(whole_tx), F.lit(False)).alias("of_coinbase")),
             ["height", "tx_index"])
 
+    @property
+    def inputs(self) -> DataFrame:
+        """Main-chain inputs with position and ``is_coinbase`` (upstream txid all zero)."""
+        return self._marked_inputs.drop("of_coinbase")
+
     @property
     def outputs(self) -> DataFrame:
         """Main-chain outputs with position, ``script_type`` and binary ``address``."""
@@ -161,13 +170,7 @@ class Ledger:
 
         ``of_coinbase`` marks real inputs that a coinbase carries besides its own.
         """
-        if "spends" not in self._cache:
-            # A block has one coinbase as a rule, so their list is about as long as the chain.
-            rewards = self.coinbase_positions.withColumn("of_coinbase", F.lit(True))
-            found = resolve_candidates(self.inputs, self.outputs).join(
-                maybe_broadcast(rewards, rewards.count(), BROADCAST_ONCE_MAX_ROWS), ["height", "tx_index"], "left")
-            self._keep("spends", found.withColumn("of_coinbase", F.coalesce("of_coinbase", F.lit(False))), ["height", "tx_index"])
-        return self._cache["spends"]
+        return self._keep("spends", resolve_candidates(self._marked_inputs, self.outputs), ["height", "tx_index"])
 
     @property
     def payments(self) -> DataFrame:

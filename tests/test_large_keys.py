@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from chainsieve import session
 from chainsieve.operators import graph, taint
+from chainsieve.operators.ledger import Ledger
+from tests.conftest import data_dir
 
 
 def test_components_with_hot_keys_looked_up_apart(spark, monkeypatch):
@@ -30,6 +32,27 @@ def test_long_tables_do_not_pass_through_the_driver_in_each_round(spark):
     assert hinted(1000) and not hinted(500_000)
 
 
+def test_long_tables_are_shuffled_however_few_bytes_they_take(spark):
+    plan = lambda rows: spark.range(9).join(session.maybe_broadcast(spark.range(3), rows), "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan(1000) and "BroadcastHashJoin" not in plan(500_000)
+
+
+def test_blocks_of_a_long_chain_are_not_broadcast(spark):
+    led = Ledger.from_parquet(spark, data_dir())
+    led.main_blocks
+    led._counts["main_blocks"] = 500_000
+    plan = led._on_main(led.raw_inputs, ["tx_index", "vin"])._jdf.queryExecution().executedPlan().toString()
+    # Inputs and blocks are dealt once each, and the grouping finds the inputs in place.
+    assert "Broadcast" not in plan and plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_links_stay_in_place_for_grouped_rows(spark):
+    kept = session.keep_dealt(spark.range(1000).select((F.col("id") % 50).alias("block")), 1000, None, "block")
+    parts = kept.rdd.getNumPartitions()
+    kept.unpersist()
+    assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_cached_side_of_a_loop_is_not_shuffled_again(spark, monkeypatch):
     monkeypatch.setattr(session, "BROADCAST_MAX_ROWS", 0)
     edges = spark.range(1000).select((F.col("id") % 50).alias("src"), F.col("id").alias("dst"))
