@@ -181,7 +181,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, n_rows: in
         return rows.join(F.broadcast(table.drop(weight)), key)
     hot = F.col(weight) > max(SALT_CHUNK, n_rows // BROADCAST_MAX_ROWS)
     few = F.broadcast(table.where(hot).drop(weight))
-    rest = rows.join(few.select(key), key, "left_anti").join(table.where(~hot).drop(weight), key)
+    rest = rows.join(few.select(key), key, "left_anti").join(table.where(~hot).drop(weight).hint("merge"), key)
     return rows.join(few, key).unionByName(rest)
 
 

@@ -37,6 +37,13 @@ def test_long_tables_are_shuffled_however_few_bytes_they_take(spark):
     assert "BroadcastHashJoin" in plan(1000) and "BroadcastHashJoin" not in plan(500_000)
 
 
+def test_busy_keys_alone_are_broadcast_by_a_long_look_up(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BROADCAST_MAX_ROWS", 10)
+    rows = spark.range(90).select((F.col("id") % 7).alias("k"), "id")
+    found = graph.look_up(rows, rows.groupBy("k").agg(F.count(F.lit(1)).alias("n")), "k", "n", 90)
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_blocks_of_a_long_chain_are_not_broadcast(spark):
     led = Ledger.from_parquet(spark, data_dir())
     led.main_blocks
