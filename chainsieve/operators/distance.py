@@ -24,9 +24,10 @@ def distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     Edges stay where they are between rounds; only the newly reached addresses travel. An
     address with very many payees is looked up apart, so that no task gets all its edges.
     """
+    edges = materialize(edges.select("src", "dst"), "edges")
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n_out"))
     degrees, seen = cut(out, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("n_out"), F.lit(0)).alias("m"))
-    links = keep_dealt(materialize(edges.select("src", "dst"), "edges"), seen["m"], seen["n"], "src")
+    links = keep_dealt(edges, seen["m"], seen["n"], "src")
     new = seeds.where("address is not null").select("address").distinct().select(
         "address", F.lit(0).alias("hops"), F.col("address").alias("seed"))
     new, found = cut(new, F.count(F.lit(1)).alias("n"))
