@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chainsieve.operators.graph import look_up
 from chainsieve.operators.windows import running_totals
-from chainsieve.session import cut, ensure_package, partitions_for
+from chainsieve.session import cut, ensure_package, keep_dealt, materialize
 
 # Addresses and links a block holds, at most about twice as many; it bounds a task's memory.
 BLOCK_SIZE = 500_000
@@ -71,11 +71,12 @@ def spread_smallest(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` with the smallest ``up`` of all that lead to each and ``down`` of all it leads to.
 
     ``nodes`` holds ``(node, block, degree, up, down)``, ``links`` distinct pairs
-    ``(src, dst, src_block, dst_block)`` between them. Paths may be of any length.
+    ``(src, dst, src_block, dst_block)`` between them, best stored. Paths may be of any length.
     """
-    links, seen = cut(links, F.count(F.lit(1)).alias("n"), F.count_if(F.col("src_block") != F.col("dst_block")).alias("cross"))
-    inner = links.where("src_block = dst_block").select(F.col("src_block").alias("block"), "src", "dst").repartition(
-        partitions_for(nodes.sparkSession, seen["n"], BLOCK_SIZE), "block").persist()
+    seen = links.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("src_block") != F.col("dst_block")).alias("cross")).first()
+    # They meet the nodes of their block in each round, and stay in place for it.
+    inner = keep_dealt(links.where("src_block = dst_block").select(F.col("src_block").alias("block"), "src", "dst"),
+                       seen["n"], None, "block")
     cross = links.where("src_block != dst_block").select("src", "dst")
     nodes = nodes.withColumn("moved", F.lit(True))
     while True:
@@ -114,7 +115,7 @@ def payment_core(edges: DataFrame, block_size: int | None = None) -> DataFrame:
     side or of an address with itself are left out.
     """
     ensure_package(edges.sparkSession)
-    edges = edges.where("src != dst")
+    edges = materialize(edges.where("src != dst").select("src", "dst", "first_height", "first_tx_index"), "edges")
     nodes, seen = cut(address_blocks(edges, block_size or BLOCK_SIZE), F.coalesce(F.sum("degree"), F.lit(0)).alias("n"))
     n_links = seen["n"] // 2
     all_links, _ = cut(_with_ends(edges.select("src", "dst"), nodes, n_links, "block"))
