@@ -29,12 +29,17 @@ from chainsieve.sources.edgefiles import filesystem_for
 
 LEDGER_TABLES = ("block_headers", "ledger_txs", "tx_inputs", "tx_outputs")
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Files that one micro-batch takes at most, by size. Each micro-batch costs a merge, so their number
+# should follow the amount of data and not how many files it is spread over.
+BATCH_BYTES = 1 << 30
 
 
 def block_file_stream(spark: SparkSession, watch_dir: str, store_root: str, checkpoint: str,
-                      max_files_per_trigger: int = 8, available_now: bool = True) -> StreamingQuery:
+                      max_bytes_per_trigger: int = BATCH_BYTES, available_now: bool = True) -> StreamingQuery:
     """Ingest block files as they land under ``watch_dir`` into a :class:`BlockStore`.
 
+    A micro-batch takes all waiting files up to ``max_bytes_per_trigger``, and at least one.
+
     Paths are stored relative to ``watch_dir``. The checkpoint records which files each
     micro-batch took, and the store records processed files, so a restart neither skips
     nor repeats a file.
@@ -49,7 +54,7 @@ def block_file_stream(spark: SparkSession, watch_dir: str, store_root: str, chec
 
     stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", "*.dat").option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("pathGlobFilter", "*.dat").option("maxBytesPerTrigger", max_bytes_per_trigger)
               .load(root))
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

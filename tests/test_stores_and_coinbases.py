@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from chainsieve.operators import graph
 from chainsieve.operators.incremental import BlockStore
 from chainsieve.operators.ledger import Ledger
+from chainsieve.streaming.ledger_streams import block_file_stream
 from tests.conftest import data_dir
 
 
@@ -18,6 +19,18 @@ def test_merge_takes_new_files_under_a_used_batch_name(spark, tmp_path):
     assert sorted(r.path for r in store.processed().collect()) == paths
 
 
+def test_waiting_block_files_are_merged_at_once(spark, tmp_path):
+    content = bytes(spark.read.parquet(f"{data_dir('sf0.001')}/block_files.parquet").first().content)
+    watch, names = tmp_path / "watch", [f"blk{n:05d}.dat" for n in range(10)]
+    watch.mkdir()
+    for name in names:
+        (watch / name).write_bytes(content)
+    block_file_stream(spark, str(watch), str(tmp_path / "store"), str(tmp_path / "checkpoint")).awaitTermination()
+    store = BlockStore(spark, str(tmp_path / "store"))
+    assert sorted(r.path for r in store.processed().collect()) == names
+    assert store.commits.latest()["version"] == 0
+
+
 def test_coinbase_with_a_real_input_makes_no_edge(spark):
     zero, block = b"\0" * 32, b"\1" * 32
     key_hash = lambda n: b"\x76\xa9\x14" + bytes([n]) * 20 + b"\x88\xac"
