@@ -98,10 +98,12 @@ class LedgerRowStore:
 
 
 def ledger_row_streams(spark: SparkSession, source_dirs: dict[str, str], store: LedgerRowStore,
-                       checkpoint_root: str, on_batch=None) -> list[StreamingQuery]:
+                       checkpoint_root: str, on_batch=None,
+                       max_bytes_per_trigger: int = BATCH_BYTES) -> list[StreamingQuery]:
     """One file stream per ledger table, each appending micro-batches to ``store``.
 
     ``on_batch(table, batch_id)`` runs after each append, e.g. to refresh derived tables.
+    A micro-batch takes all waiting files up to ``max_bytes_per_trigger``, and at least one.
     """
     ensure_package(spark)
     queries = []
@@ -113,7 +115,7 @@ def ledger_row_streams(spark: SparkSession, source_dirs: dict[str, str], store:
             if on_batch is not None:
                 on_batch(table, batch_id)
 
-        q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source_dirs[table])
+        q = (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(source_dirs[table])
              .writeStream.foreachBatch(sink)
              .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{table}")
              .trigger(availableNow=True).start())

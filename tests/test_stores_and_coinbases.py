@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from chainsieve.operators import graph
 from chainsieve.operators.incremental import BlockStore
 from chainsieve.operators.ledger import Ledger
-from chainsieve.streaming.ledger_streams import block_file_stream
+from chainsieve.streaming.ledger_streams import LEDGER_TABLES, LedgerRowStore, block_file_stream, ledger_row_streams
 from tests.conftest import data_dir
 
 
@@ -31,6 +31,20 @@ def test_waiting_block_files_are_merged_at_once(spark, tmp_path):
     assert store.commits.latest()["version"] == 0
 
 
+def test_waiting_ledger_files_share_a_micro_batch(spark, tmp_path):
+    sources = {t: str(tmp_path / "watch" / t) for t in LEDGER_TABLES}
+    rows = {t: spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet") for t in LEDGER_TABLES}
+    for t, path in sources.items():
+        rows[t].repartition(3).write.parquet(path)
+    for limit, n_batches in ((None, 1), (1, 3)):
+        store = LedgerRowStore(spark, str(tmp_path / f"store-{n_batches}"))
+        options = {} if limit is None else {"max_bytes_per_trigger": limit}
+        for query in ledger_row_streams(spark, sources, store, str(tmp_path / f"checkpoint-{n_batches}"), **options):
+            query.awaitTermination()
+        assert {len(store.batches(t)) for t in LEDGER_TABLES} == {n_batches}
+        assert all(store.table(t).count() == rows[t].count() for t in LEDGER_TABLES)
+
+
 def test_coinbase_with_a_real_input_makes_no_edge(spark):
     zero, block = b"\0" * 32, b"\1" * 32
     key_hash = lambda n: b"\x76\xa9\x14" + bytes([n]) * 20 + b"\x88\xac"
