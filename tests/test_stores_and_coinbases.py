@@ -23,7 +23,7 @@ def test_waiting_block_files_are_merged_at_once(spark, tmp_path):
     content = bytes(spark.read.parquet(f"{data_dir('sf0.001')}/block_files.parquet").first().content)
     watch, names = tmp_path / "watch", [f"blk{n:05d}.dat" for n in range(10)]
     watch.mkdir()
-    for name in names:
+    for name in names:  # one file under ten names, made up for the test
         (watch / name).write_bytes(content)
     block_file_stream(spark, str(watch), str(tmp_path / "store"), str(tmp_path / "checkpoint")).awaitTermination()
     store = BlockStore(spark, str(tmp_path / "store"))
