@@ -38,6 +38,8 @@ COMMON_IN_BATCH = 3
 BLOCK = 2048
 SKETCH_BLOCK = 4096
 SKETCH_BYTES_AT_ONCE = 512
+# Members of a large group that every part of it is compared with at first, about so many.
+SEEDS = 32
 TOKEN_COLUMNS = 4096
 FEW_HOLDERS = 32
 # Bits of the table that tells tasks which tokens others show as well: 16 MB for any corpus.
@@ -302,6 +304,14 @@ def _in_blocks(groups: DataFrame, key: str, block: int) -> DataFrame:
             .where("i < j or shares = 1").drop("members", "shares", "own", "other"))
 
 
+def _in_parts(groups: DataFrame, key: str, block: int) -> DataFrame:
+    """Tasks ``(key, i, j)`` that each hold a part of a group and all its rows marked ``everywhere``."""
+    shares = F.expr(f"(2 * members + {block} - 1) div {block}")
+    parts = F.expr("if(everywhere, sequence(0L, shares - 1), array(own))")
+    return (groups.withColumn("shares", shares).withColumn("own", F.pmod(F.xxhash64("node"), F.col("shares")))
+            .withColumn("i", F.explode(parts)).withColumn("j", F.col("i")).select(key, "node", "i", "j"))
+
+
 def _links(tasks: DataFrame, key: str, near: Callable[[pd.DataFrame], np.ndarray]) -> DataFrame:
     """Links ``(a, b)`` that connect all nodes of each task that are ``near`` each other."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -312,6 +322,34 @@ def _links(tasks: DataFrame, key: str, near: Callable[[pd.DataFrame], np.ndarray
     return tasks.groupBy(key, "i", "j").applyInPandas(compare, "a long, b long")
 
 
+def _group_links(groups: DataFrame, key: str, block: int, with_values: Callable[[DataFrame], DataFrame],
+                 near: Callable[[pd.DataFrame], np.ndarray]) -> DataFrame:
+    """Links ``(a, b)`` that connect all nodes of each group that are ``near`` each other.
+
+    ``with_values`` adds to tasks what ``near`` compares. Sending a large group once per pair
+    of its blocks takes disk with the square of its size. So its parts are first compared
+    within themselves and with some seeds. That connects most near copies of one text, and
+    only members left out must still meet all others. Where more than a block is left out,
+    every two blocks meet.
+    """
+    sizes = groups.groupBy(key).agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > block)
+    large = materialize(groups.select(key, "node").join(sizes, key), "large-groups")
+    if large.isEmpty():
+        return _links(with_values(_in_blocks(groups, key, block)), key, near)
+    seed = F.pmod(F.xxhash64("node", F.lit(SEEDS)), "members") < SEEDS
+    first = materialize(_links(with_values(_in_parts(large.withColumn("everywhere", seed), key, block)), key, near), "first-links")
+    found = connected_components(first).select("node", F.col("component").alias("label"))
+    labelled = materialize(large.join(found, "node", "left").withColumn("label", F.coalesce("label", "node")), "labelled-members")
+    main = labelled.groupBy(key, "label").agg(F.count(F.lit(1)).alias("n")).groupBy(key).agg(F.max(F.struct("n", "label")).alias("main"))
+    rest = materialize(labelled.join(main, key).where("main.n < members").select(
+        key, "node", "members", (F.col("members") - F.col("main.n")).alias("n_left"),
+        (F.col("label") != F.col("main.label")).alias("everywhere")), "members-left")
+    whole = groups.select(key, "node").join(sizes, key, "left_anti").unionByName(rest.where(F.col("n_left") > block).select(key, "node"))
+    tasks = _in_blocks(whole, key, block).select(key, "node", "i", "j").unionByName(
+        _in_parts(rest.where(F.col("n_left") <= block), key, block))
+    return first.unionByName(_links(with_values(tasks), key, near))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``(id, n_shingles, component_id)``, one row per row of ``docs``.
@@ -332,11 +370,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = materialize(_candidate_groups(rows, common, nodes, shingle_words, min_percent), "candidates")
     sketches = known.join(groups.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles"))
-    maybe = connected_components(_links(
-        _in_blocks(groups, "hub", SKETCH_BLOCK).join(sketches, "node"), "hub",
+    maybe = connected_components(_group_links(
+        groups, "hub", SKETCH_BLOCK, lambda tasks: tasks.join(sketches, "node"),
         lambda tasks: maybe_similar(tasks.sketch.tolist(), tasks.n_shingles.to_numpy(), min_percent)))
-    chosen = materialize(_in_blocks(maybe, "component", BLOCK).join(nodes, "node").select(
-        "component", "i", "j", "node", F.col("first.id").alias("wanted_id")), "connected-candidates")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # rows that repeat an id send equal sets once
@@ -346,12 +382,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), pa.array(map(_packed, new.values()), pa.binary())],
                                              ["node", "tokens"])
 
-    # Candidates are few: while their list is short it travels to the texts.
-    n = chosen.count()
-    wanted = maybe_broadcast(chosen.select("wanted_id").distinct(), n, BROADCAST_ONCE_MAX_ROWS)
-    texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi").select("id", "text")
-    sets = texts.mapInArrow(build, "node long, tokens binary").join(maybe_broadcast(chosen.drop("wanted_id"), n, BROADCAST_ONCE_MAX_ROWS), "node")
-    links = _links(sets, "component", lambda tasks: similar_sets([_unpacked(t) for t in tasks.tokens], min_percent))
+    def with_sets(tasks: DataFrame) -> DataFrame:
+        chosen = materialize(tasks.join(nodes, "node").select(
+            "component", "i", "j", "node", F.col("first.id").alias("wanted_id")), "connected-candidates")
+        # Candidates are few: while their list is short it travels to the texts.
+        n = chosen.count()
+        wanted = maybe_broadcast(chosen.select("wanted_id").distinct(), n, BROADCAST_ONCE_MAX_ROWS)
+        texts = rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi").select("id", "text")
+        return texts.mapInArrow(build, "node long, tokens binary").join(
+            maybe_broadcast(chosen.drop("wanted_id"), n, BROADCAST_ONCE_MAX_ROWS), "node")
+
+    links = _group_links(maybe, "component", BLOCK, with_sets,
+                         lambda tasks: similar_sets([_unpacked(t) for t in tasks.tokens], min_percent))
     linked = connected_components(links)
     # Written before the join, so that a hot group can be split over several tasks.
     placed = materialize(known.join(linked, "node", "left").select(

@@ -102,6 +102,22 @@ def test_near_duplicates_with_added_and_cut_text_equal_all_pairs(spark):
     assert [(r.n_shingles, r.component_id) for r in got] == brute_groups(texts)
 
 
+def test_members_of_a_large_group_travel_few_times(spark, monkeypatch):
+    sent, links = [], jaccard_join._links
+
+    def counted(tasks, key, near):
+        sent.append((key, tasks.count()))
+        return links(tasks, key, near)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 64)
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words[:i % 200] + [f"n{i}"] + words[i % 200 + 1:]) for i in range(600)]
+    got = jaccard_join.near_duplicate_groups(table(spark, texts)).collect()
+    assert {r.component_id for r in got} == {0}
+    assert sum(n for key, n in sent if key == "component") < 4 * len(texts)
+
+
 def test_candidate_groups_do_not_grow_along_chains_of_texts(spark):
     # Each text overlaps the next ones, so that neighbouring groups always have members in common.
     words = [f"w{i}" for i in range(700)]
